@@ -89,3 +89,11 @@ def org_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
         "ror_id", "variants", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
     return with_name(joined, "ror_id", names(spark, base_dir), "ror_name").select(
         "ror_id", "ror_name", "variants", "rows")
+
+
+def reconcile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run extract and reconcile end to end (all four outputs written by one run)
+    and report the output counts read from what was written."""
+    from affil.plans.jobs import reconcile_counts, reconcile_job
+    from affil.session import new_job_dir
+    return reconcile_counts(spark, reconcile_job(spark, base_dir, new_job_dir(spark, "reconcile")))

@@ -59,10 +59,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir on the session")
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own
+        # scratch folder is as durable as the session itself.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="affil-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir() or root
+    raise RuntimeError(
+        "no shared checkpoint folder: set spark.checkpoint.dir on the session")
 
 
 def new_job_dir(spark: SparkSession, name: str) -> str:
