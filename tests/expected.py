@@ -494,9 +494,11 @@ def stream_new_affiliations(t):
     return [(a, B.fp(a), ts) for a, ts in first.items()]
 
 
+stream_extract_relationships = extract_relationships
+
 EXPECTED = {
     name: fn for name, fn in globals().items()
     if callable(fn) and not name.startswith("_") and name not in (
         "doi_lines", "approx_distinct_exact", "heavy_exact", "Tables")
-    and fn.__module__ == __name__
+    and getattr(fn, "__module__", None) == __name__
 }

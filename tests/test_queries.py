@@ -7,7 +7,7 @@ import pytest
 
 import expected as X
 from conftest import data_root, expected_rows, rows_of
-from affil.plans import extract, lookup, matches, publish, reconcile, registry
+from affil.plans import extract, lookup, matches, publish, reconcile, registry, streams
 
 QUERIES = {
     "extract_relationships": extract.extract_relationships,
@@ -56,6 +56,9 @@ QUERIES = {
     "audit_rates": publish.audit_rates,
     "disagreements_by_type": publish.disagreements_by_type,
     "disagreement_patterns": publish.disagreement_patterns,
+    "stream_extract_relationships": streams.stream_extract_relationships,
+    "stream_new_affiliations": streams.stream_new_affiliations,
+    "ingest_by_day": streams.ingest_by_day,
 }
 
 DATASETS = [d for d in os.environ.get("TEST_SCALES", "sf0.001,odd").split(",") if d]
