@@ -34,6 +34,16 @@ def _fingerprint_batch(values: pd.Series) -> pd.Series:
     return out
 
 
+# The hash is deterministic, but marking it otherwise keeps the optimizer from
+# moving it: a filter inferred from a join on the fingerprint would otherwise
+# be pushed below the aggregation that reduces rows before hashing, and the
+# Python function would run once per raw row instead of once per group.
+_fingerprint_placed = _fingerprint_batch.asNondeterministic()
+
+
 def fingerprint(col: Column | str) -> Column:
-    """Column of fingerprints of a string column (null stays null)."""
-    return _fingerprint_batch(col)
+    """Column of fingerprints of a string column (null stays null).
+
+    Evaluated exactly where it is placed in the plan (see above).
+    """
+    return _fingerprint_placed(col)

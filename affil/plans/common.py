@@ -9,9 +9,30 @@ from affil.session import configure
 from affil.sources.tables import read_table
 
 
+# Tables whose rows carry costly per-row work (JSON parsing of lines and
+# response bodies).
+PARSED_TABLES = ("work_lines", "lookup_attempts")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A table stored as a few large row groups (or unsplittable files) scans
+    as a few tasks, and the JSON parse after it would run on those few cores.
+    Only then are the rows dealt round-robin to as many partitions as there
+    are cores; a large table already scans as many splits and is left as is,
+    so the raw data is never shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, base_dir, name)
+    df = read_table(spark, base_dir, name)
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def relationships(spark: SparkSession, base_dir: str, keep: list[str] | None = None,
