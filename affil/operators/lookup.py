@@ -43,15 +43,20 @@ def unique_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["attempt_id"])
 
 
-def attempt_outcomes(attempts: DataFrame) -> DataFrame:
-    """One row per request with attempts, outcome, ror_id, error and wait_seconds."""
+def attempt_outcomes(attempts: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per request with attempts, outcome, ror_id, error and wait_seconds.
+
+    ``attempt_id`` orders attempts in log order.  ``dedupe=False`` is for logs
+    without logged copies (a live run's own log).
+    """
     status, attempt = F.col("status"), F.col("attempt")
     terminal = (status.isNotNull() & (status != 429)) | (status.isNull() & (attempt == 2))
     backoff = F.pow(F.lit(2), attempt).cast("bigint")
     wait = (F.when(status == 429, F.coalesce(F.col("retry_after").cast("bigint"), backoff))
             .when(status.isNull() & (attempt < 2), backoff)
             .otherwise(F.lit(0)))
-    per_request = (unique_attempts(attempts)
+    log = unique_attempts(attempts) if dedupe else attempts
+    per_request = (log
                    .groupBy("run_id", "affiliation", "kind")
                    .agg(F.count(F.lit(1)).alias("attempts"),
                         F.min_by(F.struct("status", "body"),
@@ -158,3 +163,18 @@ def rounds(outcomes: DataFrame) -> DataFrame:
     return cascade_inputs(outcomes).select(
         "affiliation", "run_id", requests.cast("int").alias("requests"),
         (status != "open").alias("decided"))
+
+
+def next_request(fallback: bool) -> Column:
+    """Kind of the next request the cascade needs (null when decided or waiting
+    on an unfinished request), over the output of ``cascade_inputs``; a string
+    with no request at all needs q_single."""
+    qs, us, qm, um = (F.col(k) for k in http.KINDS)
+    retry_unquoted = _is(qs, "err") & F.coalesce(qs["error"].contains("500"), F.lit(False))
+    a = F.when(retry_unquoted, us).otherwise(qs)
+    nxt = (F.when(qs.isNull(), "q_single")
+           .when(retry_unquoted & us.isNull(), "u_single"))
+    if fallback:
+        nxt = (nxt.when(~_open(a) & ~_is(a, "match") & qm.isNull(), "q_multi")
+               .when(_is(qm, "err") & um.isNull(), "u_multi"))
+    return nxt

@@ -192,3 +192,64 @@ def reconcile_job(spark: SparkSession, base_dir: str, out_dir: str) -> Reconcile
         rel = spark.read.parquet(ext.relationships)
     return run_reconcile(spark, rel, current_matches(spark, base_dir), names(spark, base_dir),
                          f"{out_dir}/reconcile")
+
+
+# ---------------------------------------------------------------- live lookup
+
+def run_live_lookup(spark: SparkSession, pending: DataFrame, fetch, out_dir: str, run_id: int,
+                    fallback: bool = False, base_url: str | None = None,
+                    threads: int = 8, sleep=None) -> LookupOutput:
+    """Look up pending strings against the live service, round by round.
+
+    ``pending`` holds (affiliation, affiliation_hash).  Each round sends, for
+    every string still open, the one request the cascade needs next (at most
+    four rounds: q_single, u_single, q_multi, u_multi).  Every round's
+    attempts are appended to ``out_dir``/attempts before they are used, so a
+    task that Spark re-runs cannot send a request twice into the results.
+    The decided strings are then committed as in ``run_lookup``.
+    """
+    from affil.functions import http
+    from affil.operators.fetch import fetch_attempts
+    configure(spark)
+    base = base_url or http.DEFAULT_BASE_URL
+    attempts_path = f"{out_dir}/attempts"
+    results = f"{out_dir}/results"
+    if pending.isEmpty():
+        return LookupOutput(spark, results, wrote=False)
+    pending_strings = pending.select("affiliation")
+
+    def outcomes():
+        try:
+            log = spark.read.parquet(attempts_path).where(F.col("run_id") == run_id)
+        except Exception:
+            return None
+        # One request per (string, kind) in a run: the attempt number is the log order.
+        return lookup.attempt_outcomes(log.withColumn("attempt_id", F.col("attempt").cast("bigint")),
+                                       dedupe=False)
+
+    for _round in range(len(http.KINDS)):
+        out = outcomes()
+        if out is None:
+            todo = pending_strings.withColumn("kind", F.lit("q_single"))
+        else:
+            state = pending_strings.join(lookup.cascade_inputs(out), "affiliation", "left")
+            todo = state.select("affiliation", lookup.next_request(fallback).alias("kind")) \
+                .where(F.col("kind").isNotNull())
+        if todo.isEmpty():
+            break
+        urls = todo.select(
+            F.lit(run_id).cast("int").alias("run_id"), "affiliation", "kind",
+            F.coalesce(*[F.when(F.col("kind") == k, http.request_url(base, F.col("affiliation"), k))
+                         for k in http.KINDS]).alias("url"))
+        sent = fetch_attempts(urls, fetch, threads=threads, sleep=sleep)
+        sent.write.mode("append").parquet(attempts_path)
+
+    decided = (lookup.resolve(outcomes(), fallback=fallback)
+               .where(F.col("status").isin("matched", "failed"))
+               .select("affiliation", "status", "ror_id", "error"))
+    rows = pending.join(decided, "affiliation").select(
+        "affiliation", "affiliation_hash", "ror_id", "error", F.col("status").alias("outcome"))
+    if rows.isEmpty():
+        return LookupOutput(spark, results, wrote=False)
+    rows.write.mode("append").partitionBy("outcome").parquet(results)
+    return LookupOutput(spark, results, wrote=True)

@@ -54,3 +54,8 @@ def rows_of(df):
 
 def expected_rows(rows):
     return sorted((norm(r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="session")
+def data_dir():
+    return os.path.join(data_root(), "sf0.001")
