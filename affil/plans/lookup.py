@@ -113,3 +113,39 @@ def lookup_job(spark: SparkSession, base_dir: str, fallback: bool = False) -> Da
     return out.committed()
 
 
+
+
+# Reference SQL over the tables registered under their names.
+LOOKUP_RUN_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM lookup_attempts),
+req AS (
+  SELECT run_id, affiliation, kind, count(*) AS attempts,
+         sum(CASE WHEN status = 429 THEN coalesce(retry_after, pow(2, attempt)::bigint)
+                  WHEN status IS NULL AND attempt < 2 THEN pow(2, attempt)::bigint ELSE 0 END) AS wait_seconds,
+         bool_or((status IS NOT NULL AND status <> 429) OR (status IS NULL AND attempt = 2)) AS terminal,
+         bool_or(attempt = 2) AS reached_last
+  FROM a GROUP BY run_id, affiliation, kind),
+per AS (
+  SELECT run_id, count(*) AS requests, sum(attempts) AS attempts,
+         count(*) FILTER (WHERE attempts > 1) AS retried, sum(wait_seconds) AS wait_seconds,
+         count(*) FILTER (WHERE NOT terminal AND NOT reached_last) AS unfinished,
+         count(DISTINCT affiliation) AS affiliations
+  FROM req GROUP BY run_id)
+SELECT r.run_id, r.finished_at IS NULL AS stopped,
+       coalesce(requests, 0)::bigint AS requests, coalesce(attempts, 0)::bigint AS attempts,
+       coalesce(retried, 0)::bigint AS retried, coalesce(wait_seconds, 0)::bigint AS wait_seconds,
+       coalesce(unfinished, 0)::bigint AS unfinished, coalesce(affiliations, 0)::bigint AS affiliations
+FROM lookup_runs r LEFT JOIN per USING (run_id)
+"""
+
+STOPPED_RUN_REDO_SQL = """
+WITH stopped AS (SELECT run_id FROM lookup_runs WHERE finished_at IS NULL),
+resumer AS (SELECT resumes_run AS run_id, min(run_id) AS resumed_by FROM lookup_runs
+            WHERE resumes_run IS NOT NULL GROUP BY resumes_run),
+pairs AS (SELECT DISTINCT run_id, affiliation FROM lookup_attempts WHERE run_id IN (SELECT run_id FROM stopped)),
+asked AS (SELECT DISTINCT run_id, affiliation FROM lookup_attempts)
+SELECT p.run_id, p.affiliation, r.resumed_by,
+       coalesce(EXISTS (SELECT 1 FROM asked q WHERE q.run_id = r.resumed_by AND q.affiliation = p.affiliation),
+                false) AS redone
+FROM pairs p LEFT JOIN resumer r USING (run_id)
+"""

@@ -260,3 +260,21 @@ def publish_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     doc = statistics_document(spark, base_dir, published)
     doc.coalesce(1).write.json(f"{out_dir}/statistics")
     return spark.read.schema(doc.schema).json(f"{out_dir}/statistics")
+
+
+# Reference SQL over the tables registered under their names.
+TOP_ORGANISATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, ror_id) AS INTEGER) AS rank, ror_id, count
+FROM (SELECT ror_id, count(*) AS count FROM matched_lines WHERE ror_id IS NOT NULL GROUP BY ror_id)
+ORDER BY count DESC, ror_id LIMIT 20
+"""
+
+ERROR_DISTRIBUTION_SQL = """
+WITH l AS (
+  SELECT CASE WHEN error IS NULL OR error = '' THEN 'unknown'
+              WHEN length(error) > 100 THEN left(error, 100) || '...' ELSE error END AS label
+  FROM failed_lines)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, label) AS INTEGER) AS rank, label, count
+FROM (SELECT label, count(*) AS count FROM l GROUP BY label)
+ORDER BY count DESC, label LIMIT 10
+"""

@@ -24,7 +24,7 @@ WITH latest AS (
   SELECT org_id, arg_max(names, dump_seq) AS names FROM org_registry GROUP BY org_id
 )
 SELECT org_id AS ror_id,
-       coalesce(list_filter(names, n -> list_contains(n.types, 'ror_display'))[1].value,
+       coalesce(list_filter(names, lambda n: list_contains(n.types, 'ror_display'))[1].value,
                 names[1].value) AS ror_name
 FROM latest WHERE len(names) > 0
 """
