@@ -53,6 +53,28 @@ def _last_char(value: Column) -> Column:
     return F.right(F.rtrim(value, F.lit(JSON_SPACE)), F.lit(1))
 
 
+def _starts_with(value: Column, ch: str) -> Column:
+    # Most lines have no surrounding white space: test the raw text first and
+    # only trim (a copy of the line) when that fails.
+    return value.startswith(ch) | (_first_char(value) == ch)
+
+
+def _ends_with(value: Column, ch: str) -> Column:
+    return value.endswith(ch) | (_last_char(value) == ch)
+
+
+def fence(df: DataFrame, column: str) -> DataFrame:
+    """Pass ``column`` through a one-element generator.
+
+    A filter on a column derived from the parsed JSON would be pushed below
+    the projection that parses, with the parse inlined once per reference in
+    the filter.  Filters on a generator's output stay above it, so the parse
+    runs once per line.
+    """
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(F.array(F.col(column))).alias(column))
+
+
 def work_doi(v: Column) -> Column:
     """DOI of a parsed work: ``id`` when a JSON string, else ``attributes.doi`` when a string."""
     id_field = at(v, "$.id")
@@ -69,7 +91,7 @@ def parse_works(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in lines.columns]
     value = F.col("value")
-    is_object_text = (_first_char(value) == "{") & (_last_char(value) == "}")
+    is_object_text = _starts_with(value, "{") & _ends_with(value, "}")
     parsed = lines.select(*keep, F.when(is_object_text, F.try_parse_json(value)).alias("v"))
     return parsed.select(*keep, "v", work_doi(F.col("v")).alias("doi"))
 
@@ -80,14 +102,15 @@ def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in lines.columns]
     value = F.col("value")
     first, last = _first_char(value), _last_char(value)
+    opens_object = _starts_with(value, "{")
     # A JSON text must end with the character matching how it starts.
-    consistent = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-                  | ~first.isin("{", "["))
+    consistent = F.when(opens_object, _ends_with(value, "}")).otherwise(
+        ((first == "[") & (last == "]")) | (first != "["))
     staged = lines.select(
         *keep,
         F.regexp_like(value, F.lit(r"^\s*$")).alias("_blank"),
         F.when(consistent, F.try_parse_json(value)).alias("_json"),
-        (first == "{").alias("_object"),
+        opens_object.alias("_object"),
     )
     with_doi = staged.select(
         *keep, "_blank", "_json", "_object",
@@ -96,7 +119,7 @@ def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
               .when(F.col("_json").isNull(), "malformed")
               .when(~F.col("_object"), "not_object")
               .when(F.col("doi").isNull(), "no_doi"))
-    return with_doi.select(*keep, "doi", reason.alias("reason"))
+    return fence(with_doi.select(*keep, "doi", reason.alias("reason")), "reason")
 
 
 def affiliation_elements(works: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -117,10 +140,7 @@ def affiliation_elements(works: DataFrame, keep: list[str] | None = None) -> Dat
     affs = F.when(F.col("author_name").isNotNull(), F.col("affs"))
     by_aff = named.select(*keep, "doi", "author_pos", "author_name",
                           F.posexplode_outer(affs).alias("aff_pos", "aff"))
-    aff = F.col("aff")
-    element_is_string = is_string(aff)
-    name = F.when(element_is_string, F.try_variant_get(aff, "$", "string")).otherwise(
-        string_at(aff, "$.name"))
+    name = affiliation_text(F.col("aff"))
     return by_aff.where(F.col("aff_pos").isNotNull()).select(
         *keep, "doi",
         F.col("author_pos").cast("bigint").alias("author_idx"),
@@ -131,6 +151,12 @@ def affiliation_elements(works: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
+def affiliation_text(aff: Column) -> Column:
+    """Text of an affiliation element: the string itself, or an object's string ``name``."""
+    return F.when(is_string(aff), F.try_variant_get(aff, "$", "string")).otherwise(
+        string_at(aff, "$.name"))
+
+
 def existing_id(aff: Column) -> Column:
     """Organisation id the source already gives: identifier string under scheme ROR (ASCII case-insensitive)."""
     scheme = string_at(aff, "$.affiliationIdentifierScheme")

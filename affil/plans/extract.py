@@ -98,18 +98,21 @@ def affiliation_shape_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line texts that give a DOI and were delivered two or more times.
 
-    Grouping on the full text: partial aggregation collapses copies within a
-    task before the shuffle.
+    Lines are grouped on their raw text first (partial aggregation collapses
+    copies within a task before the shuffle), and only texts seen twice or
+    more are parsed; the DOI is a function of the text, so one parse per
+    repeated text decides whether it counts.
     """
     lines = table(spark, base_dir, "work_lines")
-    with_doi = extract.parse_works(lines, keep=["landed_at", "value"])
-    return (with_doi.where(F.col("doi").isNotNull())
-            .groupBy("value")
-            .agg(F.min("doi").alias("doi"), F.count(F.lit(1)).alias("copies"),
-                 F.min("landed_at").alias("first_landed_at"),
-                 F.max("landed_at").alias("last_landed_at"))
-            .where(F.col("copies") >= 2)
-            .select("doi", "value", "copies", "first_landed_at", "last_landed_at"))
+    repeated = (lines.groupBy("value")
+                .agg(F.count(F.lit(1)).alias("copies"),
+                     F.min("landed_at").alias("first_landed_at"),
+                     F.max("landed_at").alias("last_landed_at"))
+                .where(F.col("copies") >= 2))
+    with_doi = extract.parse_works(repeated, keep=["value", "copies", "first_landed_at",
+                                                   "last_landed_at"])
+    return extract.fence(with_doi, "doi").where(F.col("doi").isNotNull()).select(
+        "doi", "value", "copies", "first_landed_at", "last_landed_at")
 
 
 def top_affiliations(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:

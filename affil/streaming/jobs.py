@@ -114,16 +114,21 @@ def utc_day(ts) -> F.Column:
 
 def daily_partials(lines: DataFrame) -> DataFrame:
     """Per UTC day of arrival: lines giving a DOI, late lines, lines without 'updated'."""
-    works = extract.parse_works(lines, keep=["landed_at"]).where(F.col("doi").isNotNull())
+    # Lines without a DOI are not filtered out before grouping (a filter on a
+    # parsed field would repeat the parse); they are simply not counted, and
+    # days with no counted line are dropped after the grouping.
+    works = extract.parse_works(lines, keep=["landed_at"])
+    has_doi = F.col("doi").isNotNull()
     upd = updated_seconds(F.col("v"))
     landed = F.unix_micros("landed_at").cast("decimal(38,0)")
-    late = upd.isNotNull() & (landed - upd * 1_000_000 > LATE_AFTER_SECONDS * 1_000_000)
-    return (works.select(utc_day(F.col("landed_at")).alias("day"), late.alias("late"),
-                         upd.isNull().alias("no_upd"))
+    late = has_doi & upd.isNotNull() & (landed - upd * 1_000_000 > LATE_AFTER_SECONDS * 1_000_000)
+    return (works.select(utc_day(F.col("landed_at")).alias("day"), has_doi.alias("counted"),
+                         late.alias("late"), (has_doi & upd.isNull()).alias("no_upd"))
             .groupBy("day")
-            .agg(F.count(F.lit(1)).alias("lines"),
+            .agg(F.count(F.when(F.col("counted"), 1)).alias("lines"),
                  F.count(F.when(F.col("late"), 1)).alias("late_lines"),
-                 F.count(F.when(F.col("no_upd"), 1)).alias("no_updated")))
+                 F.count(F.when(F.col("no_upd"), 1)).alias("no_updated"))
+            .where(F.col("lines") > 0))
 
 
 def stream_daily_ingest(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
@@ -137,4 +142,5 @@ def stream_daily_ingest(lines: DataFrame, paths: StreamPaths, available_now: boo
 
 def daily_totals(spark: SparkSession, sink: str) -> DataFrame:
     return (spark.read.parquet(sink).groupBy("day")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("lines", "late_lines", "no_updated")]))
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("lines", "late_lines", "no_updated")])
+            .where(F.col("lines") > 0))
