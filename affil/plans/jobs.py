@@ -24,6 +24,26 @@ from affil.plans.common import current_matches, names, table
 from affil.session import configure
 
 
+def run_concurrently(actions) -> list:
+    """Run independent Spark actions (writes) as concurrent jobs and wait for all.
+
+    Each action is a function without arguments; the cluster schedules the
+    tasks of all of them together instead of one job after the other.
+    Failures are raised after every action has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
+
+
 # ---------------------------------------------------------------- extract
 
 @dataclass
@@ -149,11 +169,11 @@ def run_reconcile(spark: SparkSession, rel: DataFrame, current: DataFrame, org_n
     try:
         keep = [c for c in ("file_path", "line_no") if c in rel.columns]
         flat = reconcile.enriched_flat(cached, current, keep=keep)
-        reconcile.enriched_works(flat).write.json(out.enriched_works)
-        (reconcile.existing_assignments(cached, org_names)
-         .write.json(out.existing_assignments))
-        (reconcile.existing_aggregated(cached, org_names)
-         .write.json(out.existing_aggregated))
+        run_concurrently([
+            lambda: reconcile.enriched_works(flat).write.json(out.enriched_works),
+            lambda: reconcile.existing_assignments(cached, org_names).write.json(out.existing_assignments),
+            lambda: reconcile.existing_aggregated(cached, org_names).write.json(out.existing_aggregated),
+        ])
         agg = spark.read.schema(
             "affiliation string, affiliation_hash string, ror_id string, ror_name string, count bigint"
         ).json(out.existing_aggregated)

@@ -151,14 +151,20 @@ def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: s
     data with ``coalesce`` (no shuffle: each shard task reads its share of
     the stored source).  The source size comes from file metadata only.
     """
+    from affil.plans.jobs import run_concurrently
     done = []
     for name in DATASETS:
         src = sources[name]
-        size = stored_size(spark, src.stored_at, src.fmt).first()["size_bytes"]
-        n = shard_count(int(size or 0), name in LARGE_DATASETS)
-        path = f"{out_dir}/{name}"
-        src.frame.coalesce(n).write.option("compression", "snappy").parquet(path)
-        done.append(Published(name, src.frame, path, n))
+        n = 1
+        if name in LARGE_DATASETS:
+            size = stored_size(spark, src.stored_at, src.fmt).first()["size_bytes"]
+            n = shard_count(int(size or 0), True)
+        done.append(Published(name, src.frame, f"{out_dir}/{name}", n))
+
+    def writer(p: Published):
+        return lambda: p.source.coalesce(p.shards).write.option("compression", "snappy").parquet(p.path)
+
+    run_concurrently(writer(p) for p in done)
     return done
 
 
