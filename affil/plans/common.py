@@ -23,10 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     are cores; a large table already scans as many splits and is left as is,
     so the raw data is never shuffled at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the scan's splits keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

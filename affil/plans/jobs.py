@@ -52,22 +52,27 @@ class ExtractOutput:
     unique_affiliations: str
 
 
-def run_extract(spark: SparkSession, lines: DataFrame, out_dir: str) -> ExtractOutput | None:
+def run_extract(spark: SparkSession, lines: DataFrame, out_dir: str,
+                fmt: str = "parquet") -> ExtractOutput | None:
     """Write the relationship table, then the distinct affiliation table read from it.
 
     ``lines`` needs ``value`` and may carry file_path, line_no.  Returns None
     and writes nothing when there are no lines.  The distinct table is read
     back from the written relationships, so the JSON is parsed only once.
+    ``fmt`` is ``parquet`` or ``json`` (JSON lines; a null existing id is
+    left out of its line).
     """
+    from affil.plans.common import spread
     configure(spark)
     if lines.isEmpty():
         return None
     out = ExtractOutput(f"{out_dir}/relationships", f"{out_dir}/unique_affiliations")
-    rel = extract.relationships(lines, keep=[c for c in ("file_path", "line_no") if c in lines.columns])
-    rel.write.parquet(out.relationships)
-    stored = spark.read.parquet(out.relationships)
+    rel = extract.relationships(spread(lines),
+                                keep=[c for c in ("file_path", "line_no") if c in lines.columns])
+    rel.write.format(fmt).save(out.relationships)
+    stored = spark.read.schema(rel.schema).format(fmt).load(out.relationships)
     (stored.groupBy("affiliation").agg(F.min("affiliation_hash").alias("affiliation_hash"))
-     .write.parquet(out.unique_affiliations))
+     .write.format(fmt).save(out.unique_affiliations))
     return out
 
 
@@ -103,6 +108,11 @@ class LookupOutput:
             "affiliation", "affiliation_hash", "error")
 
 
+def write_processed_list(processed: DataFrame, path: str) -> None:
+    """Write processed fingerprints as a text file, one hash per line."""
+    processed.select("affiliation_hash").write.text(path)
+
+
 def _committed_hashes(spark: SparkSession, results: str) -> DataFrame | None:
     try:
         return spark.read.parquet(results).select("affiliation_hash")

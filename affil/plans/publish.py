@@ -144,7 +144,8 @@ def _sources(spark: SparkSession, base_dir: str, stage_dir: str) -> dict[str, So
     }
 
 
-def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: str) -> list[Published]:
+def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: str,
+                     datasets: list[str] | None = None) -> list[Published]:
     """Write every dataset as typed, snappy-compressed Parquet.
 
     Large datasets are split into shards of about 1 GiB of stored source
@@ -152,8 +153,12 @@ def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: s
     the stored source).  The source size comes from file metadata only.
     """
     from affil.plans.jobs import run_concurrently
+    chosen = [d for d in DATASETS if datasets is None or d in datasets]
+    unknown = set(datasets or []) - set(DATASETS)
+    if unknown:
+        raise ValueError(f"unknown datasets: {sorted(unknown)}")
     done = []
-    for name in DATASETS:
+    for name in chosen:
         src = sources[name]
         n = 1
         if name in LARGE_DATASETS:
@@ -168,11 +173,13 @@ def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: s
     return done
 
 
-def run_publish(spark: SparkSession, base_dir: str, out_dir: str) -> list[Published]:
-    """Run extract and reconcile into ``out_dir``/stages, then publish into ``out_dir``/parquet."""
+def run_publish(spark: SparkSession, base_dir: str, out_dir: str,
+                datasets: list[str] | None = None) -> list[Published]:
+    """Run extract and reconcile into ``out_dir``/stages, then publish the chosen
+    datasets (all eight by default) into ``out_dir``/parquet."""
     configure(spark)
     sources = _sources(spark, base_dir, f"{out_dir}/stages")
-    return publish_datasets(spark, sources, f"{out_dir}/parquet")
+    return publish_datasets(spark, sources, f"{out_dir}/parquet", datasets)
 
 
 def inventory(spark: SparkSession, published: list[Published]) -> DataFrame:

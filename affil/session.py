@@ -12,7 +12,11 @@ REQUIRED_CONF = {
     # JSON objects with a repeated key keep the last value instead of failing
     # the whole record.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Dates and days are UTC throughout.
+}
+
+# Defaults of sessions this library creates.  Days are computed from UTC
+# instants, so no result depends on the session time zone.
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -44,7 +48,7 @@ def build_session(master: str | None = None, app_name: str = "affil",
     builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in {**TUNING_CONF, **REQUIRED_CONF, **(extra or {})}.items():
+    for key, value in {**SESSION_DEFAULTS, **TUNING_CONF, **REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

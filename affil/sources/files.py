@@ -96,3 +96,9 @@ def read_processed_list(spark: SparkSession, path: str) -> DataFrame:
     """A processed-fingerprint file (one hash per line) without blank lines."""
     return (spark.read.text(path).select(F.trim("value").alias("affiliation_hash"))
             .where(F.col("affiliation_hash") != ""))
+
+
+def read_jsonl_strict(spark: SparkSession, path: str, schema) -> DataFrame:
+    """JSON lines where every line must be an object of ``schema``; any malformed
+    line fails the read (for inputs that are trusted to be well formed)."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

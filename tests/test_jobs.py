@@ -154,3 +154,26 @@ def test_reconcile_outputs_json_shapes(spark, scratch, data_dir):
                         for a in c["affiliation"]:
                             assert a["affiliationIdentifierScheme"] == "ROR"
                             assert a["schemeUri"] == "https://ror.org"
+
+
+def test_extract_as_json_lines_omits_null_ids(spark, scratch):
+    lines = spark.createDataFrame(
+        [("f", 1, _work("10.1/j", "Plain", {"name": "Obj", "affiliationIdentifier": "r9",
+                                             "affiliationIdentifierScheme": "ROR"}))],
+        "file_path string, line_no bigint, value string")
+    out = jobs.run_extract(spark, lines, os.path.join(scratch, "x"), fmt="json")
+    records = []
+    for name in sorted(os.listdir(out.relationships)):
+        if name.endswith(".json"):
+            with open(os.path.join(out.relationships, name)) as f:
+                records += [json.loads(x) for x in f]
+    by = {r["affiliation"]: r for r in records}
+    assert "existing_ror_id" not in by["Plain"] and by["Obj"]["existing_ror_id"] == "r9"
+
+
+def test_publish_subset_and_verify(spark, scratch, data_dir):
+    from affil.plans import publish
+    done = publish.run_publish(spark, data_dir, os.path.join(scratch, "pub"),
+                               datasets=["ror_matches", "disagreements"])
+    assert [p.dataset for p in done] == ["ror_matches", "disagreements"]
+    assert all(r.ok for r in publish.verification(spark, done).collect())
