@@ -82,8 +82,30 @@ def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
+def parse_body(body: Column) -> Column:
+    """A response body parsed as a JSON object (VARIANT), null when it is not one."""
+    text = F.trim(body, F.lit(" \t\r\n"))
+    return F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(body))
+
+
+def with_decoded_body(df, body: str, decoded: str = "decoded", ror_id: str = "ror_id"):
+    """Add ``decoded`` and ``ror_id`` columns for the response body column ``body``.
+
+    The body is parsed once into its own column first; both results are read
+    from that parsed value.
+    """
+    parsed = df.withColumn("_parsed_body", parse_body(F.col(body)))
+    ok, chosen = decode_parsed(F.col("_parsed_body"))
+    return parsed.withColumn(decoded, ok).withColumn(ror_id, chosen).drop("_parsed_body")
+
+
 def decode_response(body: Column) -> tuple[Column, Column]:
-    """(decoded, ror_id) of a response body.
+    """(decoded, ror_id) of a response body (see ``decode_parsed``)."""
+    return decode_parsed(parse_body(body))
+
+
+def decode_parsed(v: Column) -> tuple[Column, Column]:
+    """(decoded, ror_id) of a parsed response body.
 
     decoded: the body is a JSON object whose ``items`` is an array of
     objects; in each, ``chosen`` is absent, null or boolean and
@@ -91,8 +113,6 @@ def decode_response(body: Column) -> tuple[Column, Column]:
     ror_id: ``organization.id`` of the first item with ``chosen`` true (null
     when none is chosen, or that item has no organization).
     """
-    text = F.trim(body, F.lit(" \t\r\n"))
-    v = F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(body))
     items = array_at(v, "$.items")
 
     def item_ok(i):

@@ -64,9 +64,9 @@ def attempt_outcomes(attempts: DataFrame, dedupe: bool = True) -> DataFrame:
                         F.max(attempt == 2).alias("_reached_last"),
                         F.sum(wait).cast("bigint").alias("wait_seconds")))
     t = F.col("_t")
-    decoded, chosen = http.decode_response(t["body"])
     success = t["status"].between(200, 299)
-    staged = per_request.select("*", decoded.alias("_decoded"), chosen.alias("_chosen"))
+    staged = http.with_decoded_body(per_request.withColumn("_body", t["body"]), "_body",
+                                    "_decoded", "_chosen")
     decided = t.isNotNull()
     outcome = (F.when(decided & success & F.col("_decoded") & F.col("_chosen").isNotNull(), "match")
                .when(decided & success & F.col("_decoded"), "none")
@@ -85,8 +85,8 @@ def attempt_outcomes(attempts: DataFrame, dedupe: bool = True) -> DataFrame:
 def chosen_organisations(attempts: DataFrame) -> DataFrame:
     """(attempt_id, decoded, ror_id) for every distinct successful attempt."""
     ok = unique_attempts(attempts).where(F.col("status").between(200, 299))
-    decoded, chosen = http.decode_response(F.col("body"))
-    return ok.select("attempt_id", decoded.alias("decoded"), chosen.alias("ror_id"))
+    return http.with_decoded_body(ok.select("attempt_id", "body"), "body").select(
+        "attempt_id", "decoded", "ror_id")
 
 
 def _request(kind: str) -> Column:
