@@ -115,7 +115,7 @@ def lookup_job(spark: SparkSession, base_dir: str, fallback: bool = False) -> Da
 
 
 
-# Reference SQL over the tables registered under their names.
+# The query stated in plain SQL, over the tables registered under their names.
 LOOKUP_RUN_REPORT_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM lookup_attempts),
 req AS (

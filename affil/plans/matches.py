@@ -61,7 +61,7 @@ def affiliation_lookup_status(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.col("existing_rows").cast("bigint").alias("existing_rows"))
 
 
-# Reference SQL over the tables registered under their names.
+# The query stated in plain SQL, over the tables registered under their names.
 MATCH_CHANGES_SQL = """
 SELECT affiliation, arg_min(ror_id, (run_id, line_no)) AS first_ror_id,
        arg_max(ror_id, (run_id, line_no)) AS latest_ror_id,

@@ -275,7 +275,7 @@ def publish_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(doc.schema).json(f"{out_dir}/statistics")
 
 
-# Reference SQL over the tables registered under their names.
+# The query stated in plain SQL, over the tables registered under their names.
 TOP_ORGANISATIONS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count DESC, ror_id) AS INTEGER) AS rank, ror_id, count
 FROM (SELECT ror_id, count(*) AS count FROM matched_lines WHERE ror_id IS NOT NULL GROUP BY ror_id)

@@ -18,7 +18,7 @@ def registry_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.validation_problems(table(spark, base_dir, "org_registry"))
 
 
-# Reference SQL for the display-name query, over the table registered as org_registry.
+# The display-name query stated in plain SQL, over the table registered as org_registry.
 ORG_DISPLAY_NAMES_SQL = """
 WITH latest AS (
   SELECT org_id, arg_max(names, dump_seq) AS names FROM org_registry GROUP BY org_id

@@ -23,7 +23,7 @@ CASES = {
 
 @pytest.mark.parametrize("ds", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, name, ds):
+def test_query_equals_sql_statement(spark, name, ds):
     base = os.path.join(data_root(), ds)
     con = duckdb.connect()
     for t in TABLE_NAMES:
