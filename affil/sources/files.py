@@ -15,23 +15,40 @@ from pyspark.sql import functions as F
 from affil import schemas
 
 
+# Largest table of per-file first row ids (bytes, bounded from the file
+# listing) that is broadcast to number the lines of delivered files.
+FILE_STARTS_BROADCAST_BYTES = 256 << 20
+
+
 def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz") -> DataFrame:
     """All lines of the delivery files under ``root`` (any depth) as
     (file_path, line_no, value).
 
     A file that cannot be decoded is skipped from the point of the error on
     (``ignoreCorruptFiles``); the job goes on with the other files.  An empty
-    folder gives no rows.  line_no is the 1-based position in the file: within
-    one file the text reader keeps line order, so the position is the row id
-    minus the file's first row id.
+    folder gives no rows.  line_no is the 1-based position in the file: a gzip
+    file is read whole by one task in line order, so the position is the row
+    id minus the file's first row id.
+
+    The first row ids form a table of one row per file.  Its size is bounded
+    by the file listing the driver already holds for planning; within
+    ``FILE_STARTS_BROADCAST_BYTES`` it is broadcast, so the raw lines are
+    numbered where they were read and never shuffled.  Beyond that the two
+    sides are joined by file path.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", pattern)
-           .option("ignoreCorruptFiles", "true")
-           .text(root)
-           .select(F.col("_metadata.file_path").alias("file_path"), "value",
-                   F.monotonically_increasing_id().alias("_row")))
+    scan = (spark.read.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", pattern)
+            .option("ignoreCorruptFiles", "true")
+            .text(root))
+    raw = scan.select(F.col("_metadata.file_path").alias("file_path"), "value",
+                      F.monotonically_increasing_id().alias("_row"))
     starts = raw.groupBy("file_path").agg(F.min("_row").alias("_first"))
+    files = scan.inputFiles()
+    # Each row: the path (listed as a URI, stored once more in the table)
+    # plus a long and the row overhead.
+    bound = sum(2 * len(f) + 48 for f in files)
+    if bound <= FILE_STARTS_BROADCAST_BYTES:
+        starts = F.broadcast(starts)
     return (raw.join(starts, "file_path")
             .select("file_path", (F.col("_row") - F.col("_first") + 1).alias("line_no"), "value"))
 
