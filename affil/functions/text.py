@@ -30,3 +30,17 @@ def size_human(size_bytes: Column) -> Column:
             cond = b < float(1024 ** (power + 1))
             expr = F.when(cond, scaled) if expr is None else expr.when(cond, scaled)
     return expr
+
+
+# White space folded by ``folded_text``: ASCII white space, the no-break space
+# and the ideographic space.
+FOLD_SPACE = "[ \\t\\n\\r\\f\\u000b\\u00a0\\u3000]"
+
+
+def folded_text(text: Column) -> Column:
+    """Case- and space-insensitive form of a string: runs of white space become
+    one space, leading and trailing white space is removed, letters are
+    lower-cased.  Accents and other characters are kept as they are."""
+    collapsed = F.regexp_replace(text, F.lit(f"{FOLD_SPACE}+"), F.lit(" "))
+    trimmed = F.regexp_replace(collapsed, F.lit("^ | $"), F.lit(""))
+    return F.lower(trimmed)

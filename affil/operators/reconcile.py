@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affil.functions.fingerprint import fingerprint
+from affil.functions.text import folded_text
 from affil.operators.registry import with_name
 
 SCHEME = "ROR"
@@ -153,3 +154,32 @@ def agreement_by_organisation(aggregated: DataFrame, current: DataFrame) -> Data
                 F.sum(F.when(same, 0).otherwise(F.col("count"))).cast("bigint").alias("disagree")))
     return out.withColumn("agreement_rate",
                           F.col("agree") / (F.col("agree") + F.col("disagree")))
+
+
+def variant_groups(rel: DataFrame, current: DataFrame) -> DataFrame:
+    """Groups of distinct affiliation strings that differ only in case or spacing.
+
+    Fingerprints are taken over the raw bytes, so such strings are looked up
+    and counted apart.  Per folded form with two or more raw strings: the
+    number of raw strings, their relationship rows, how many of them have a
+    current match, and how many distinct organisation ids those matches give
+    (two or more means the variants already resolve differently).
+
+    Rows are counted per raw string first (partial aggregation, so a hot
+    string is one row before any shuffle), joined to the one current match of
+    each string, then grouped by the folded form.  No group is collected into
+    a list; ``example`` is its smallest raw string.
+    """
+    per_string = rel.groupBy("affiliation").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = per_string.join(current.select("affiliation", "ror_id"), "affiliation", "left")
+    groups = (joined.groupBy(folded_text(F.col("affiliation")).alias("folded"))
+              .agg(F.count(F.lit(1)).alias("variants"),
+                   F.sum("_rows").cast("bigint").alias("rows"),
+                   F.count("ror_id").alias("matched_variants"),
+                   F.countDistinct("ror_id").alias("distinct_ror_ids"),
+                   F.min("affiliation").alias("example"))
+              .where(F.col("variants") >= 2))
+    return groups.select(
+        "folded", fingerprint(F.col("folded")).alias("folded_hash"), "variants", "rows",
+        "matched_variants", "distinct_ror_ids", "example",
+        (F.col("distinct_ror_ids") >= 2).alias("conflicting"))

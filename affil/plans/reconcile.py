@@ -97,3 +97,12 @@ def reconcile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from affil.plans.jobs import reconcile_counts, reconcile_job
     from affil.session import new_job_dir
     return reconcile_counts(spark, reconcile_job(spark, base_dir, new_job_dir(spark, "reconcile")))
+
+
+def affiliation_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Affiliation strings that differ only in case or spacing, grouped by their
+    folded form, with rows, matched variants and distinct matched ids; shows
+    what case/space folding before fingerprinting would merge and where the
+    variants already resolve to different organisations."""
+    return reconcile.variant_groups(_rel(spark, base_dir, with_hash=False),
+                                    current_matches(spark, base_dir, with_hash=False))

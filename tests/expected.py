@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import re
 
 import brute as B
 from affil.functions import http
@@ -333,6 +334,29 @@ def org_name_variants(t):
     return [(ror, t.names.get(ror, "Unknown"), n, rows.get(ror, 0)) for ror, n in v.items()]
 
 
+
+_FOLD_SPACE = re.compile("[ \t\n\r\f\u000b\u00a0\u3000]+")
+
+
+def _fold(text):
+    return _FOLD_SPACE.sub(" ", text).strip(" ").lower()
+
+
+def affiliation_variant_groups(t):
+    rows = collections.Counter(r["affiliation"] for r in t.rel)
+    groups = collections.defaultdict(list)
+    for aff in rows:
+        groups[_fold(aff)].append(aff)
+    out = []
+    for folded, affs in groups.items():
+        if len(affs) < 2:
+            continue
+        ids = [t.m[a][0] for a in affs if a in t.m]
+        n_ids = len(set(ids))
+        out.append((folded, B.fp(folded), len(affs), sum(rows[a] for a in affs), len(ids),
+                    n_ids, min(affs), n_ids >= 2))
+    return out
+
 def reconcile_summary(t):
     dis = disagreements(t)
     return [(len(enriched_works(t)), len(existing_assignments(t)),

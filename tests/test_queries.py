@@ -38,6 +38,7 @@ QUERIES = {
     "unknown_existing_ids": reconcile.unknown_existing_ids,
     "agreement_by_organisation": reconcile.agreement_by_organisation,
     "org_name_variants": reconcile.org_name_variants,
+    "affiliation_variant_groups": reconcile.affiliation_variant_groups,
     "reconcile_summary": reconcile.reconcile_summary,
     "attempt_outcome": lookup.attempt_outcome,
     "chosen_organisation": lookup.chosen_organisation,
