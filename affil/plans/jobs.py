@@ -165,33 +165,38 @@ class ReconcileOutput:
 
 
 def run_reconcile(spark: SparkSession, rel: DataFrame, current: DataFrame, org_names: DataFrame,
-                  out_dir: str) -> ReconcileOutput:
-    """Write the four reconcile outputs from one read of the relationship rows.
-
-    ``rel`` is persisted for the duration of the job, so the four outputs
-    share one scan; if an executor is lost its blocks are recomputed from
-    the stored table.  ``current`` has one match per affiliation with its
-    fingerprint; ``org_names`` is (ror_id, ror_name).
+                  out_dir: str, persist: bool = False) -> ReconcileOutput:
+    """Write the four reconcile outputs from the relationship rows.
+
+    ``rel`` is normally the stored relationship table: each output then scans
+    it with only the columns (and row groups) it needs, which at scale is
+    cheaper than copying every column of every row into executor storage.
+    Pass ``persist=True`` when ``rel`` is costly to compute (e.g. parsed
+    straight from raw lines); its blocks are then kept for the three outputs
+    and recomputed from the source if an executor is lost.  ``current`` has
+    one match per affiliation with its fingerprint; ``org_names`` is
+    (ror_id, ror_name).
     """
     out = ReconcileOutput(f"{out_dir}/enriched_works", f"{out_dir}/existing_assignments",
                           f"{out_dir}/existing_assignments_aggregated", f"{out_dir}/disagreements")
-    cached = rel.persist(StorageLevel.MEMORY_AND_DISK)
+    source = rel.persist(StorageLevel.MEMORY_AND_DISK) if persist else rel
     try:
         keep = [c for c in ("file_path", "line_no") if c in rel.columns]
-        flat = reconcile.enriched_flat(cached, current, keep=keep)
+        flat = reconcile.enriched_flat(source, current, keep=keep)
         run_concurrently([
             lambda: reconcile.enriched_works(flat).write.json(out.enriched_works),
-            lambda: reconcile.existing_assignments(cached, org_names).write.json(out.existing_assignments),
-            lambda: reconcile.existing_aggregated(cached, org_names).write.json(out.existing_aggregated),
+            lambda: reconcile.existing_assignments(source, org_names).write.json(out.existing_assignments),
+            lambda: reconcile.existing_aggregated(source, org_names).write.json(out.existing_aggregated),
         ])
-        agg = spark.read.schema(
-            "affiliation string, affiliation_hash string, ror_id string, ror_name string, count bigint"
-        ).json(out.existing_aggregated)
-        (reconcile.disagreements(reconcile.user_disagreements(agg),
-                                 reconcile.match_disagreements(agg, current, org_names))
-         .write.json(out.disagreements))
     finally:
-        cached.unpersist()
+        if persist:
+            source.unpersist()
+    agg = spark.read.schema(
+        "affiliation string, affiliation_hash string, ror_id string, ror_name string, count bigint"
+    ).json(out.existing_aggregated)
+    (reconcile.disagreements(reconcile.user_disagreements(agg),
+                             reconcile.match_disagreements(agg, current, org_names))
+     .write.json(out.disagreements))
     return out
 
 

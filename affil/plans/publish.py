@@ -157,14 +157,16 @@ def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: s
     unknown = set(datasets or []) - set(DATASETS)
     if unknown:
         raise ValueError(f"unknown datasets: {sorted(unknown)}")
-    done = []
-    for name in chosen:
+    large = [name for name in chosen if name in LARGE_DATASETS]
+
+    def sizer(name: str):
         src = sources[name]
-        n = 1
-        if name in LARGE_DATASETS:
-            size = stored_size(spark, src.stored_at, src.fmt).first()["size_bytes"]
-            n = shard_count(int(size or 0), True)
-        done.append(Published(name, src.frame, f"{out_dir}/{name}", n))
+        return lambda: stored_size(spark, src.stored_at, src.fmt).first()["size_bytes"]
+
+    sizes = dict(zip(large, run_concurrently(sizer(name) for name in large)))
+    done = [Published(name, sources[name].frame, f"{out_dir}/{name}",
+                      shard_count(int(sizes.get(name) or 0), name in LARGE_DATASETS))
+            for name in chosen]
 
     def writer(p: Published):
         return lambda: p.source.coalesce(p.shards).write.option("compression", "snappy").parquet(p.path)
@@ -182,20 +184,38 @@ def run_publish(spark: SparkSession, base_dir: str, out_dir: str,
     return publish_datasets(spark, sources, f"{out_dir}/parquet", datasets)
 
 
+def stored_files(spark: SparkSession, published: list[Published]) -> DataFrame:
+    """One row per stored file of the published datasets: (dataset, file, records, size_bytes).
+
+    Only the hidden ``_metadata`` columns of the Parquet files are read.
+    """
+    parts = [spark.read.parquet(p.path).select(
+        F.lit(p.dataset).alias("dataset"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size")) for p in published]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return (rows.groupBy("dataset", "file")
+            .agg(F.count(F.lit(1)).alias("records"), F.max("size").alias("size_bytes")))
+
+
+def _published_names(spark: SparkSession, published: list[Published], total: bool) -> DataFrame:
+    """The published dataset names (and 'total'), so a dataset without rows still has its row."""
+    names = [(p.dataset, p.path, p.shards) for p in published]
+    if total:
+        names.append(("total", None, None))
+    return spark.createDataFrame(names, "dataset string, path string, shards int")
+
+
 def inventory(spark: SparkSession, published: list[Published]) -> DataFrame:
-    """Rows and stored bytes per published dataset, plus a 'total' row."""
-    parts = [stored_size(spark, p.path).select(F.lit(p.dataset).alias("dataset"), "records",
-                                               "size_bytes")
-             for p in published]
-    per = parts[0]
-    for p in parts[1:]:
-        per = per.unionByName(p)
-    total = per.agg(F.lit("total").alias("dataset"),
-                    F.sum("records").cast("bigint").alias("records"),
-                    F.sum("size_bytes").cast("bigint").alias("size_bytes"))
-    both = per.unionByName(total)
-    return both.select("dataset", "records", "size_bytes",
-                       size_human(F.col("size_bytes")).alias("size_human"))
+    """Rows and stored bytes per published dataset, plus a 'total' row (a rollup)."""
+    rolled = (stored_files(spark, published).rollup("dataset")
+              .agg(F.sum("records").alias("records"), F.sum("size_bytes").alias("size_bytes"))
+              .select(F.coalesce("dataset", F.lit("total")).alias("dataset"), "records", "size_bytes"))
+    both = _published_names(spark, published, total=True).join(rolled, "dataset", "left")
+    size = F.coalesce("size_bytes", F.lit(0)).cast("bigint")
+    return both.select("dataset", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                       size.alias("size_bytes"), size_human(size).alias("size_human"))
 
 
 def verification(spark: SparkSession, published: list[Published]) -> DataFrame:
@@ -225,13 +245,14 @@ def verify_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the eight datasets as typed Parquet; one row per dataset with its shards."""
     published = run_publish(spark, base_dir, new_job_dir(spark, "publish"))
-    parts = [stored_size(spark, p.path).select(
-        F.lit(p.dataset).alias("dataset"), F.lit(p.path).alias("path"),
-        F.lit(p.shards).alias("shards"), "files", "records", "size_bytes") for p in published]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_dataset = (stored_files(spark, published).groupBy("dataset")
+                   .agg(F.count(F.lit(1)).alias("files"), F.sum("records").alias("records"),
+                        F.sum("size_bytes").alias("size_bytes")))
+    both = _published_names(spark, published, total=False).join(per_dataset, "dataset", "left")
+    return both.select(
+        "dataset", "path", "shards", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes"))
 
 
 def statistics_document(spark: SparkSession, base_dir: str, published: list[Published]) -> DataFrame:

@@ -87,3 +87,33 @@ def test_query_matches_rules(spark, name, ds):
         missing = list((w - g).items())[:3]
         pytest.fail(f"{name} on {ds}: {len(got)} rows vs {len(want)} expected\n"
                     f"unexpected: {extra}\nmissing: {missing}")
+
+
+def _published_rows(t):
+    return {
+        "doi_author_affiliations": len(t.rel),
+        "enriched_records": len(X.enriched_works(t)),
+        "ror_matches": len(t.matched_lines),
+        "ror_matches_failed": len(t.failed_lines),
+        "unique_affiliations": len(X.unique_affiliations(t)),
+        "existing_assignments": len(X.existing_assignments(t)),
+        "existing_assignments_aggregated": len(t.agg),
+        "disagreements": len(X.disagreements(t)),
+    }
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_publishing_counts(spark, ds):
+    t = tables(ds)
+    want = _published_rows(t)
+    inv = {r.dataset: r for r in publish.dataset_inventory(spark, t.base).collect()}
+    assert {d: inv[d].records for d in want} == want
+    assert inv["total"].records == sum(want.values())
+    assert inv["total"].size_bytes == sum(inv[d].size_bytes for d in want)
+    for r in inv.values():
+        assert r.size_human.endswith((" B", " KB", " MB", " GB"))
+    checks = publish.verify_counts(spark, t.base).collect()
+    assert {r.dataset: (r.expected, r.actual, r.ok) for r in checks} == \
+        {d: (n, n, True) for d, n in want.items()}
+    shards = {r.dataset: (r.shards, r.records) for r in publish.publish_parquet(spark, t.base).collect()}
+    assert shards == {d: (1, n) for d, n in want.items()}
