@@ -191,3 +191,23 @@ def element_shape(aff: Column) -> Column:
             .when(schema == "VOID", "null")
             .when(schema.startswith("ARRAY") | (schema == "BOOLEAN"), "other")
             .otherwise("number"))
+
+
+# Columns of a text digest: two independent 64/32-bit hashes and the byte length.
+DIGEST_COLUMNS = ["_h64", "_h32", "_bytes"]
+# Bytes of one digest row in a broadcast table (three numbers and row overhead).
+DIGEST_ROW_BYTES = 40
+
+
+def with_digest(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Add a compact digest of ``column``: equal texts always have equal digests,
+    so grouping by it finds every repeated text while shuffling a few bytes
+    per row instead of the text."""
+    return lines.select("*", F.xxhash64(column).alias("_h64"), F.hash(column).alias("_h32"),
+                        F.octet_length(column).alias("_bytes"))
+
+
+def repeated_digests(lines: DataFrame) -> DataFrame:
+    """Digests (see ``with_digest``) that occur on two or more lines."""
+    return (with_digest(lines).groupBy(*DIGEST_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= 2).select(*DIGEST_COLUMNS))

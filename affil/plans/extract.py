@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from affil.functions.fingerprint import fingerprint
 from affil.operators import extract
 from affil.plans.common import relationships, table
+from affil.session import broadcast_within_limit, new_job_dir
 
 
 def extract_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,13 +99,22 @@ def affiliation_shape_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line texts that give a DOI and were delivered two or more times.
 
-    Lines are grouped on their raw text first (partial aggregation collapses
-    copies within a task before the shuffle), and only texts seen twice or
-    more are parsed; the DOI is a function of the text, so one parse per
-    repeated text decides whether it counts.
+    Copies of a line seldom share a task, so grouping on the raw text would
+    shuffle the text of every line.  Instead the lines are first grouped by a
+    digest of their text (a few bytes per line); the digests seen twice or
+    more are written to the job folder and counted.  Only lines with such a
+    digest (broadcast when the counted set fits the broadcast limit) are then
+    grouped on their exact text, so two texts sharing a digest by chance stay
+    apart.  The DOI is a function of the text: one parse per repeated text
+    decides whether it counts.
     """
-    lines = table(spark, base_dir, "work_lines")
-    repeated = (lines.groupBy("value")
+    lines = table(spark, base_dir, "work_lines").select("value", "landed_at")
+    stored = f"{new_job_dir(spark, 'repeated-digests')}/digests"
+    extract.repeated_digests(lines).write.parquet(stored)
+    digests = spark.read.parquet(stored)
+    digests = broadcast_within_limit(digests, digests.count(), extract.DIGEST_ROW_BYTES)
+    candidates = extract.with_digest(lines).join(digests, extract.DIGEST_COLUMNS, "left_semi")
+    repeated = (candidates.groupBy("value")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.min("landed_at").alias("first_landed_at"),
                      F.max("landed_at").alias("last_landed_at"))

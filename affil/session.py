@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job needs for correct results or sane plans.  They are SQL
 # settings, so they can be applied to a session someone else created.
@@ -79,3 +80,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/affil-{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Largest table, in bytes bounded from a known row count and row width, that
+# a job broadcasts to every executor instead of shuffling the other side.
+BROADCAST_LIMIT_BYTES = 256 << 20
+
+
+def broadcast_within_limit(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
+    """``df`` marked for broadcast when ``rows * row_bytes`` fits the limit,
+    else unchanged (the join then shuffles both sides by its keys)."""
+    return F.broadcast(df) if rows * row_bytes <= BROADCAST_LIMIT_BYTES else df

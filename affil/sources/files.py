@@ -13,11 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affil import schemas
-
-
-# Largest table of per-file first row ids (bytes, bounded from the file
-# listing) that is broadcast to number the lines of delivered files.
-FILE_STARTS_BROADCAST_BYTES = 256 << 20
+from affil.session import broadcast_within_limit
 
 
 def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz") -> DataFrame:
@@ -31,10 +27,10 @@ def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz")
     id minus the file's first row id.
 
     The first row ids form a table of one row per file.  Its size is bounded
-    by the file listing the driver already holds for planning; within
-    ``FILE_STARTS_BROADCAST_BYTES`` it is broadcast, so the raw lines are
-    numbered where they were read and never shuffled.  Beyond that the two
-    sides are joined by file path.
+    by the file listing the driver already holds for planning; within the
+    broadcast limit it is broadcast, so the raw lines are numbered where they
+    were read and never shuffled.  Beyond that the two sides are joined by
+    file path.
     """
     scan = (spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", pattern)
@@ -44,11 +40,10 @@ def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz")
                       F.monotonically_increasing_id().alias("_row"))
     starts = raw.groupBy("file_path").agg(F.min("_row").alias("_first"))
     files = scan.inputFiles()
-    # Each row: the path (listed as a URI, stored once more in the table)
-    # plus a long and the row overhead.
-    bound = sum(2 * len(f) + 48 for f in files)
-    if bound <= FILE_STARTS_BROADCAST_BYTES:
-        starts = F.broadcast(starts)
+    # Row width: the longest path (listed as a URI, stored once more in the
+    # table) plus a long and the row overhead.
+    width = max((2 * len(f) + 48 for f in files), default=0)
+    starts = broadcast_within_limit(starts, len(files), width)
     return (raw.join(starts, "file_path")
             .select("file_path", (F.col("_row") - F.col("_first") + 1).alias("line_no"), "value"))
 
