@@ -84,9 +84,10 @@ def enriched_works(flat: DataFrame) -> DataFrame:
     """Nest enriched rows per DOI.
 
     ``flat`` needs doi, author_idx, author_name, affiliation_idx,
-    affiliation, ror_id, and file_path/line_no for tie order.  One shuffle
-    by doi serves both groupings (the per-creator grouping is clustered by
-    doi already).
+    affiliation, ror_id, and file_path/line_no for tie order.  Rows are
+    grouped per (doi, author_idx) first, so a work with very many rows is
+    spread over tasks by creator; only the per-creator rows are then
+    gathered by doi into the one nested record each work gets.
     """
     cols = flat.columns
     file_key = F.col("file_path") if "file_path" in cols else F.lit(None).cast("string")
@@ -94,8 +95,7 @@ def enriched_works(flat: DataFrame) -> DataFrame:
     entry = F.struct(
         F.col("affiliation_idx").alias("k1"), file_key.alias("k2"), line_key.alias("k3"),
         F.col("affiliation").alias("name"), F.col("ror_id").alias("id"))
-    creators = (flat.repartition("doi")
-                .groupBy("doi", "author_idx")
+    creators = (flat.groupBy("doi", "author_idx")
                 .agg(F.min("author_name").alias("name"),
                      F.array_sort(F.collect_list(entry)).alias("_affs")))
     affiliation = F.transform("_affs", lambda a: F.struct(
