@@ -108,6 +108,22 @@ class LookupOutput:
             "affiliation", "affiliation_hash", "error")
 
 
+def _commit_results(spark: SparkSession, rows: DataFrame, results: str) -> LookupOutput:
+    """Append decided rows to ``results`` split by outcome; write nothing when there are none.
+
+    The rows are kept for the emptiness check and the write, so the
+    resolution behind them runs once (lost blocks are recomputed).
+    """
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if kept.isEmpty():
+            return LookupOutput(spark, results, wrote=False)
+        kept.write.mode("append").partitionBy("outcome").parquet(results)
+        return LookupOutput(spark, results, wrote=True)
+    finally:
+        kept.unpersist()
+
+
 def write_processed_list(processed: DataFrame, path: str) -> None:
     """Write processed fingerprints as a text file, one hash per line."""
     processed.select("affiliation_hash").write.text(path)
@@ -148,10 +164,7 @@ def run_lookup(spark: SparkSession, base_dir: str, out_dir: str, fallback: bool
     rows = pending.join(decided, "affiliation").select(
         "affiliation", "affiliation_hash", "ror_id", "error",
         F.col("status").alias("outcome"))
-    if rows.isEmpty():
-        return LookupOutput(spark, results, wrote=False)
-    rows.write.mode("append").partitionBy("outcome").parquet(results)
-    return LookupOutput(spark, results, wrote=True)
+    return _commit_results(spark, rows, results)
 
 
 # ---------------------------------------------------------------- reconcile
@@ -284,7 +297,4 @@ def run_live_lookup(spark: SparkSession, pending: DataFrame, fetch, out_dir: str
                .select("affiliation", "status", "ror_id", "error"))
     rows = pending.join(decided, "affiliation").select(
         "affiliation", "affiliation_hash", "ror_id", "error", F.col("status").alias("outcome"))
-    if rows.isEmpty():
-        return LookupOutput(spark, results, wrote=False)
-    rows.write.mode("append").partitionBy("outcome").parquet(results)
-    return LookupOutput(spark, results, wrote=True)
+    return _commit_results(spark, rows, results)
