@@ -112,7 +112,7 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = f"{new_job_dir(spark, 'repeated-digests')}/digests"
     extract.repeated_digests(lines).write.parquet(stored)
     digests = spark.read.parquet(stored)
-    digests = broadcast_within_limit(digests, digests.count(), extract.DIGEST_ROW_BYTES)
+    digests = broadcast_within_limit(digests, digests.count() * extract.DIGEST_ROW_BYTES)
     candidates = extract.with_digest(lines).join(digests, extract.DIGEST_COLUMNS, "left_semi")
     repeated = (candidates.groupBy("value")
                 .agg(F.count(F.lit(1)).alias("copies"),

@@ -87,7 +87,7 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
 BROADCAST_LIMIT_BYTES = 256 << 20
 
 
-def broadcast_within_limit(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
-    """``df`` marked for broadcast when ``rows * row_bytes`` fits the limit,
-    else unchanged (the join then shuffles both sides by its keys)."""
-    return F.broadcast(df) if rows * row_bytes <= BROADCAST_LIMIT_BYTES else df
+def broadcast_within_limit(df: DataFrame, size_bytes: int) -> DataFrame:
+    """``df`` marked for broadcast when its proven size bound ``size_bytes``
+    fits the limit, else unchanged (the join then shuffles both sides)."""
+    return F.broadcast(df) if size_bytes <= BROADCAST_LIMIT_BYTES else df

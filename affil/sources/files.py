@@ -43,7 +43,7 @@ def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz")
     # Row width: the longest path (listed as a URI, stored once more in the
     # table) plus a long and the row overhead.
     width = max((2 * len(f) + 48 for f in files), default=0)
-    starts = broadcast_within_limit(starts, len(files), width)
+    starts = broadcast_within_limit(starts, len(files) * width)
     return (raw.join(starts, "file_path")
             .select("file_path", (F.col("_row") - F.col("_first") + 1).alias("line_no"), "value"))
 

@@ -4,9 +4,11 @@
   and the checkpoint together commit each micro-batch exactly once.
 * new affiliations: each string is emitted the first time it arrives.  Each
   micro-batch is reduced to (string, earliest landing) with partial
-  aggregation, anti-joined with the strings already emitted, and written as
-  the batch's own partition; a replayed batch overwrites only its own
-  partition, so the output stays exactly-once across restarts.
+  aggregation, the strings already emitted are removed (a broadcast of the
+  batch's strings when their counted size allows, so the emitted set is only
+  scanned), and the rest is written as the batch's own partition; a replayed
+  batch overwrites only its own partition, so the output stays exactly-once
+  across restarts.
 * daily ingest counts: each micro-batch writes its per-day partial counts
   into its own partition; the daily totals are the sum over batches.
 """
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
@@ -22,7 +25,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 from affil.functions.fingerprint import fingerprint
 from affil.functions.json_fields import string_at
 from affil.operators import extract
-from affil.session import configure
+from affil.session import BROADCAST_LIMIT_BYTES, broadcast_within_limit, configure
 
 WORK_LINE_SCHEMA = StructType([
     StructField("file_path", StringType()),
@@ -82,19 +85,41 @@ def _earlier_batches(spark: SparkSession, sink: str, batch_id: int, columns: lis
     return done.where(F.col("batch_id") < batch_id).select(*columns)
 
 
+def _unseen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``firsts`` whose string is not in ``seen`` (the strings emitted so far).
+
+    The batch's distinct strings are counted with their bytes.  When they fit
+    the broadcast limit, the emitted strings are scanned once against them
+    (broadcast semi-join, no shuffle of the emitted set), and the few strings
+    found are removed from the batch (again broadcast).  Otherwise both
+    sides are shuffled by string.
+    """
+    size = firsts.agg(F.coalesce(F.sum(F.octet_length("affiliation") + F.lit(48)), F.lit(0))
+                      .alias("b")).first()["b"]
+    strings = firsts.select("affiliation")
+    if size > BROADCAST_LIMIT_BYTES:
+        return firsts.join(seen, "affiliation", "left_anti")
+    known = seen.join(broadcast_within_limit(strings, size), "affiliation", "left_semi")
+    return firsts.join(broadcast_within_limit(known, size), "affiliation", "left_anti")
+
+
 def stream_new_affiliations(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Emit (affiliation, affiliation_hash, first_landed_at) once per new string."""
     rel = extract.relationships(lines, keep=["landed_at"], with_hash=False)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = batch.groupBy("affiliation").agg(F.min("landed_at").alias("first_landed_at"))
-        seen = _earlier_batches(spark, paths.sink, batch_id, ["affiliation"])
-        if seen is not None:
-            firsts = firsts.join(seen, "affiliation", "left_anti")
-        new = firsts.select("affiliation", fingerprint(F.col("affiliation")).alias("affiliation_hash"),
-                            "first_landed_at")
-        _write_batch(new, paths.sink, batch_id)
+        firsts = (batch.groupBy("affiliation").agg(F.min("landed_at").alias("first_landed_at"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            seen = _earlier_batches(spark, paths.sink, batch_id, ["affiliation"])
+            fresh = firsts if seen is None else _unseen(firsts, seen)
+            new = fresh.select("affiliation",
+                               fingerprint(F.col("affiliation")).alias("affiliation_hash"),
+                               "first_landed_at")
+            _write_batch(new, paths.sink, batch_id)
+        finally:
+            firsts.unpersist()
 
     writer = rel.writeStream.foreachBatch(emit).option("checkpointLocation", paths.checkpoint)
     return _run(writer, available_now)

@@ -70,3 +70,16 @@ def test_daily_counts_sum_over_batches(spark, scratch):
     got = {r.day.day: (r.lines, r.late_lines, r.no_updated) for r in jobs.daily_totals(spark, paths.sink).collect()}
     # updated is 2024-01-01 00:00 UTC: day 5 lines are late, day 1 is not; day 7 has no work.
     assert got == {1: (1, 0, 0), 5: (2, 2, 0)}
+
+
+def test_new_affiliations_without_broadcast(spark, scratch, monkeypatch):
+    # A zero limit takes the shuffle join for strings seen in earlier batches.
+    monkeypatch.setattr(jobs, "BROADCAST_LIMIT_BYTES", 0)
+    src = os.path.join(scratch, "src")
+    paths = jobs.StreamPaths(os.path.join(scratch, "sink"), os.path.join(scratch, "ck"))
+    _drop(spark, src, "b1", [_line(1, "A", "B", day=2)])
+    jobs.stream_new_affiliations(jobs.work_line_stream(spark, src, "*.parquet"), paths)
+    _drop(spark, src, "b2", [_line(3, "A", "C", day=5), _line(4, "B ", day=3)])
+    jobs.stream_new_affiliations(jobs.work_line_stream(spark, src, "*.parquet"), paths)
+    got = {r.affiliation: r.first_landed_at.day for r in spark.read.parquet(paths.sink).collect()}
+    assert got == {"A": 2, "B": 2, "C": 5, "B ": 3}
