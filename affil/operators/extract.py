@@ -151,6 +151,35 @@ def affiliation_elements(works: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
+def _array_size(arr: Column) -> Column:
+    """Size of an array column, 0 when the array is null."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
+def line_relationship_counts(works: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per parsed line: ``relationships`` (rows it gives) and ``with_existing_id``.
+
+    Same rules as ``affiliation_elements`` plus the non-empty filter, counted
+    with array functions over the parsed value, so each line stays one row
+    and is parsed once.
+    """
+    keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in works.columns]
+    creators = F.when(F.col("doi").isNotNull(), array_at(F.col("v"), "$.attributes.creators"))
+
+    def kept(c: Column) -> Column:
+        affs = F.when(string_at(c, "$.name").isNotNull(), array_at(c, "$.affiliation"))
+        return F.filter(affs, lambda a: F.coalesce(affiliation_text(a) != "", F.lit(False)))
+
+    rows = F.aggregate(creators, F.lit(0).cast("bigint"),
+                       lambda acc, c: acc + _array_size(kept(c)))
+    with_id = F.aggregate(creators, F.lit(0).cast("bigint"),
+                          lambda acc, c: acc + _array_size(
+                              F.filter(kept(c), lambda a: existing_id(a).isNotNull())))
+    return works.select(*keep, "doi",
+                        F.coalesce(rows, F.lit(0)).cast("bigint").alias("relationships"),
+                        F.coalesce(with_id, F.lit(0)).cast("bigint").alias("with_existing_id"))
+
+
 def affiliation_text(aff: Column) -> Column:
     """Text of an affiliation element: the string itself, or an object's string ``name``."""
     return F.when(is_string(aff), F.try_variant_get(aff, "$", "string")).otherwise(

@@ -50,23 +50,17 @@ def line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per delivered file: lines, works with a DOI, relationship rows and rows with an existing id.
 
-    Lines are counted once per line; relationship counts come from the
-    unnested rows, pre-aggregated per line before the per-file grouping.
+    Each line is parsed once and stays one row: its relationship counts are
+    computed from the parsed value, then summed per file (partial
+    aggregation before the shuffle).
     """
     lines = table(spark, base_dir, "work_lines")
-    works = extract.parse_works(lines, keep=["file_path", "line_no"])
-    per_line = (extract.affiliation_elements(works, keep=["file_path", "line_no"])
-                .where(F.col("affiliation") != "")
-                .select("file_path", extract.existing_id(F.col("aff")).alias("e")))
-    rel_counts = (per_line.groupBy("file_path")
-                  .agg(F.count(F.lit(1)).alias("relationships"),
-                       F.count("e").alias("with_existing_id")))
-    line_counts = (works.groupBy("file_path")
-                   .agg(F.count(F.lit(1)).alias("lines"), F.count("doi").alias("works")))
-    return (line_counts.join(rel_counts, "file_path", "left")
-            .select("file_path", "lines", "works",
-                    F.coalesce("relationships", F.lit(0)).cast("bigint").alias("relationships"),
-                    F.coalesce("with_existing_id", F.lit(0)).cast("bigint").alias("with_existing_id")))
+    works = extract.parse_works(lines, keep=["file_path"])
+    per_line = extract.line_relationship_counts(works, keep=["file_path"])
+    return (per_line.groupBy("file_path")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count("doi").alias("works"),
+                 F.sum("relationships").cast("bigint").alias("relationships"),
+                 F.sum("with_existing_id").cast("bigint").alias("with_existing_id")))
 
 
 def _kept_elements(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> DataFrame:
