@@ -75,6 +75,16 @@ def fence(df: DataFrame, column: str) -> DataFrame:
     return df.select(*others, F.explode(F.array(F.col(column))).alias(column))
 
 
+def fence_rows(df: DataFrame) -> DataFrame:
+    """Pass whole rows through a one-element generator (see ``fence``).
+
+    Filters that later joins infer, or that branches of one plan add, stay
+    above it, so branches reading the same aggregation keep identical plans
+    below it and share its shuffle instead of each recomputing it.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def work_doi(v: Column) -> Column:
     """DOI of a parsed work: ``id`` when a JSON string, else ``attributes.doi`` when a string."""
     id_field = at(v, "$.id")
@@ -122,13 +132,16 @@ def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     return fence(with_doi.select(*keep, "doi", reason.alias("reason")), "reason")
 
 
-def affiliation_elements(works: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def affiliation_elements(works: DataFrame, keep: list[str] | None = None,
+                         keep_lines: bool = False) -> DataFrame:
     """Unnest works into every affiliation element of every creator that is read.
 
     Output: the kept columns, doi, author_idx, author_name, affiliation_idx,
     the raw element ``aff`` (VARIANT) and the derived ``affiliation`` (null
     when the element does not give a name).  Works without a DOI, creators
-    without a string name and non-array fields give no elements.
+    without a string name and non-array fields give no elements; with
+    ``keep_lines`` they give a row with null element instead, so every line
+    is represented (for counts over lines and elements in one pass).
     """
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in works.columns]
     creators = F.when(F.col("doi").isNotNull(), array_at(F.col("v"), "$.attributes.creators"))
@@ -141,7 +154,9 @@ def affiliation_elements(works: DataFrame, keep: list[str] | None = None) -> Dat
     by_aff = named.select(*keep, "doi", "author_pos", "author_name",
                           F.posexplode_outer(affs).alias("aff_pos", "aff"))
     name = affiliation_text(F.col("aff"))
-    return by_aff.where(F.col("aff_pos").isNotNull()).select(
+    if not keep_lines:
+        by_aff = by_aff.where(F.col("aff_pos").isNotNull())
+    return by_aff.select(
         *keep, "doi",
         F.col("author_pos").cast("bigint").alias("author_idx"),
         "author_name",

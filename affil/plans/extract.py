@@ -154,25 +154,38 @@ def approx_top_affiliations(spark: SparkSession, base_dir: str, share: float = 0
 
 
 def coverage_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per client: works, relationships, existing-id rows, rows a current match would enrich."""
+    """Per client: works, relationships, existing-id rows, rows a current match would enrich.
+
+    Lines are parsed and unnested once (lines without rows kept).  One
+    grouping-sets aggregation counts both (client, doi) and (client, string,
+    has-id) groups; both results are read from its one shuffle.  The join
+    with the current matches then sees one row per client and string instead
+    of one per relationship row, so a hot string or client is reduced before
+    it.
+    """
     from affil.plans.common import current_matches
     lines = table(spark, base_dir, "work_lines")
     works = extract.parse_works(lines, keep=["client_id"])
-    per_client_works = (works.groupBy("client_id")
-                        .agg(F.countDistinct("doi").alias("works")))
-    el = extract.affiliation_elements(works, keep=["client_id"]).where(F.col("affiliation") != "")
-    rel = el.select("client_id", "affiliation",
-                    extract.existing_id(F.col("aff")).alias("existing_ror_id"))
+    el = extract.affiliation_elements(works, keep=["client_id"], keep_lines=True)
+    row = F.coalesce(F.col("affiliation") != "", F.lit(False))
+    keyed = el.select("client_id", "doi", F.when(row, F.col("affiliation")).alias("affiliation"),
+                      F.when(row, extract.existing_id(F.col("aff")).isNotNull()).alias("has_id"))
+    counted = extract.fence_rows(
+        keyed.groupingSets([["client_id", "doi"], ["client_id", "affiliation", "has_id"]],
+                           "client_id", "doi", "affiliation", "has_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping("doi").alias("_per_string")))
+    per_client_works = (counted.where(F.col("_per_string") == 0).groupBy("client_id")
+                        .agg(F.count("doi").alias("works")))
+    per_string = counted.where((F.col("_per_string") == 1) & F.col("affiliation").isNotNull())
     m = current_matches(spark, base_dir, with_hash=False).select(
         "affiliation", F.lit(True).alias("_has"))
-    tagged = rel.join(m, "affiliation", "left")
+    tagged = per_string.join(m, "affiliation", "left")
     per_client = (tagged.groupBy("client_id")
-                  .agg(F.count(F.lit(1)).alias("relationships"),
-                       F.count("existing_ror_id").alias("existing"),
-                       F.count(F.when(F.col("existing_ror_id").isNull() & F.col("_has"), 1))
-                       .alias("matchable")))
+                  .agg(F.sum("n").alias("relationships"),
+                       F.sum(F.when(F.col("has_id"), F.col("n"))).alias("existing"),
+                       F.sum(F.when(~F.col("has_id") & F.col("_has"), F.col("n"))).alias("matchable")))
     out = per_client_works.join(per_client, "client_id", "left").select(
-        "client_id", "works",
+        "client_id", F.col("works").cast("bigint").alias("works"),
         F.coalesce("relationships", F.lit(0)).cast("bigint").alias("relationships"),
         F.coalesce("existing", F.lit(0)).cast("bigint").alias("existing"),
         F.coalesce("matchable", F.lit(0)).cast("bigint").alias("matchable"))

@@ -117,3 +117,12 @@ def test_publishing_counts(spark, ds):
         {d: (n, n, True) for d, n in want.items()}
     shards = {r.dataset: (r.shards, r.records) for r in publish.publish_parquet(spark, t.base).collect()}
     assert shards == {d: (1, n) for d, n in want.items()}
+
+
+@pytest.mark.parametrize("name", ["source_file_report", "coverage_by_client", "extract_relationships"])
+def test_work_lines_parsed_once(spark, name):
+    """Queries that count lines and relationship rows parse each line once."""
+    df = QUERIES[name](spark, tables("sf0.001").base)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("parseJson") == 1
