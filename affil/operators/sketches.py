@@ -1,13 +1,15 @@
 """Frequent-items summary for heavy hitters without shuffling every distinct value.
 
-Each task counts its own values and keeps its ``k`` largest counters (a
-Misra-Gries style summary built from exact local counts).  A value missing
-from a task's summary occurs there at most as often as its (k+1)-th counter,
-which is at most n_task / (k + 1).  Summed over tasks, a value's estimate
-is never above its true count and at most n / (k + 1) below it.  With
-k + 1 >= 1 / error the estimate is within ``error * n``; returning values
-whose estimate is at least ``(share - error) * n`` keeps every value at or
-above ``share * n`` and none below ``(share - error) * n``.
+Each task keeps a Misra-Gries summary of at most ``k`` counters: the counts
+of each Arrow batch are added, and whenever more than k counters exist the
+(k+1)-th largest count is subtracted from all and counters at or below zero
+are dropped.  Each subtraction removes at least k+1 times its amount from
+the task's total, so a value's counter is never above its true count in the
+task and at most n_task / (k + 1) below it; memory stays at k counters plus
+one batch.  Summed over tasks, an estimate is at most n / (k + 1) below the
+true count.  With k + 1 >= 1 / error the estimate is within ``error * n``;
+returning values whose estimate is at least ``(share - error) * n`` keeps
+every value at or above ``share * n`` and none below ``(share - error) * n``.
 
 The shuffle carries at most k + 1 rows per task.
 """
@@ -31,17 +33,21 @@ _SUMMARY = StructType([
 
 def _summarise(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
+        counters = pd.Series(dtype="int64")
         n = 0
         for batch in batches:
             col = batch.iloc[:, 0]
             n += len(col)
-            vc = col.value_counts(dropna=True)
-            for value, c in vc.items():
-                counts[value] = counts.get(value, 0) + int(c)
-        top = sorted(counts.items(), key=lambda kv: -kv[1])[:k]
-        rows = [(v, c, 0) for v, c in top] + [(None, n, 1)]
-        yield pd.DataFrame(rows, columns=["value", "count", "is_total"])
+            vc = col.value_counts(dropna=True).astype("int64")
+            counters = vc if counters.empty else counters.add(vc, fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        rows = pd.DataFrame({"value": counters.index.astype(object), "count": counters.values,
+                             "is_total": 0})
+        total = pd.DataFrame({"value": [None], "count": [n], "is_total": [1]})
+        yield pd.concat([rows, total], ignore_index=True).astype({"count": "int64",
+                                                                  "is_total": "int64"})
     return run
 
 

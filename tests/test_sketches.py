@@ -50,3 +50,27 @@ def test_heavy_hitters_many_partitions(spark):
     n = len(rows)
     assert {a for a, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[a] >= 0.005 * n and abs(got[a] - exact[a]) <= 0.005 * n for a in got)
+
+
+def test_heavy_hitters_small_batches(spark):
+    """Many batches per task: the counters are cut after every batch and stay within bounds."""
+    from pyspark.sql import functions as F
+    from affil.operators.sketches import heavy_hitters
+    # A hot value (a third of the rows), a warm one (a sixth) and a tail of
+    # 5000 values of about three rows each, far more than the k counters.
+    i = F.col("id")
+    df = spark.range(0, 30000, 1, 4).select(
+        F.when(i % 6 < 2, F.lit("hot")).when(i % 6 == 2, F.lit("warm"))
+        .otherwise(F.concat(F.lit("t"), (i % 5000).cast("string"))).alias("a"))
+    exact = {}
+    for r in df.collect():
+        exact[r.a] = exact.get(r.a, 0) + 1
+    n = sum(exact.values())
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        got = {r.a: r.est_count for r in heavy_hitters(df, "a", share=0.01, error=0.004).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert {a for a, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[a] >= 0.006 * n and 0 <= exact[a] - got[a] <= 0.004 * n for a in got)
