@@ -76,10 +76,11 @@ def run_extract(spark: SparkSession, lines: DataFrame, out_dir: str,
     return out
 
 
-def run_extract_files(spark: SparkSession, input_dir: str, out_dir: str) -> ExtractOutput | None:
-    """Extract from delivered ``*.jsonl.gz`` files at any depth under ``input_dir``."""
+def run_extract_files(spark: SparkSession, input_dir: str, out_dir: str,
+                      pattern: str = "*.jsonl.gz") -> ExtractOutput | None:
+    """Extract from delivered gzip JSON-lines files (``pattern``) at any depth under ``input_dir``."""
     from affil.sources.files import read_work_files
-    return run_extract(spark, read_work_files(spark, input_dir), out_dir)
+    return run_extract(spark, read_work_files(spark, input_dir, pattern), out_dir)
 
 
 # ---------------------------------------------------------------- lookup
