@@ -24,8 +24,6 @@ DATASETS = [
     "unique_affiliations", "existing_assignments", "existing_assignments_aggregated",
     "disagreements",
 ]
-# Datasets large enough to be split into shards of about SHARD_BYTES.
-LARGE_DATASETS = {"doi_author_affiliations", "enriched_records", "existing_assignments"}
 
 
 # ---------------------------------------------------------------- statistics
@@ -87,9 +85,9 @@ def stored_size(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
                         F.count(F.lit(1)).alias("files"))
 
 
-def shard_count(size_bytes: int, large: bool) -> int:
-    """Shards for a dataset: one per started GiB for large datasets over 1 GiB, else one."""
-    if large and size_bytes > SHARD_BYTES:
+def shard_count(size_bytes: int) -> int:
+    """Shards for a dataset: one per started GiB when it is over 1 GiB, else one."""
+    if size_bytes > SHARD_BYTES:
         return size_bytes // SHARD_BYTES + 1
     return 1
 
@@ -148,24 +146,25 @@ def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: s
                      datasets: list[str] | None = None) -> list[Published]:
     """Write every dataset as typed, snappy-compressed Parquet.
 
-    Large datasets are split into shards of about 1 GiB of stored source
-    data with ``coalesce`` (no shuffle: each shard task reads its share of
-    the stored source).  The source size comes from file metadata only.
+    Every dataset over 1 GiB of stored source data is split into shards of
+    about 1 GiB with ``coalesce`` (no shuffle: each shard task reads its
+    share of the stored source), so no task writes more than about a shard
+    whichever dataset grows; smaller ones are one file.  The sizes come from
+    file metadata only, measured concurrently.
     """
     from affil.plans.jobs import run_concurrently
     chosen = [d for d in DATASETS if datasets is None or d in datasets]
     unknown = set(datasets or []) - set(DATASETS)
     if unknown:
         raise ValueError(f"unknown datasets: {sorted(unknown)}")
-    large = [name for name in chosen if name in LARGE_DATASETS]
 
     def sizer(name: str):
         src = sources[name]
         return lambda: stored_size(spark, src.stored_at, src.fmt).first()["size_bytes"]
 
-    sizes = dict(zip(large, run_concurrently(sizer(name) for name in large)))
+    sizes = dict(zip(chosen, run_concurrently(sizer(name) for name in chosen)))
     done = [Published(name, sources[name].frame, f"{out_dir}/{name}",
-                      shard_count(int(sizes.get(name) or 0), name in LARGE_DATASETS))
+                      shard_count(int(sizes.get(name) or 0)))
             for name in chosen]
 
     def writer(p: Published):

@@ -177,3 +177,9 @@ def test_publish_subset_and_verify(spark, scratch, data_dir):
                                datasets=["ror_matches", "disagreements"])
     assert [p.dataset for p in done] == ["ror_matches", "disagreements"]
     assert all(r.ok for r in publish.verification(spark, done).collect())
+
+
+def test_shard_count_by_size():
+    from affil.plans.publish import SHARD_BYTES, shard_count
+    assert [shard_count(n) for n in (0, 1, SHARD_BYTES, SHARD_BYTES + 1, 5 * SHARD_BYTES + SHARD_BYTES // 2)] \
+        == [1, 1, 1, 2, 6]
