@@ -70,19 +70,20 @@ def disagreement_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing
 
-def stored_size(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """One row (records, size_bytes, files) of a stored dataset, from file metadata.
+def stored_sizes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """(dataset, size_bytes, files) of stored datasets, from the file listing only.
 
-    Only the hidden ``_metadata`` columns are read: the files are listed and
-    counted by the scan itself, with no column data decoded.
+    The ``binaryFile`` source with its content column left out lists files
+    and their lengths without reading them (no schema inference, no data
+    decoded); all datasets are measured in one job.
     """
-    df = spark.read.format(fmt).load(path)
-    per_file = (df.select(F.col("_metadata.file_path").alias("f"),
-                          F.col("_metadata.file_size").alias("s"))
-                .groupBy("f").agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s")))
-    return per_file.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("records"),
-                        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("size_bytes"),
-                        F.count(F.lit(1)).alias("files"))
+    parts = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.lit(name).alias("dataset"), F.col("length")) for name, path in paths.items()]
+    listed = parts[0]
+    for part in parts[1:]:
+        listed = listed.unionByName(part)
+    return listed.groupBy("dataset").agg(F.sum("length").cast("bigint").alias("size_bytes"),
+                                         F.count(F.lit(1)).alias("files"))
 
 
 def shard_count(size_bytes: int) -> int:
@@ -104,7 +105,6 @@ class Published:
 class Source:
     frame: DataFrame
     stored_at: str
-    fmt: str
 
 
 def _sources(spark: SparkSession, base_dir: str, stage_dir: str) -> dict[str, Source]:
@@ -119,26 +119,26 @@ def _sources(spark: SparkSession, base_dir: str, stage_dir: str) -> dict[str, So
     return {
         "doi_author_affiliations": Source(
             spark.read.parquet(rel_path).select(*schemas.RELATIONSHIP.fieldNames()),
-            rel_path, "parquet"),
+            rel_path),
         "enriched_records": Source(
             spark.read.schema(schemas.ENRICHED_WORK).json(out.enriched_works),
-            out.enriched_works, "json"),
+            out.enriched_works),
         "ror_matches": Source(matched.select("affiliation", "ror_id", "run_id", "line_no"),
-                              table_path(base_dir, "matched_lines"), "parquet"),
+                              table_path(base_dir, "matched_lines")),
         "ror_matches_failed": Source(failed.select("affiliation", "error", "run_id", "line_no"),
-                                     table_path(base_dir, "failed_lines"), "parquet"),
+                                     table_path(base_dir, "failed_lines")),
         "unique_affiliations": Source(
             spark.read.parquet(uniq_path).select("affiliation", "affiliation_hash"),
-            uniq_path, "parquet"),
+            uniq_path),
         "existing_assignments": Source(spark.read.schema(
             "doi string, author_idx bigint, author_name string, affiliation string, "
             "ror_id string, ror_name string").json(out.existing_assignments),
-            out.existing_assignments, "json"),
+            out.existing_assignments),
         "existing_assignments_aggregated": Source(spark.read.schema(
             "affiliation string, affiliation_hash string, ror_id string, ror_name string, "
-            "count bigint").json(out.existing_aggregated), out.existing_aggregated, "json"),
+            "count bigint").json(out.existing_aggregated), out.existing_aggregated),
         "disagreements": Source(spark.read.schema(schemas.DISAGREEMENT).json(out.disagreements),
-                                out.disagreements, "json"),
+                                out.disagreements),
     }
 
 
@@ -150,19 +150,16 @@ def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: s
     about 1 GiB with ``coalesce`` (no shuffle: each shard task reads its
     share of the stored source), so no task writes more than about a shard
     whichever dataset grows; smaller ones are one file.  The sizes come from
-    file metadata only, measured concurrently.
+    the file listing only.
     """
     from affil.plans.jobs import run_concurrently
     chosen = [d for d in DATASETS if datasets is None or d in datasets]
     unknown = set(datasets or []) - set(DATASETS)
     if unknown:
         raise ValueError(f"unknown datasets: {sorted(unknown)}")
-
-    def sizer(name: str):
-        src = sources[name]
-        return lambda: stored_size(spark, src.stored_at, src.fmt).first()["size_bytes"]
-
-    sizes = dict(zip(chosen, run_concurrently(sizer(name) for name in chosen)))
+    # One row per dataset: the sizes, not the data, come to the driver.
+    sizes = {r["dataset"]: r["size_bytes"] for r in
+             stored_sizes(spark, {name: sources[name].stored_at for name in chosen}).collect()}
     done = [Published(name, sources[name].frame, f"{out_dir}/{name}",
                       shard_count(int(sizes.get(name) or 0)))
             for name in chosen]

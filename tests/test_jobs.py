@@ -183,3 +183,16 @@ def test_shard_count_by_size():
     from affil.plans.publish import SHARD_BYTES, shard_count
     assert [shard_count(n) for n in (0, 1, SHARD_BYTES, SHARD_BYTES + 1, 5 * SHARD_BYTES + SHARD_BYTES // 2)] \
         == [1, 1, 1, 2, 6]
+
+
+def test_stored_sizes_from_listing(spark, scratch):
+    from affil.plans.publish import stored_sizes
+    a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    spark.range(0, 5000, 1, 3).write.parquet(a)
+    spark.range(0, 10, 1, 1).selectExpr("cast(id as string) as s").write.json(b)
+    want = {}
+    for name, path in (("a", a), ("b", b)):
+        files = [f for f in os.listdir(path) if not f.startswith((".", "_"))]
+        want[name] = (sum(os.path.getsize(os.path.join(path, f)) for f in files), len(files))
+    got = {r.dataset: (r.size_bytes, r.files) for r in stored_sizes(spark, {"a": a, "b": b}).collect()}
+    assert got == want
