@@ -62,6 +62,17 @@ def run_extract(spark: SparkSession, lines: DataFrame, out_dir: str,
     ``fmt`` is ``parquet`` or ``json`` (JSON lines; a null existing id is
     left out of its line).
     """
+    staged = _write_relationships(spark, lines, out_dir, fmt)
+    if staged is None:
+        return None
+    out, write_unique = staged
+    write_unique()
+    return out
+
+
+def _write_relationships(spark: SparkSession, lines: DataFrame, out_dir: str, fmt: str):
+    """Write the relationship table; return the outputs and the (not yet run)
+    write of the distinct affiliation table, or None when there are no lines."""
     from affil.plans.common import spread
     configure(spark)
     if lines.isEmpty():
@@ -71,9 +82,11 @@ def run_extract(spark: SparkSession, lines: DataFrame, out_dir: str,
                                 keep=[c for c in ("file_path", "line_no") if c in lines.columns])
     rel.write.format(fmt).save(out.relationships)
     stored = spark.read.schema(rel.schema).format(fmt).load(out.relationships)
-    (stored.groupBy("affiliation").agg(F.min("affiliation_hash").alias("affiliation_hash"))
-     .write.format(fmt).save(out.unique_affiliations))
-    return out
+
+    def write_unique() -> None:
+        (stored.groupBy("affiliation").agg(F.min("affiliation_hash").alias("affiliation_hash"))
+         .write.format(fmt).save(out.unique_affiliations))
+    return out, write_unique
 
 
 def run_extract_files(spark: SparkSession, input_dir: str, out_dir: str,
@@ -179,7 +192,7 @@ class ReconcileOutput:
 
 
 def run_reconcile(spark: SparkSession, rel: DataFrame, current: DataFrame, org_names: DataFrame,
-                  out_dir: str, persist: bool = False) -> ReconcileOutput:
+                  out_dir: str, persist: bool = False, alongside=()) -> ReconcileOutput:
     """Write the four reconcile outputs from the relationship rows.
 
     ``rel`` is normally the stored relationship table: each output then scans
@@ -189,7 +202,8 @@ def run_reconcile(spark: SparkSession, rel: DataFrame, current: DataFrame, org_n
     straight from raw lines); its blocks are then kept for the three outputs
     and recomputed from the source if an executor is lost.  ``current`` has
     one match per affiliation with its fingerprint; ``org_names`` is
-    (ror_id, ror_name).
+    (ror_id, ror_name).  ``alongside`` holds other independent writes (no
+    arguments) to run together with the first three outputs.
     """
     out = ReconcileOutput(f"{out_dir}/enriched_works", f"{out_dir}/existing_assignments",
                           f"{out_dir}/existing_assignments_aggregated", f"{out_dir}/disagreements")
@@ -201,6 +215,7 @@ def run_reconcile(spark: SparkSession, rel: DataFrame, current: DataFrame, org_n
             lambda: reconcile.enriched_works(flat).write.json(out.enriched_works),
             lambda: reconcile.existing_assignments(source, org_names).write.json(out.existing_assignments),
             lambda: reconcile.existing_aggregated(source, org_names).write.json(out.existing_aggregated),
+            *alongside,
         ])
     finally:
         if persist:
@@ -233,14 +248,18 @@ def reconcile_counts(spark: SparkSession, out: ReconcileOutput) -> DataFrame:
 
 def reconcile_job(spark: SparkSession, base_dir: str, out_dir: str) -> ReconcileOutput:
     """Extract relationships from the work lines, then reconcile them with the
-    current matches and the registry."""
-    ext = run_extract(spark, table(spark, base_dir, "work_lines"), f"{out_dir}/extract")
-    if ext is None:
-        rel = spark.createDataFrame([], schemas.RELATIONSHIP)
+    current matches and the registry.  The distinct affiliation table of the
+    extract stage is written together with the reconcile outputs (both only
+    read the stored relationships)."""
+    staged = _write_relationships(spark, table(spark, base_dir, "work_lines"), f"{out_dir}/extract",
+                                  "parquet")
+    if staged is None:
+        rel, alongside = spark.createDataFrame([], schemas.RELATIONSHIP), ()
     else:
-        rel = spark.read.parquet(ext.relationships)
+        ext, write_unique = staged
+        rel, alongside = spark.read.parquet(ext.relationships), (write_unique,)
     return run_reconcile(spark, rel, current_matches(spark, base_dir), names(spark, base_dir),
-                         f"{out_dir}/reconcile")
+                         f"{out_dir}/reconcile", alongside=alongside)
 
 
 # ---------------------------------------------------------------- live lookup
