@@ -196,3 +196,19 @@ def test_stored_sizes_from_listing(spark, scratch):
         want[name] = (sum(os.path.getsize(os.path.join(path, f)) for f in files), len(files))
     got = {r.dataset: (r.size_bytes, r.files) for r in stored_sizes(spark, {"a": a, "b": b}).collect()}
     assert got == want
+
+
+def test_delivered_line_numbers_without_broadcast(spark, scratch, monkeypatch):
+    """Beyond the broadcast bound the per-file starts are joined by shuffle; numbers stay the same."""
+    import affil.session
+    from affil.sources.files import read_work_files
+    src = os.path.join(scratch, "in")
+    _write_gz(f"{src}/a.jsonl.gz", ["x1", "x2", "x3"])
+    _write_gz(f"{src}/d/b.jsonl.gz", ["y1", "", "y3"])
+    want = {("a.jsonl.gz", 1, "x1"), ("a.jsonl.gz", 2, "x2"), ("a.jsonl.gz", 3, "x3"),
+            ("b.jsonl.gz", 1, "y1"), ("b.jsonl.gz", 2, ""), ("b.jsonl.gz", 3, "y3")}
+    for limit in (affil.session.BROADCAST_LIMIT_BYTES, 0):
+        monkeypatch.setattr(affil.session, "BROADCAST_LIMIT_BYTES", limit)
+        got = {(r.file_path.rsplit("/", 1)[-1], r.line_no, r.value)
+               for r in read_work_files(spark, src).collect()}
+        assert got == want

@@ -126,3 +126,12 @@ def test_work_lines_parsed_once(spark, name):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("parseJson") == 1
+
+
+def test_duplicate_deliveries_without_broadcast(spark, monkeypatch):
+    """Beyond the broadcast bound the repeated digests are joined by shuffle; the result is the same."""
+    import affil.session
+    monkeypatch.setattr(affil.session, "BROADCAST_LIMIT_BYTES", 0)
+    t = tables("odd")
+    assert rows_of(extract.duplicate_deliveries(spark, t.base)) == \
+        expected_rows(X.duplicate_deliveries(t))
