@@ -183,3 +183,33 @@ def variant_groups(rel: DataFrame, current: DataFrame) -> DataFrame:
         "folded", fingerprint(F.col("folded")).alias("folded_hash"), "variants", "rows",
         "matched_variants", "distinct_ror_ids", "example",
         (F.col("distinct_ror_ids") >= 2).alias("conflicting"))
+
+
+def retired_assignments(rel: DataFrame, current: DataFrame, registry: DataFrame) -> DataFrame:
+    """Assignments to organisations whose latest registry record is not active.
+
+    One row per (organisation, source): 'source' counts the distinct strings
+    and the relationship rows that carry the id in the source; 'match' counts
+    the current match strings resolving to it and the rows without a source
+    id that those matches would enrich.  Relationship rows are reduced per id
+    and per string (partial aggregation) before any join, so a hot string or
+    id is one row by then.
+    """
+    status = (registry.groupBy("org_id").agg(F.max_by("status", "dump_seq").alias("status"))
+              .where(F.col("status") != "active")
+              .select(F.col("org_id").alias("ror_id"), "status"))
+    source = (existing_rows(rel).groupBy(F.col("existing_ror_id").alias("ror_id"))
+              .agg(F.countDistinct("affiliation").alias("affiliations"),
+                   F.count(F.lit(1)).alias("rows"))
+              .withColumn("source", F.lit("source")))
+    per_string = (unassigned_rows(rel).groupBy("affiliation")
+                  .agg(F.count(F.lit(1)).alias("_rows")))
+    matched = (current.select("affiliation", "ror_id").join(per_string, "affiliation", "left")
+               .groupBy("ror_id")
+               .agg(F.count(F.lit(1)).alias("affiliations"),
+                    F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"))
+               .withColumn("source", F.lit("match")))
+    both = source.unionByName(matched)
+    return both.join(status, "ror_id").select(
+        "ror_id", "status", "source", F.col("affiliations").cast("bigint").alias("affiliations"),
+        F.col("rows").cast("bigint").alias("rows"))

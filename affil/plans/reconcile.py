@@ -106,3 +106,14 @@ def affiliation_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     variants already resolve to different organisations."""
     return reconcile.variant_groups(_rel(spark, base_dir, with_hash=False),
                                     current_matches(spark, base_dir, with_hash=False))
+
+
+def matches_to_retired_organisations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source-provided ids and current matches that point to organisations whose
+    latest registry record is inactive or withdrawn, with the strings and
+    relationship rows concerned, to find assignments to organisations that no
+    longer exist."""
+    from affil.plans.common import table
+    return reconcile.retired_assignments(_rel(spark, base_dir, with_hash=False),
+                                         current_matches(spark, base_dir, with_hash=False),
+                                         table(spark, base_dir, "org_registry"))

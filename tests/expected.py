@@ -357,6 +357,28 @@ def affiliation_variant_groups(t):
                     n_ids, min(affs), n_ids >= 2))
     return out
 
+
+def matches_to_retired_organisations(t):
+    latest = {}
+    for r in t.org_registry:
+        if r["org_id"] not in latest or r["dump_seq"] > latest[r["org_id"]][0]:
+            latest[r["org_id"]] = (r["dump_seq"], r["status"])
+    retired = {i: st for i, (_seq, st) in latest.items() if st != "active"}
+    src = collections.defaultdict(lambda: [set(), 0])
+    for r in t.rel:
+        if r["existing_ror_id"] is not None:
+            x = src[r["existing_ror_id"]]
+            x[0].add(r["affiliation"])
+            x[1] += 1
+    rows_by_aff = collections.Counter(r["affiliation"] for r in t.rel if r["existing_ror_id"] is None)
+    mt = collections.defaultdict(lambda: [0, 0])
+    for aff, (ror, _run) in t.m.items():
+        mt[ror][0] += 1
+        mt[ror][1] += rows_by_aff.get(aff, 0)
+    out = [(ror, retired[ror], "source", len(affs), n) for ror, (affs, n) in src.items() if ror in retired]
+    out += [(ror, retired[ror], "match", k, n) for ror, (k, n) in mt.items() if ror in retired]
+    return out
+
 def reconcile_summary(t):
     dis = disagreements(t)
     return [(len(enriched_works(t)), len(existing_assignments(t)),

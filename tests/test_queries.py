@@ -39,6 +39,7 @@ QUERIES = {
     "agreement_by_organisation": reconcile.agreement_by_organisation,
     "org_name_variants": reconcile.org_name_variants,
     "affiliation_variant_groups": reconcile.affiliation_variant_groups,
+    "matches_to_retired_organisations": reconcile.matches_to_retired_organisations,
     "reconcile_summary": reconcile.reconcile_summary,
     "attempt_outcome": lookup.attempt_outcome,
     "chosen_organisation": lookup.chosen_organisation,
