@@ -191,19 +191,22 @@ def retired_assignments(rel: DataFrame, current: DataFrame, registry: DataFrame)
     One row per (organisation, source): 'source' counts the distinct strings
     and the relationship rows that carry the id in the source; 'match' counts
     the current match strings resolving to it and the rows without a source
-    id that those matches would enrich.  Relationship rows are reduced per id
-    and per string (partial aggregation) before any join, so a hot string or
-    id is one row by then.
+    id that those matches would enrich.  Relationship rows are counted once
+    per (string, source id) with partial aggregation, so a hot string or id
+    is one row before any join; both sides are read from that one
+    aggregation (fenced, so each side's filters stay above it and its
+    shuffle is shared).
     """
+    from affil.operators.extract import fence_rows
     status = (registry.groupBy("org_id").agg(F.max_by("status", "dump_seq").alias("status"))
               .where(F.col("status") != "active")
               .select(F.col("org_id").alias("ror_id"), "status"))
-    source = (existing_rows(rel).groupBy(F.col("existing_ror_id").alias("ror_id"))
-              .agg(F.countDistinct("affiliation").alias("affiliations"),
-                   F.count(F.lit(1)).alias("rows"))
+    pairs = fence_rows(rel.groupBy("affiliation", "existing_ror_id")
+                       .agg(F.count(F.lit(1)).alias("_rows")))
+    source = (existing_rows(pairs).groupBy(F.col("existing_ror_id").alias("ror_id"))
+              .agg(F.count(F.lit(1)).alias("affiliations"), F.sum("_rows").alias("rows"))
               .withColumn("source", F.lit("source")))
-    per_string = (unassigned_rows(rel).groupBy("affiliation")
-                  .agg(F.count(F.lit(1)).alias("_rows")))
+    per_string = unassigned_rows(pairs).select("affiliation", "_rows")
     matched = (current.select("affiliation", "ror_id").join(per_string, "affiliation", "left")
                .groupBy("ror_id")
                .agg(F.count(F.lit(1)).alias("affiliations"),

@@ -120,7 +120,8 @@ def test_publishing_counts(spark, ds):
     assert shards == {d: (1, n) for d, n in want.items()}
 
 
-@pytest.mark.parametrize("name", ["source_file_report", "coverage_by_client", "extract_relationships"])
+@pytest.mark.parametrize("name", ["source_file_report", "coverage_by_client", "extract_relationships",
+                                  "matches_to_retired_organisations"])
 def test_work_lines_parsed_once(spark, name):
     """Queries that count lines and relationship rows parse each line once."""
     df = QUERIES[name](spark, tables("sf0.001").base)
