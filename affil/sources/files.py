@@ -24,7 +24,7 @@ def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz")
     (``ignoreCorruptFiles``); the job goes on with the other files.  An empty
     folder gives no rows.  line_no is the 1-based position in the file: a gzip
     file is read whole by one task in line order, so the position is the row
-    id minus the file's first row id.
+    id minus the file's first row id (hence only gzip patterns are accepted).
 
     The first row ids form a table of one row per file.  Its size is bounded
     by the file listing the driver already holds for planning; within the
@@ -32,6 +32,10 @@ def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz")
     were read and never shuffled.  Beyond that the two sides are joined by
     file path.
     """
+    if not pattern.endswith(".gz"):
+        # Line numbers rely on each file being read whole by one task, which
+        # holds for gzip (not splittable); a splittable file could be split.
+        raise ValueError(f"delivered files must be gzip files (*.gz), got pattern {pattern!r}")
     scan = (spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", pattern)
             .option("ignoreCorruptFiles", "true")

@@ -212,3 +212,10 @@ def test_delivered_line_numbers_without_broadcast(spark, scratch, monkeypatch):
         got = {(r.file_path.rsplit("/", 1)[-1], r.line_no, r.value)
                for r in read_work_files(spark, src).collect()}
         assert got == want
+
+
+def test_delivered_files_must_be_gzip(spark, scratch):
+    import pytest
+    from affil.sources.files import read_work_files
+    with pytest.raises(ValueError):
+        read_work_files(spark, scratch, "*.jsonl")
