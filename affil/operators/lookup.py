@@ -22,7 +22,8 @@ needed request that is absent or unfinished leaves the string open.
 
 Skew: one affiliation string can own a large share of the log (popular
 strings are requested again and again).  Copies are dropped by attempt_id
-and attempts reduced per request with partial aggregation, so a hot string
+on the narrow columns only (response bodies are never shuffled whole), and
+attempts are reduced per request with partial aggregation, so a hot string
 is combined map-side; only the per-request rows (bounded per string by runs
 times kinds) are then clustered by affiliation for the cascade.
 """
@@ -55,14 +56,22 @@ def attempt_outcomes(attempts: DataFrame, dedupe: bool = True) -> DataFrame:
     wait = (F.when(status == 429, F.coalesce(F.col("retry_after").cast("bigint"), backoff))
             .when(status.isNull() & (attempt < 2), backoff)
             .otherwise(F.lit(0)))
-    log = unique_attempts(attempts) if dedupe else attempts
-    per_request = (log
-                   .groupBy("run_id", "affiliation", "kind")
-                   .agg(F.count(F.lit(1)).alias("attempts"),
-                        F.min_by(F.struct("status", "body"),
-                                 F.when(terminal, F.col("attempt_id"))).alias("_t"),
-                        F.max(attempt == 2).alias("_reached_last"),
-                        F.sum(wait).cast("bigint").alias("wait_seconds")))
+    key = ["run_id", "affiliation", "kind"]
+    # Counts and waiting need each attempt once: copies are dropped on the
+    # narrow columns only, so response bodies are not shuffled for it.
+    narrow = attempts.select(*key, "attempt_id", "attempt", "status", "retry_after")
+    if dedupe:
+        narrow = narrow.dropDuplicates(["attempt_id"])
+    counts = (narrow.groupBy(*key)
+              .agg(F.count(F.lit(1)).alias("attempts"),
+                   F.max(attempt == 2).alias("_reached_last"),
+                   F.sum(wait).cast("bigint").alias("wait_seconds")))
+    # The deciding attempt is the first terminal one; copies share its id and
+    # values, so it is picked from the log as it is, reduced map-side to one
+    # body per request and task.
+    deciding = (attempts.where(terminal).groupBy(*key)
+                .agg(F.min_by(F.struct("status", "body"), F.col("attempt_id")).alias("_t")))
+    per_request = counts.join(deciding, key, "left")
     t = F.col("_t")
     success = t["status"].between(200, 299)
     staged = http.with_decoded_body(per_request.withColumn("_body", t["body"]), "_body",
