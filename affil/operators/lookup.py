@@ -92,10 +92,16 @@ def attempt_outcomes(attempts: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def chosen_organisations(attempts: DataFrame) -> DataFrame:
-    """(attempt_id, decoded, ror_id) for every distinct successful attempt."""
-    ok = unique_attempts(attempts).where(F.col("status").between(200, 299))
-    return http.with_decoded_body(ok.select("attempt_id", "body"), "body").select(
+    """(attempt_id, decoded, ror_id) for every distinct successful attempt.
+
+    Bodies are decoded where they are read and copies dropped on the decoded
+    columns, so the shuffle carries ids, not response bodies (a logged copy
+    is decoded twice; copies are rare).
+    """
+    ok = attempts.where(F.col("status").between(200, 299))
+    decoded = http.with_decoded_body(ok.select("attempt_id", "body"), "body").select(
         "attempt_id", "decoded", "ror_id")
+    return unique_attempts(decoded)
 
 
 def _request(kind: str) -> Column:
