@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -52,7 +53,7 @@ class _Pieces(dict):
         ids = [token.id for token in self.tokenize(visible)]
         if len(self) >= KNOWN_PIECES:
             self.clear()
-        self[piece] = found = np.array(ids, "<u4").tobytes()
+        self[piece] = found = array("I", ids).tobytes()
         return found
 
 
@@ -88,6 +89,13 @@ class Encoder:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self.pieces.__getitem__, pieces))
 
+    def sentence_ends(self) -> np.ndarray:
+        """By id: whether the token closes a sentence."""
+        vocabulary = self.tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 2, bool)
+        ends[[i for t, i in vocabulary.items() if t.removesuffix("</w>").endswith((".", "!", "?"))]] = True
+        return ends
+
 
 @lru_cache(maxsize=4)
 def encoder(path: str) -> Encoder:
