@@ -48,9 +48,11 @@ class _Pieces(dict):
         super().__init__()
         self.tokenize = tokenizer.model.tokenize
 
+    def tokens(self, piece: str) -> list:
+        return self.tokenize(piece.encode().decode("latin-1").translate(_VISIBLE))
+
     def __missing__(self, piece: str) -> bytes:
-        visible = piece.encode().decode("latin-1").translate(_VISIBLE)
-        ids = [token.id for token in self.tokenize(visible)]
+        ids = [token.id for token in self.tokens(piece)]
         if len(self) >= KNOWN_PIECES:
             self.clear()
         self[piece] = found = array("I", ids).tobytes()
@@ -89,6 +91,10 @@ class Encoder:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self.pieces.__getitem__, pieces))
 
+    def count(self, piece: str) -> int:
+        """Number of tokens of one pre-token."""
+        return len(self.pieces.tokens(piece))
+
     def sentence_ends(self) -> np.ndarray:
         """By id: whether the token closes a sentence."""
         vocabulary = self.tokenizer.get_vocab()
