@@ -86,3 +86,38 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     length = np.asarray(length, np.int64)
     before = np.cumsum(length) - length
     return np.repeat(np.asarray(start, np.int64) - before, length) + np.arange(int(length.sum()))
+
+
+# Space, tab, line feed, vertical tab, form feed and carriage return part words.
+_BLANK = np.zeros(256, bool)
+_BLANK[[9, 10, 11, 12, 13, 32]] = True
+
+
+class Words:
+    """The words of a slice of texts: runs of bytes that are not blank."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        inked = np.zeros(len(data) + 2, bool)
+        inked[1:-1] = ~_BLANK[data]
+        # Neighbouring texts may touch, so their words are parted at the offsets.
+        edge = inked[1:] != inked[:-1]
+        start, end = edge & inked[1:], edge & inked[:-1]
+        bounds = offsets[1:-1]
+        touching = bounds[inked[bounds] & inked[bounds + 1]] if len(data) else bounds
+        start[touching] = end[touching] = True
+        self.start, self.end = np.flatnonzero(start), np.flatnonzero(end)
+        self.row = np.searchsorted(offsets, self.start, side="right") - 1
+        self.rows = len(offsets) - 1
+        self.count = np.bincount(self.row, minlength=self.rows)
+
+    def windows(self, ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Identifiers of ``size`` successive words, and the word each starts at;
+        windows never leave their text."""
+        n = len(ids) - size + 1
+        if n <= 0:
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
+        total = np.zeros(n, np.uint64)
+        for i in range(size):
+            total = total * np.uint64(0xD1342543DE82EF95) + ids[i:i + n]
+        at = np.flatnonzero(self.row[:n] == self.row[size - 1:])
+        return mix(total[at]), at
