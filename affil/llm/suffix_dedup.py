@@ -226,7 +226,7 @@ def _removed(spans: pa.ListArray, length: int, row: int) -> np.ndarray:
     return np.column_stack([start[first], end[np.append(first[1:], len(start)) - 1]])
 
 
-def _without_repeats(length: int):
+def _without_repeats(length: int, as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_columns - 2
@@ -239,9 +239,10 @@ def _without_repeats(length: int):
                 count.append(len(cut))
                 removed.append(int((cut[:, 1] - cut[:, 0]).sum()))
                 bounds = [0, *cut.ravel().tolist(), len(text)]
-                kept.append(b"".join(text[a:b].tobytes() for a, b in zip(bounds[::2], bounds[1::2])))
+                parts = [text[a:b].tobytes() for a, b in zip(bounds[::2], bounds[1::2])]
+                kept.append("".join(p.decode("utf-8", "ignore") for p in parts) if as_text else b"".join(parts))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:n], pa.array(kept, pa.binary()), pa.array(np.diff(offsets)),
+                [*batch.columns[:n], pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(np.diff(offsets)),
                  pa.array(removed, pa.int64()), pa.array(count, pa.int64())],
                 names=[*batch.schema.names[:n], *RESULT])
     return run
@@ -251,11 +252,14 @@ RESULT = ["kept", "n_bytes", "n_removed", "n_spans"]
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                             length: int = 100, gram: int = 32) -> DataFrame:
+                             length: int = 100, gram: int = 32, as_text: bool = False) -> DataFrame:
     """Every row of ``docs`` with ``kept`` (its UTF-8 bytes outside repeated
     passages, joined), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal
     removed ranges).  Matches are judged on the input, never across documents.
 
+    With ``as_text``, ``kept`` is a string without the characters that are only
+    partly kept.
+
     Null and empty texts keep nothing and lose nothing.  Rows without an id are
     kept whole and match nothing.  An id names one text: rows repeating an id
     count as one document and get the same result.  Input columns named like a
@@ -286,9 +290,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"),
         F.col(doc_id).cast("long").alias("key"), F.col(text).alias("text"),
     ).join(spans.withColumnRenamed("doc_id", "key"), "key", "left").select("row", "text", "spans")
-    schema = (f"row {joined.schema['row'].dataType.simpleString()}, kept binary, "
+    schema = (f"row {joined.schema['row'].dataType.simpleString()}, kept {'string' if as_text else 'binary'}, "
               "n_bytes long, n_removed long, n_spans long")
-    return joined.mapInArrow(_without_repeats(length), schema).select("row.*", *RESULT)
+    return joined.mapInArrow(_without_repeats(length, as_text), schema).select("row.*", *RESULT)
 
 
 def repeated_passages_removed(spark, base_dir: str) -> DataFrame:
