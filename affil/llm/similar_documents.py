@@ -40,6 +40,9 @@ _CHUNK = 1 << 14
 # Parts of the n-gram order whose sizes are compared before sets are.
 PARTS = 32
 
+# Bits that tell which documents' whole sets are needed.
+ID_CELLS = 1 << 25
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -130,9 +133,28 @@ def _prefixes(size: int, percent: int, counts: Broadcast):
     return run
 
 
-def _whole_sets(size: int):
+def _wanted(ids: DataFrame) -> Broadcast:
+    """A table of bits, of fixed size, in which the cell of every given id is set."""
+    cell = _id_cell("doc_id") + 1
+    rows = ids.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).collect()
+    table = np.zeros((ID_CELLS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        table[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return ids.sparkSession.sparkContext.broadcast(table.ravel())
+
+
+def _id_cell(doc_id: str):
+    return F.pmod(F.xxhash64(doc_id), F.lit(ID_CELLS))
+
+
+def _whole_sets(size: int, wanted: Broadcast):
+    """Sets of the wanted documents, and of a few others whose ids share their cells."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            cell = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(wanted.value[cell >> 3] >> (cell & 7) & 1 == 1))
             for a, b, row, gram in gram_sets(batch.column(1), size):
                 ends = np.searchsorted(row, np.arange(b - a + 1)) * 8
                 yield pa.RecordBatch.from_pydict({
@@ -179,9 +201,6 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     hubs = grams.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("docs")).where("docs > 1")
     shared = stored(grams.join(hubs.drop("docs"), "gram"), "shared-grams")
     sizes = distinct.select("doc_id", "n", "parts")
-    wanted = shared.select("doc_id").distinct()
-    whole = stored(source.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
-        _whole_sets(size), "doc_id long, grams binary"), "whole-sets")
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in table.columns])
@@ -190,9 +209,13 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         """Of the pairs (a, b), each once, those that are similar."""
         least = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / F.lit(100 + percent))
         common = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-        close = (pairs.join(side(sizes, "a"), "a").join(side(sizes, "b"), "b")
+        close = stored(pairs.join(side(sizes, "a"), "a").join(side(sizes, "b"), "b")
                  .where(F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b"))
-                 .where(common >= least).select("a", "b"))
+                 .where(common >= least).select("a", "b"), "candidate-pairs")
+        # Sets are made where the texts are read, so no text is shuffled.
+        needed = _wanted(close.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        whole = stored(source.where("doc_id IS NOT NULL").select("doc_id", "text", _id_cell("doc_id")).mapInArrow(
+            _whole_sets(size, needed), "doc_id long, grams binary").dropDuplicates(["doc_id"]), "whole-sets")
         return (close.join(side(whole, "a"), "a").join(side(whole, "b"), "b")
                 .select("a", "b", "grams_a", "grams_b").mapInArrow(_verified(percent), "a long, b long"))
 
