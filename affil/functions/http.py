@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from affil.functions.json_fields import array_at, at, is_string
+from affil.functions.json_fields import array_at, at, is_string, parse_whole
 
 DEFAULT_BASE_URL = "http://localhost:9292"
 SEARCH_PATH = "/v2/organizations?affiliation="
@@ -28,7 +28,7 @@ REASON_PHRASES = {
     411: "Length Required", 412: "Precondition Failed", 413: "Payload Too Large",
     414: "URI Too Long", 415: "Unsupported Media Type", 416: "Range Not Satisfiable",
     417: "Expectation Failed", 418: "I'm a teapot", 421: "Misdirected Request",
-    422: "Unprocessable Entity", 423: "Locked", 424: "Failed Dependency",
+    422: "Unprocessable Entity", 423: "Locked", 424: "Failed Dependency", 425: "Too Early",
     426: "Upgrade Required", 428: "Precondition Required", 429: "Too Many Requests",
     431: "Request Header Fields Too Large", 451: "Unavailable For Legal Reasons",
     500: "Internal Server Error", 501: "Not Implemented", 502: "Bad Gateway",
@@ -85,7 +85,7 @@ def _is_object(v: Column) -> Column:
 def parse_body(body: Column) -> Column:
     """A response body parsed as a JSON object (VARIANT), null when it is not one."""
     text = F.trim(body, F.lit(" \t\r\n"))
-    return F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(body))
+    return F.when(text.startswith("{") & text.endswith("}"), parse_whole(body))
 
 
 def with_decoded_body(df, body: str, decoded: str = "decoded", ror_id: str = "ror_id"):

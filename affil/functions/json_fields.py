@@ -43,3 +43,13 @@ def json_kind(v: Column) -> Column:
             .when(schema == "BOOLEAN", F.lit("boolean"))
             .when(schema == "VOID", F.lit("null"))
             .otherwise(F.lit("number")))
+
+
+def parse_whole(text: Column) -> Column:
+    """``text`` parsed as JSON (VARIANT) if it is one JSON value and nothing else.
+
+    The JSON reader alone stops after the first value; as the only element of a
+    list, a value can have nothing after it.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.get(F.get(F.filter(F.array(elements), lambda e: F.size(e) == 1), 0), 0)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affil.functions.fingerprint import fingerprint
-from affil.functions.json_fields import array_at, at, is_string, string_at
+from affil.functions.json_fields import array_at, at, is_string, parse_whole, string_at
 
 # JSON white space: the only characters allowed around a JSON text.
 JSON_SPACE = " \t\r\n"
@@ -102,7 +102,7 @@ def parse_works(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in lines.columns]
     value = F.col("value")
     is_object_text = _starts_with(value, "{") & _ends_with(value, "}")
-    parsed = lines.select(*keep, F.when(is_object_text, F.try_parse_json(value)).alias("v"))
+    parsed = lines.select(*keep, F.when(is_object_text, parse_whole(value)).alias("v"))
     return parsed.select(*keep, "v", work_doi(F.col("v")).alias("doi"))
 
 
@@ -118,8 +118,8 @@ def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
         ((first == "[") & (last == "]")) | (first != "["))
     staged = lines.select(
         *keep,
-        F.regexp_like(value, F.lit(r"^\s*$")).alias("_blank"),
-        F.when(consistent, F.try_parse_json(value)).alias("_json"),
+        F.regexp_like(value, F.lit(r"(?U)^\s*$")).alias("_blank"),
+        F.when(consistent, parse_whole(value)).alias("_json"),
         opens_object.alias("_object"),
     )
     with_doi = staged.select(

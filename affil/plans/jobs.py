@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from affil import schemas
 from affil.operators import extract, lookup, matches, reconcile
 from affil.plans.common import current_matches, names, table
-from affil.session import configure
+from affil.session import configure, read_if_present
 
 
 def run_concurrently(actions) -> list:
@@ -90,10 +90,12 @@ def _write_relationships(spark: SparkSession, lines: DataFrame, out_dir: str, fm
 
 
 def run_extract_files(spark: SparkSession, input_dir: str, out_dir: str,
-                      pattern: str = "*.jsonl.gz") -> ExtractOutput | None:
-    """Extract from delivered gzip JSON-lines files (``pattern``) at any depth under ``input_dir``."""
+                      pattern: str = "*.jsonl.gz", skip_damaged: bool = False) -> ExtractOutput | None:
+    """Extract from delivered gzip JSON-lines files (``pattern``) at any depth under ``input_dir``.
+
+    A file that fails to read fails the job, unless ``skip_damaged``."""
     from affil.sources.files import read_work_files
-    return run_extract(spark, read_work_files(spark, input_dir, pattern), out_dir)
+    return run_extract(spark, read_work_files(spark, input_dir, pattern, skip_damaged), out_dir)
 
 
 # ---------------------------------------------------------------- lookup
@@ -107,11 +109,11 @@ class LookupOutput:
     def committed(self) -> DataFrame:
         """Rows committed so far: (affiliation, affiliation_hash, ror_id, error)."""
         cols = ["affiliation", "affiliation_hash", "ror_id", "error"]
-        try:
-            return self.spark.read.parquet(self.results).select(*cols)
-        except Exception:
+        rows = read_if_present(self.spark, self.results)
+        if rows is None:
             return self.spark.createDataFrame([], "affiliation string, affiliation_hash string, "
                                                   "ror_id string, error string")
+        return rows.select(*cols)
 
     def matches(self) -> DataFrame:
         return self.committed().where(F.col("ror_id").isNotNull()).select(
@@ -144,10 +146,8 @@ def write_processed_list(processed: DataFrame, path: str) -> None:
 
 
 def _committed_hashes(spark: SparkSession, results: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(results).select("affiliation_hash")
-    except Exception:
-        return None
+    rows = read_if_present(spark, results)
+    return None if rows is None else rows.select("affiliation_hash")
 
 
 def run_lookup(spark: SparkSession, base_dir: str, out_dir: str, fallback: bool = False) -> LookupOutput:
@@ -282,15 +282,19 @@ def run_live_lookup(spark: SparkSession, pending: DataFrame, fetch, out_dir: str
     base = base_url or http.DEFAULT_BASE_URL
     attempts_path = f"{out_dir}/attempts"
     results = f"{out_dir}/results"
+    # Strings an earlier call has decided are not asked or written again.
+    done = _committed_hashes(spark, results)
+    if done is not None:
+        pending = pending.join(done, "affiliation_hash", "left_anti")
     if pending.isEmpty():
         return LookupOutput(spark, results, wrote=False)
     pending_strings = pending.select("affiliation")
 
     def outcomes():
-        try:
-            log = spark.read.parquet(attempts_path).where(F.col("run_id") == run_id)
-        except Exception:
+        log = read_if_present(spark, attempts_path)
+        if log is None:
             return None
+        log = log.where(F.col("run_id") == run_id)
         # One request per (string, kind) in a run: the attempt number is the log order.
         return lookup.attempt_outcomes(log.withColumn("attempt_id", F.col("attempt").cast("bigint")),
                                        dedupe=False)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +78,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         "no shared checkpoint folder: set spark.checkpoint.dir on the session")
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None if nothing has been written there yet.
+
+    Any other failure is raised: taking it for an empty table would repeat
+    requests or rows that were written before.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/affil-{name}-{uuid.uuid4().hex[:12]}"

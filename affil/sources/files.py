@@ -16,13 +16,15 @@ from affil import schemas
 from affil.session import broadcast_within_limit
 
 
-def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz") -> DataFrame:
+def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz",
+                    skip_damaged: bool = False) -> DataFrame:
     """All lines of the delivery files under ``root`` (any depth) as
     (file_path, line_no, value).
 
-    A file that cannot be decoded is skipped from the point of the error on
-    (``ignoreCorruptFiles``); the job goes on with the other files.  An empty
-    folder gives no rows.  line_no is the 1-based position in the file: a gzip
+    A file that cannot be read fails the job.  With ``skip_damaged`` its lines
+    up to the error are kept and the job goes on; Spark then also takes passing
+    storage errors for damage, so use it only on a delivery known to be damaged.
+    An empty folder gives no rows.  line_no is the 1-based position in the file: a gzip
     file is read whole by one task in line order, so the position is the row
     id minus the file's first row id (hence only gzip patterns are accepted).
 
@@ -38,7 +40,7 @@ def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz")
         raise ValueError(f"delivered files must be gzip files (*.gz), got pattern {pattern!r}")
     scan = (spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", pattern)
-            .option("ignoreCorruptFiles", "true")
+            .option("ignoreCorruptFiles", str(skip_damaged).lower())
             .text(root))
     raw = scan.select(F.col("_metadata.file_path").alias("file_path"), "value",
                       F.monotonically_increasing_id().alias("_row"))

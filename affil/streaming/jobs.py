@@ -25,7 +25,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 from affil.functions.fingerprint import fingerprint
 from affil.functions.json_fields import string_at
 from affil.operators import extract
-from affil.session import BROADCAST_LIMIT_BYTES, broadcast_within_limit, configure
+from affil.session import BROADCAST_LIMIT_BYTES, broadcast_within_limit, configure, read_if_present
 
 WORK_LINE_SCHEMA = StructType([
     StructField("file_path", StringType()),
@@ -78,11 +78,8 @@ def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 
 def _earlier_batches(spark: SparkSession, sink: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(sink)
-    except Exception:
-        return None
-    return done.where(F.col("batch_id") < batch_id).select(*columns)
+    done = read_if_present(spark, sink)
+    return None if done is None else done.where(F.col("batch_id") < batch_id).select(*columns)
 
 
 def _unseen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
@@ -128,8 +125,10 @@ def stream_new_affiliations(lines: DataFrame, paths: StreamPaths, available_now:
 def updated_seconds(v) -> F.Column:
     """``attributes.updated`` as Unix seconds when it is a string of digits followed by 'Z'."""
     text = string_at(v, "$.attributes.updated")
-    digits = F.regexp_extract(text, r"^([0-9]+)Z$", 1)
-    return F.when(digits != "", digits.cast("decimal(38,0)"))
+    digits = F.regexp_extract(text, r"^0*([0-9]+)Z\z", 1)
+    # Longer numbers lie beyond any arrival and would overflow.
+    return F.when(F.length(digits) > 18, F.lit(10**18).cast("decimal(38,0)")).when(
+        digits != "", F.substring(digits, 1, 18).cast("decimal(38,0)"))
 
 
 def utc_day(ts) -> F.Column:

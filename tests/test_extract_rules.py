@@ -107,3 +107,16 @@ def test_fingerprint_runs_after_grouping(spark):
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     below = text.split("Generate")[-1]
     assert "_fingerprint_batch" not in below
+
+
+def test_a_line_is_one_json_value_and_nothing_else(spark):
+    # Damaged lines made up for this test.
+    from affil.operators import extract
+    lines = {'{"id":"10/a"}': None, '{"id":"10/a"}{"id":"10/b"}': "malformed", '{"id":"10/a"} junk}': "malformed",
+             '{"id":"10/a"},{"id":"10/b"}': "malformed", "12 34": "malformed", "[1] [2]": "malformed",
+             "[1]": "not_object", "null": "not_object", " 　": "blank", "{}": "no_doi"}
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {r.value: r.reason for r in extract.classify_lines(df, keep=["value"]).collect()}
+    assert got == lines
+    works = {r.doi for r in extract.parse_works(df, keep=[]).collect()}
+    assert works == {"10/a", None}

@@ -31,24 +31,25 @@ def _work(doi, *affs):
 
 def test_extract_from_delivered_files(spark, scratch):
     src = os.path.join(scratch, "in")
-    _write_gz(f"{src}/root.jsonl.gz", [_work("10.1/1", "Univ A", "Univ B"), "", "garbage"])
-    _write_gz(f"{src}/sub/nested.jsonl.gz", [_work("10.1/2", "Univ A")])
-    _write_gz(f"{src}/sub/deep/deeper.jsonl.gz", [_work("10.1/3", {"name": "Lab"})])
-    with open(f"{src}/ignore.txt", "w") as f:
+    _write_gz(f"{src}/2024/01/part.jsonl.gz", [_work("10.1/1", "Univ A", "Univ B"), "", "garbage"])
+    _write_gz(f"{src}/2024/02/part.jsonl.gz", [_work("10.1/2", "Univ A")])
+    _write_gz(f"{src}/late/2023/12/31/rest.jsonl.gz", [_work("10.1/3", {"name": "Lab"})])
+    _write_gz(f"{src}/late/blank.jsonl.gz", ["", "  "])
+    with open(f"{src}/2024/manifest.json", "w") as f:
         f.write(_work("10.1/x", "ignored") + "\n")
     # A truncated gzip file: what was decoded before the break is kept, the job goes on.
     good = gzip.compress(("\n".join(_work(f"10.1/t{i}", f"T{i}") for i in range(2000)) + "\n").encode())
-    with open(f"{src}/sub/broken.jsonl.gz", "wb") as f:
+    with open(f"{src}/2024/02/cut.jsonl.gz", "wb") as f:
         f.write(good[: len(good) // 2])
-    out = jobs.run_extract_files(spark, src, os.path.join(scratch, "out"))
+    out = jobs.run_extract_files(spark, src, os.path.join(scratch, "out"), skip_damaged=True)
     rel = spark.read.parquet(out.relationships)
     dois = {r.doi for r in rel.select("doi").distinct().collect()}
     assert {"10.1/1", "10.1/2", "10.1/3"} <= dois and "10.1/x" not in dois
     assert any(d.startswith("10.1/t") for d in dois)
     uniq = {r.affiliation: r.affiliation_hash for r in spark.read.parquet(out.unique_affiliations).collect()}
     assert uniq["Univ A"] == fingerprint_text("Univ A") and "Lab" in uniq
-    lines = {(r.file_path.rsplit("/", 1)[-1], r.line_no) for r in rel.select("file_path", "line_no").collect()}
-    assert ("root.jsonl.gz", 1) in lines and ("deeper.jsonl.gz", 1) in lines
+    lines = {(r.file_path.split("/in/")[-1], r.line_no) for r in rel.select("file_path", "line_no").collect()}
+    assert {("2024/01/part.jsonl.gz", 1), ("2024/02/part.jsonl.gz", 1), ("late/2023/12/31/rest.jsonl.gz", 1)} <= lines
 
 
 def test_extract_without_files_writes_nothing(spark, scratch):
