@@ -216,7 +216,19 @@ def relationships(lines: DataFrame, keep: list[str] | None = None,
     ``affiliation_hash`` have it pruned from the plan by the optimizer.
     """
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in lines.columns]
-    elements = affiliation_elements(parse_works(lines, keep=keep), keep=keep)
+    return work_relationships(parse_works(lines, keep=keep), keep, with_hash)
+
+
+def publication_year(v: Column) -> Column:
+    """``attributes.publicationYear`` of a parsed work when it is a whole number of 1 to 4 digits."""
+    year = at(v, "$.attributes.publicationYear")
+    number = F.when(F.schema_of_variant(year) == "BIGINT", F.try_variant_get(year, "$", "bigint"))
+    return F.when(number.between(0, 9999), number.cast("int"))
+
+
+def work_relationships(works: DataFrame, keep: list[str], with_hash: bool = True) -> DataFrame:
+    """Relationship rows of parsed works (see ``parse_works``), plus the columns ``keep``."""
+    elements = affiliation_elements(works, keep=keep)
     rows = elements.where(F.col("affiliation") != "").select(
         *keep, "doi", "author_idx", "author_name", "affiliation_idx", "affiliation",
         existing_id(F.col("aff")).alias("existing_ror_id"))

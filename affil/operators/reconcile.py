@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from affil.functions.fingerprint import fingerprint
 from affil.functions.text import folded_text
+from affil.operators.matches import well_formed_matches
 from affil.operators.registry import with_name
 
 SCHEME = "ROR"
@@ -80,14 +81,15 @@ def enriched_flat(rel: DataFrame, current: DataFrame, keep: list[str] | None = N
         "doi", "author_idx", "author_name", "affiliation_idx", "affiliation", "ror_id", *keep)
 
 
-def enriched_works(flat: DataFrame) -> DataFrame:
+def enriched_works(flat: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:
     """Nest enriched rows per DOI.
 
     ``flat`` needs doi, author_idx, author_name, affiliation_idx,
     affiliation, ror_id, and file_path/line_no for tie order.  Rows are
     grouped per (doi, author_idx) first, so a work with very many rows is
     spread over tasks by creator; only the per-creator rows are then
-    gathered by doi into the one nested record each work gets.
+    gathered by doi into the one nested record each work gets.  Each boolean
+    column in ``flags`` is true for a work when it is for any of its rows.
     """
     cols = flat.columns
     file_key = F.col("file_path") if "file_path" in cols else F.lit(None).cast("string")
@@ -97,7 +99,8 @@ def enriched_works(flat: DataFrame) -> DataFrame:
         F.col("affiliation").alias("name"), F.col("ror_id").alias("id"))
     creators = (flat.groupBy("doi", "author_idx")
                 .agg(F.min("author_name").alias("name"),
-                     F.array_sort(F.collect_list(entry)).alias("_affs")))
+                     F.array_sort(F.collect_list(entry)).alias("_affs"),
+                     *[F.max(f).alias(f) for f in flags]))
     affiliation = F.transform("_affs", lambda a: F.struct(
         a["name"].alias("name"),
         a["id"].alias("affiliationIdentifier"),
@@ -105,9 +108,50 @@ def enriched_works(flat: DataFrame) -> DataFrame:
         F.lit(SCHEME_URI).alias("schemeUri")))
     works = (creators.groupBy("doi")
              .agg(F.array_sort(F.collect_list(
-                 F.struct("author_idx", "name", affiliation.alias("affiliation")))).alias("_c")))
+                 F.struct("author_idx", "name", affiliation.alias("affiliation")))).alias("_c"),
+                  *[F.max(f).alias(f) for f in flags]))
     return works.select("doi", F.transform("_c", lambda c: F.struct(
-        c["name"].alias("name"), c["affiliation"].alias("affiliation"))).alias("creators"))
+        c["name"].alias("name"), c["affiliation"].alias("affiliation"))).alias("creators"), *flags)
+
+
+def works_to_republish(rel: DataFrame, matched_lines: DataFrame) -> DataFrame:
+    """Works whose enriched record is new or changed since the last lookup run.
+
+    The last run is the highest ``run_id`` with a well-formed match line.  Each string
+    gets its match with and without that run's lines in one grouping.  A record
+    changes exactly when one of its rows has another match than before, so works are
+    nested once and never compared.  ``change`` is 'new' when no row had a match before.
+    """
+    lines = well_formed_matches(matched_lines)
+    last = lines.agg(F.max("run_id").alias("r")).scalar()
+    order = F.struct("run_id", "line_no")
+    both = (lines.withColumn("_earlier", F.col("run_id") < last).groupBy("affiliation")
+            .agg(F.max_by("ror_id", order).alias("ror_id"),
+                 F.max_by("ror_id", F.when(F.col("_earlier"), order)).alias("_before")))
+    rows = unassigned_rows(rel).join(both, "affiliation").select(
+        "doi", "author_idx", "author_name", "affiliation_idx", "affiliation", "ror_id", "file_path", "line_no",
+        F.col("_before").isNotNull().alias("_known"), (~F.col("_before").eqNullSafe(F.col("ror_id"))).alias("_changed"))
+    return enriched_works(rows, flags=("_known", "_changed")).where("_changed").select(
+        "doi", F.when(F.col("_known"), "changed").otherwise("new").alias("change"), "creators")
+
+
+def organisation_output(rel: DataFrame, current: DataFrame, names: DataFrame) -> DataFrame:
+    """Works per organisation and publication year, and how many only the new matches add.
+
+    ``rel`` also holds ``year``.  A row counts for the id its source gives, else for the
+    match of its string.  Rows are reduced to one per work, string and id before the
+    join, and to one per organisation and work before the count.
+    """
+    rows = rel.groupBy("doi", "year", "affiliation", "existing_ror_id").agg(F.lit(1).alias("_one"))
+    m = current.select(F.col("affiliation").alias("_string"), F.col("ror_id").alias("_match"))
+    joined = rows.join(m, (F.col("affiliation") == F.col("_string")) & F.col("existing_ror_id").isNull(), "left")
+    works = (joined.select("doi", "year", F.coalesce("existing_ror_id", "_match").alias("ror_id"),
+                           F.col("existing_ror_id").isNotNull().alias("_given"))
+             .where(F.col("ror_id").isNotNull())
+             .groupBy("ror_id", "year", "doi").agg(F.max("_given").alias("_given")))
+    counts = works.groupBy("ror_id", "year").agg(
+        F.count(F.lit(1)).alias("works"), F.count_if(~F.col("_given")).alias("works_added"))
+    return with_name(counts, "ror_id", names, "ror_name").select("ror_id", "ror_name", "year", "works", "works_added")
 
 
 def user_disagreements(aggregated: DataFrame) -> DataFrame:

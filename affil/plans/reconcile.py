@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affil.operators import reconcile
+from affil.operators import extract, name_match, reconcile
 from affil.operators.registry import with_name
-from affil.plans.common import current_matches, names, relationships
+from affil.plans.common import current_matches, names, relationships, table
 
 
 def _rel(spark, base_dir, keep=None, with_hash=True):
@@ -61,15 +61,14 @@ def disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_existing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source ids the registry has no name for, with rows, distinct strings and works."""
-    rel = _rel(spark, base_dir, with_hash=False)
-    rows = reconcile.existing_rows(rel).select(
-        "doi", "affiliation", F.col("existing_ror_id").alias("ror_id"))
-    known = names(spark, base_dir).select("ror_id")
-    unknown = rows.join(known, "ror_id", "left_anti")
-    return (unknown.groupBy("ror_id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.countDistinct("affiliation").alias("affiliations"),
-                 F.countDistinct("doi").alias("works")))
+    rows = reconcile.existing_rows(_rel(spark, base_dir, with_hash=False))
+    # Distinct counts per id first: the registry then meets one row per id, whatever its share of the rows.
+    counts = (rows.groupBy(F.col("existing_ror_id").alias("ror_id"), "affiliation", "doi")
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("ror_id").agg(F.sum("_n").cast("bigint").alias("rows"),
+                                     F.countDistinct("affiliation").alias("affiliations"),
+                                     F.countDistinct("doi").alias("works")))
+    return counts.join(names(spark, base_dir).select("ror_id"), "ror_id", "left_anti")
 
 
 def agreement_by_organisation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,11 +81,11 @@ def agreement_by_organisation(spark: SparkSession, base_dir: str) -> DataFrame:
 def org_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per matched organisation: distinct strings resolving to it and the unassigned rows they cover."""
     current = current_matches(spark, base_dir, with_hash=False)
-    variants = current.groupBy("ror_id").agg(F.count(F.lit(1)).alias("variants"))
-    flat = reconcile.enriched_flat(_rel(spark, base_dir, with_hash=False), current)
-    rows = flat.groupBy("ror_id").agg(F.count(F.lit(1)).alias("rows"))
-    joined = variants.join(rows, "ror_id", "left").select(
-        "ror_id", "variants", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+    # Rows are counted per string before the join, so a frequent string is one row there.
+    per_string = (reconcile.unassigned_rows(_rel(spark, base_dir, with_hash=False))
+                  .groupBy("affiliation").agg(F.count(F.lit(1)).alias("_n")))
+    joined = (current.join(per_string, "affiliation", "left").groupBy("ror_id")
+              .agg(F.count(F.lit(1)).alias("variants"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows")))
     return with_name(joined, "ror_id", names(spark, base_dir), "ror_name").select(
         "ror_id", "ror_name", "variants", "rows")
 
@@ -113,7 +112,28 @@ def matches_to_retired_organisations(spark: SparkSession, base_dir: str) -> Data
     latest registry record is inactive or withdrawn, with the strings and
     relationship rows concerned, to find assignments to organisations that no
     longer exist."""
-    from affil.plans.common import table
     return reconcile.retired_assignments(_rel(spark, base_dir, with_hash=False),
                                          current_matches(spark, base_dir, with_hash=False),
                                          table(spark, base_dir, "org_registry"))
+
+
+def works_to_republish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Works whose enriched record the last lookup run made or changed, so that only
+    these are published again."""
+    return reconcile.works_to_republish(_rel(spark, base_dir, keep=["file_path", "line_no"], with_hash=False),
+                                        table(spark, base_dir, "matched_lines"))
+
+
+def organisation_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Works per organisation and publication year, with those that only the new matches add."""
+    works = extract.parse_works(table(spark, base_dir, "work_lines"), keep=[])
+    dated = works.withColumn("year", extract.publication_year(F.col("v")))
+    return reconcile.organisation_output(extract.work_relationships(dated, ["year"], with_hash=False),
+                                         current_matches(spark, base_dir, with_hash=False), names(spark, base_dir))
+
+
+def registry_name_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Organisations proposed for strings without a match, by registry names found inside them."""
+    from affil.plans.matches import affiliation_lookup_status
+    unmatched = affiliation_lookup_status(spark, base_dir).where(F.col("status") != "matched")
+    return name_match.propose_organisations(unmatched, table(spark, base_dir, "org_registry"))

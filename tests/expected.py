@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import re
 
+import regex
+
 import brute as B
 from affil.functions import http
 
@@ -531,6 +533,65 @@ def ingest_by_day(t):
     return [(d, *v) for d, v in g.items()]
 
 
+def _nested(t, matches):
+    """Enriched works under other matches than the tables' current ones."""
+    other = Tables(t.base)
+    other._cache = {**t._cache, "rel": t.rel, "m": matches}
+    return {row[0]: row[1] for row in enriched_works(other)}
+
+
+def works_to_republish(t):
+    lines = [r for r in t.matched_lines if r["affiliation"] is not None and r["ror_id"] is not None]
+    last = max((r["run_id"] for r in lines), default=None)
+    before = _nested(t, B.latest_match([r for r in lines if r["run_id"] != last]))
+    return [(doi, "changed" if doi in before else "new", c) for doi, c in _nested(t, t.m).items()
+            if before.get(doi) != c]
+
+
+def organisation_output(t):
+    years = {}
+    for line in t.work_lines:
+        if B.line_reason(line["value"]) is None:
+            attributes = B.parse_line(line["value"]).get("attributes")
+            year = attributes.get("publicationYear") if isinstance(attributes, dict) else None
+            years[line["file_path"], line["line_no"]] = year if type(year) is int and 0 <= year <= 9999 else None
+    groups = collections.defaultdict(dict)
+    for r in t.rel:
+        given = r["existing_ror_id"]
+        org = given if given is not None else t.m.get(r["affiliation"], (None,))[0]
+        if org is not None:
+            works = groups[org, years[r["file_path"], r["line_no"]]]
+            works[r["doi"]] = works.get(r["doi"], False) or given is not None
+    return [(org, t.names.get(org, "Unknown"), year, len(works), sum(not g for g in works.values()))
+            for (org, year), works in groups.items()]
+
+
+def registry_name_match(t):
+    def split(text):
+        return [w.lower() for w in regex.findall(r"[\p{L}\p{M}\p{Nd}]+", text or "")]
+
+    latest = {}
+    for r in t.org_registry:
+        if r["org_id"] not in latest or r["dump_seq"] > latest[r["org_id"]]["dump_seq"]:
+            latest[r["org_id"]] = r
+    names = {(org, n["value"], tuple(split(n["value"]))) for org, r in latest.items() for n in r["names"] or []}
+    by_words = collections.defaultdict(set)
+    for org, name, w in names:
+        if w:
+            by_words[w].add((org, name))
+    out = []
+    for row in affiliation_lookup_status(t):
+        if row[1] == "matched":
+            continue
+        w = split(row[0])
+        fits = [(-(j - i), org.encode(), name.encode()) for i in range(len(w)) for j in range(i + 1, len(w) + 1)
+                for org, name in by_words.get(tuple(w[i:j]), ())]
+        if fits:
+            n, org, name = min(fits)
+            out.append((row[0], org.decode(), name.decode(), -n, len({f[1] for f in fits})))
+    return out
+
+
 def stream_new_affiliations(t):
     first = {}
     for r in t.rel:

@@ -40,6 +40,9 @@ QUERIES = {
     "org_name_variants": reconcile.org_name_variants,
     "affiliation_variant_groups": reconcile.affiliation_variant_groups,
     "matches_to_retired_organisations": reconcile.matches_to_retired_organisations,
+    "works_to_republish": reconcile.works_to_republish,
+    "organisation_output": reconcile.organisation_output,
+    "registry_name_match": reconcile.registry_name_match,
     "reconcile_summary": reconcile.reconcile_summary,
     "attempt_outcome": lookup.attempt_outcome,
     "chosen_organisation": lookup.chosen_organisation,
@@ -121,7 +124,8 @@ def test_publishing_counts(spark, ds):
 
 
 @pytest.mark.parametrize("name", ["source_file_report", "coverage_by_client", "extract_relationships",
-                                  "matches_to_retired_organisations"])
+                                  "matches_to_retired_organisations", "organisation_output",
+                                  "works_to_republish"])
 def test_work_lines_parsed_once(spark, name):
     """Queries that count lines and relationship rows parse each line once."""
     df = QUERIES[name](spark, tables("sf0.001").base)
