@@ -15,7 +15,8 @@ def _paths(spark: SparkSession, name: str) -> jobs.StreamPaths:
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.work_line_stream(spark, base_dir, pattern="work_lines.parquet")
+    # As a pattern the path may name one file as well as a folder of part files.
+    return jobs.work_line_stream(spark, f"{base_dir.rstrip('/')}/work_lines.parque[t]", pattern="*")
 
 
 def stream_extract_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,7 +30,14 @@ def stream_new_affiliations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each affiliation string with its first arrival, as emitted by the stream."""
     paths = _paths(spark, "stream-new-affiliations")
     jobs.stream_new_affiliations(_lines(spark, base_dir), paths)
-    return spark.read.parquet(paths.sink).select("affiliation", "affiliation_hash", "first_landed_at")
+    return jobs.first_arrivals(spark, paths.sink)
+
+
+def stream_current_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relationship rows of the newest version of every work, kept current as works are delivered again."""
+    paths = _paths(spark, "stream-works")
+    jobs.stream_works(_lines(spark, base_dir), paths)
+    return jobs.current_relationships(spark, paths.sink)
 
 
 def ingest_by_day(spark: SparkSession, base_dir: str) -> DataFrame:

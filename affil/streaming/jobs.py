@@ -2,13 +2,17 @@
 
 * relationships: append-only extraction into a Parquet file sink.  The sink
   and the checkpoint together commit each micro-batch exactly once.
-* new affiliations: each string is emitted the first time it arrives.  Each
-  micro-batch is reduced to (string, earliest landing) with partial
-  aggregation, the strings already emitted are removed (a broadcast of the
-  batch's strings when their counted size allows, so the emitted set is only
-  scanned), and the rest is written as the batch's own partition; a replayed
-  batch overwrites only its own partition, so the output stays exactly-once
-  across restarts.
+* new affiliations: each string is emitted the first time it arrives, and again
+  only if a later batch holds a line that landed earlier; ``first_arrivals``
+  reads the earliest.  Each micro-batch is reduced to (string, earliest landing)
+  with partial aggregation, the strings already emitted are removed (a broadcast
+  of the batch's strings when their counted size allows, so the emitted set is
+  only scanned), and the rest is written as the batch's own partition; a
+  replayed batch overwrites only its own partition, so the output stays
+  exactly-once across restarts.
+* works: each micro-batch is reduced to the newest version of each work and
+  written as the batch's own partition; ``current_relationships`` reads the
+  rows of the newest version over all batches, so a newer one replaces them.
 * daily ingest counts: each micro-batch writes its per-day partial counts
   into its own partition; the daily totals are the sum over batches.
 """
@@ -40,7 +44,9 @@ LATE_AFTER_SECONDS = 2 * 86400
 
 def work_line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                      files_per_batch: int | None = None) -> DataFrame:
-    """Work-line Parquet files arriving in ``folder``, oldest first, as a stream."""
+    """Work-line Parquet files arriving in ``folder``, oldest first, as a stream.
+
+    ``folder`` may be a path pattern that names a single file."""
     configure(spark)
     reader = spark.readStream.schema(WORK_LINE_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
@@ -83,7 +89,7 @@ def _earlier_batches(spark: SparkSession, sink: str, batch_id: int, columns: lis
 
 
 def _unseen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
-    """Rows of ``firsts`` whose string is not in ``seen`` (the strings emitted so far).
+    """Rows of ``firsts`` whose string is not in ``seen`` (emitted so far), or only with a later landing.
 
     The batch's distinct strings are counted with their bytes.  When they fit
     the broadcast limit, the emitted strings are scanned once against them
@@ -91,17 +97,20 @@ def _unseen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
     found are removed from the batch (again broadcast).  Otherwise both
     sides are shuffled by string.
     """
-    size = firsts.agg(F.coalesce(F.sum(F.octet_length("affiliation") + F.lit(48)), F.lit(0))
+    size = firsts.agg(F.coalesce(F.sum(F.octet_length("affiliation") + F.lit(96)), F.lit(0))
                       .alias("b")).first()["b"]
     strings = firsts.select("affiliation")
+    seen = seen.select(F.col("affiliation").alias("_string"), F.col("first_landed_at").alias("_at"))
+    no_later = (F.col("affiliation") == F.col("_string")) & (F.col("_at") <= F.col("first_landed_at"))
     if size > BROADCAST_LIMIT_BYTES:
-        return firsts.join(seen, "affiliation", "left_anti")
-    known = seen.join(broadcast_within_limit(strings, size), "affiliation", "left_semi")
-    return firsts.join(broadcast_within_limit(known, size), "affiliation", "left_anti")
+        return firsts.join(seen, no_later, "left_anti")
+    known = (seen.join(broadcast_within_limit(strings, size), F.col("affiliation") == F.col("_string"), "left_semi")
+             .groupBy("_string").agg(F.min("_at").alias("_at")))
+    return firsts.join(broadcast_within_limit(known, size), no_later, "left_anti")
 
 
 def stream_new_affiliations(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Emit (affiliation, affiliation_hash, first_landed_at) once per new string."""
+    """Emit (affiliation, affiliation_hash, first_landed_at) per new string (see ``first_arrivals``)."""
     rel = extract.relationships(lines, keep=["landed_at"], with_hash=False)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -109,7 +118,7 @@ def stream_new_affiliations(lines: DataFrame, paths: StreamPaths, available_now:
         firsts = (batch.groupBy("affiliation").agg(F.min("landed_at").alias("first_landed_at"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            seen = _earlier_batches(spark, paths.sink, batch_id, ["affiliation"])
+            seen = _earlier_batches(spark, paths.sink, batch_id, ["affiliation", "first_landed_at"])
             fresh = firsts if seen is None else _unseen(firsts, seen)
             new = fresh.select("affiliation",
                                fingerprint(F.col("affiliation")).alias("affiliation_hash"),
@@ -122,6 +131,47 @@ def stream_new_affiliations(lines: DataFrame, paths: StreamPaths, available_now:
     return _run(writer, available_now)
 
 
+def first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per emitted string, with its earliest landing over all batches."""
+    return (spark.read.parquet(sink).groupBy("affiliation")
+            .agg(F.min("affiliation_hash").alias("affiliation_hash"), F.min("first_landed_at").alias("first_landed_at")))
+
+
+VERSION = ("updated", "landed_at", "file_path", "line_no")
+
+
+def _newest(works: DataFrame) -> DataFrame:
+    """The newest version of each work; lines with an empty DOI identify no work and all stay."""
+    version = F.struct(*VERSION)
+    # Each line with an empty DOI is a group of its own, so they do not meet in one task.
+    own = F.when(F.col("doi") == "", version)
+    return (works.groupBy("doi", own.alias("_own")).agg(F.max_by(F.struct(*VERSION, "value"), version).alias("_n"))
+            .select("doi", "_n.*"))
+
+
+def stream_works(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Keep the newest version of every work that arrives.
+
+    The version is the time in ``updated`` (none is oldest), then arrival, file and line.
+    A version older than a stored one may be written too; reading drops it, so no order
+    of arrival, batch limit or restart changes the result."""
+    works = extract.parse_works(lines.withColumn("text", F.col("value")), keep=["landed_at", "file_path", "line_no", "text"])
+    dated = extract.fence(works.withColumn("updated", updated_seconds(F.col("v"))).select(
+        "doi", "updated", "landed_at", "file_path", "line_no", F.col("text").alias("value")), "doi").where(
+        F.col("doi").isNotNull())
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_newest(batch), paths.sink, batch_id)
+
+    writer = dated.writeStream.foreachBatch(emit).option("checkpointLocation", paths.checkpoint)
+    return _run(writer, available_now)
+
+
+def current_relationships(spark: SparkSession, sink: str) -> DataFrame:
+    """Relationship rows of the newest version of every work in ``sink``."""
+    return extract.relationships(_newest(spark.read.parquet(sink)), keep=[])
+
+
 def updated_seconds(v) -> F.Column:
     """``attributes.updated`` as Unix seconds when it is a string of digits followed by 'Z'."""
     text = string_at(v, "$.attributes.updated")

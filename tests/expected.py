@@ -514,17 +514,18 @@ def heavy_exact(t):
     return collections.Counter(r["affiliation"] for r in t.rel), len(t.rel)
 
 
+def _updated(value):
+    attrs = B.parse_line(value).get("attributes")
+    up = attrs.get("updated") if isinstance(attrs, dict) else None
+    return int(up[:-1]) if isinstance(up, str) and regex.fullmatch(r"[0-9]+Z", up) else None
+
+
 def ingest_by_day(t):
     import datetime
     g = collections.defaultdict(lambda: [0, 0, 0])
     for line, _doi in doi_lines(t):
-        v = B.parse_line(line["value"])
-        attrs = v.get("attributes")
-        up = attrs.get("updated") if isinstance(attrs, dict) else None
-        secs = int(up[:-1]) if isinstance(up, str) and len(up) > 1 and up[:-1].isascii() \
-            and up[:-1].isdigit() and up.endswith("Z") else None
-        day = line["landed_at"].astimezone(datetime.timezone.utc).date()
-        x = g[day]
+        secs = _updated(line["value"])
+        x = g[line["landed_at"].astimezone(datetime.timezone.utc).date()]
         x[0] += 1
         if secs is None:
             x[2] += 1
@@ -533,6 +534,21 @@ def ingest_by_day(t):
     return [(d, *v) for d, v in g.items()]
 
 
+def stream_current_relationships(t):
+    newest, current = {}, set()
+    for line, doi in doi_lines(t):
+        place = (line["file_path"], line["line_no"])
+        secs = _updated(line["value"])
+        version = (-1 if secs is None else secs, line["landed_at"], place[0].encode(), place[1], place)
+        if doi == "":
+            current.add(place)
+        elif doi not in newest or version > newest[doi]:
+            newest[doi] = version
+    current |= {v[-1] for v in newest.values()}
+    return [(r["doi"], r["author_idx"], r["author_name"], r["affiliation_idx"], r["affiliation"],
+             r["affiliation_hash"], r["existing_ror_id"]) for r in t.rel if (r["file_path"], r["line_no"]) in current]
+
+
 def _nested(t, matches):
     """Enriched works under other matches than the tables' current ones."""
     other = Tables(t.base)

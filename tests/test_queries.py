@@ -63,6 +63,7 @@ QUERIES = {
     "disagreement_patterns": publish.disagreement_patterns,
     "stream_extract_relationships": streams.stream_extract_relationships,
     "stream_new_affiliations": streams.stream_new_affiliations,
+    "stream_current_relationships": streams.stream_current_relationships,
     "ingest_by_day": streams.ingest_by_day,
 }
 

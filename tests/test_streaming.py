@@ -12,9 +12,9 @@ SCHEMA = "file_path string, line_no bigint, value string, client_id string, land
 
 
 # Made-up work records for the test.
-def _line(i, *affs, day=1):
-    value = json.dumps({"id": f"10.9/{i}", "attributes": {
-        "updated": "1704067200Z", "creators": [{"name": "N", "affiliation": list(affs)}]}})
+def _line(i, *affs, day=1, doi=None, updated="1704067200Z"):
+    value = json.dumps({"id": f"10.9/{i}" if doi is None else doi, "attributes": {
+        "updated": updated, "creators": [{"name": "N", "affiliation": list(affs)}]}})
     return ("w.jsonl.gz", i, value, "c", datetime.datetime(2024, 1, day, 12))
 
 
@@ -83,3 +83,39 @@ def test_new_affiliations_without_broadcast(spark, scratch, monkeypatch):
     jobs.stream_new_affiliations(jobs.work_line_stream(spark, src, "*.parquet"), paths)
     got = {r.affiliation: r.first_landed_at.day for r in spark.read.parquet(paths.sink).collect()}
     assert got == {"A": 2, "B": 2, "C": 5, "B ": 3}
+
+
+def test_streams_read_a_table_of_several_files(spark, scratch):
+    """A string may land earlier in a later batch, and 'updated' may be a very long number."""
+    from affil.plans import streams
+    _drop(spark, os.path.join(scratch, "work_lines.parquet"), "part-0", [_line(1, "A", day=5)])
+    _drop(spark, os.path.join(scratch, "work_lines.parquet"), "part-1", [_line(2, "A", day=2, updated="9" * 40 + "Z")])
+    assert streams.stream_extract_relationships(spark, scratch).count() == 2
+    assert [r.first_landed_at.day for r in streams.stream_new_affiliations(spark, scratch).collect()] == [2]
+    got = {r.day.day: (r.lines, r.late_lines, r.no_updated) for r in streams.ingest_by_day(spark, scratch).collect()}
+    assert got == {2: (1, 0, 0), 5: (1, 1, 0)}
+
+
+def test_earliest_landing_over_batches(spark, scratch):
+    src = os.path.join(scratch, "src")
+    for limit in (jobs.BROADCAST_LIMIT_BYTES, 0):
+        paths = jobs.StreamPaths(os.path.join(scratch, f"sink{limit}"), os.path.join(scratch, f"ck{limit}"))
+        for i, day in enumerate((5, 2, 3)):
+            _drop(spark, f"{src}{limit}", f"b{i}", [_line(i, "A", day=day)])
+            jobs.stream_new_affiliations(jobs.work_line_stream(spark, f"{src}{limit}"), paths)
+        assert [r.first_landed_at.day for r in jobs.first_arrivals(spark, paths.sink).collect()] == [2]
+
+
+def test_newest_version_of_a_work_replaces_earlier_rows(spark, scratch):
+    src = os.path.join(scratch, "src")
+    paths = jobs.StreamPaths(os.path.join(scratch, "sink"), os.path.join(scratch, "ck"))
+    batches = [
+        [_line(1, "old", doi="w", updated="5Z"), _line(2, "kept", doi=""), _line(3, "gone", doi="x")],
+        [_line(4, "new", "new2", doi="w", updated="10Z"), _line(5, doi="x", day=2), _line(6, "also kept", doi="")],
+        [_line(7, "late", doi="w", updated="7Z", day=9), _line(8, "undated", doi="w", updated=None, day=9)],
+    ]
+    for i, rows in enumerate(batches):
+        _drop(spark, src, f"b{i}", rows)
+        jobs.stream_works(jobs.work_line_stream(spark, src), paths)
+    got = sorted((r.doi, r.affiliation) for r in jobs.current_relationships(spark, paths.sink).collect())
+    assert got == [("", "also kept"), ("", "kept"), ("w", "new"), ("w", "new2")]
