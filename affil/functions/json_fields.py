@@ -33,18 +33,6 @@ def array_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
-def json_kind(v: Column) -> Column:
-    """Coarse JSON type of a VARIANT: object, array, string, number, boolean, null."""
-    schema = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(schema == "STRING", F.lit("string"))
-            .when(schema == "BOOLEAN", F.lit("boolean"))
-            .when(schema == "VOID", F.lit("null"))
-            .otherwise(F.lit("number")))
-
-
 def parse_whole(text: Column) -> Column:
     """``text`` parsed as JSON (VARIANT) if it is one JSON value and nothing else.
 

@@ -3,9 +3,10 @@
 ``fetch_attempts`` sends each request (with the retry policy) from inside
 Spark tasks and returns one row per HTTP attempt, in the same shape as the
 stored attempt log, so live results go through exactly the same outcome and
-cascade operators as logged ones.  The transport is injected: ``fetch(url)``
-returns (status, retry_after_seconds, body) or raises on a transport error.
-Concurrency is partitions times ``threads`` per task.
+cascade operators as logged ones.  ``fetch(request, attempt)`` is the transport:
+it returns (status, retry_after_seconds, body) or raises on a transport error.
+``http_get`` is the usual one.  Requests are dealt to so many tasks of ``threads``
+threads that no more than ``concurrency`` are open at once.
 
 Retry policy per request, at most three attempts: a 2xx or any status other
 than 429 ends it; 429 waits Retry-After seconds (2^attempt when absent) and
@@ -16,6 +17,8 @@ and ends the request at the third attempt.
 from __future__ import annotations
 
 import time
+import urllib.error
+import urllib.request
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterator, Optional
 
@@ -35,15 +38,28 @@ ATTEMPT_ROW = StructType([
     StructField("body", StringType()),
 ])
 
-Fetch = Callable[[str], tuple]
+Fetch = Callable[[object, int], tuple]
 
 
-def send_with_retries(url: str, fetch: Fetch, sleep: Callable[[float], None]) -> list[tuple]:
+def http_get(timeout: float = 30.0, opener: Callable = urllib.request.urlopen) -> Fetch:
+    """A transport that gets ``request.url`` and gives up after ``timeout`` seconds without an answer."""
+    def fetch(request, attempt):
+        try:
+            with opener(request.url, timeout=timeout) as answer:
+                return answer.status, None, answer.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as error:
+            wait = (error.headers or {}).get("Retry-After", "")
+            # The header may also hold a date; the usual waiting time is used then.
+            return error.code, int(wait) if wait.isascii() and wait.isdigit() else None, None
+    return fetch
+
+
+def send_with_retries(request, fetch: Fetch, sleep: Callable[[float], None]) -> list[tuple]:
     """All attempts of one request as (attempt, status, retry_after, body)."""
     out = []
     for attempt in range(MAX_ATTEMPTS):
         try:
-            status, retry_after, body = fetch(url)
+            status, retry_after, body = fetch(request, attempt)
         except Exception:
             out.append((attempt, None, None, None))
             if attempt < MAX_ATTEMPTS - 1:
@@ -63,7 +79,7 @@ def _sender(fetch: Fetch, threads: int, sleep: Callable[[float], None]):
         for batch in batches:
             reqs = list(batch.itertuples(index=False))
             with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-                results = list(pool.map(lambda r: send_with_retries(r.url, fetch, sleep), reqs))
+                results = list(pool.map(lambda r: send_with_retries(r, fetch, sleep), reqs))
             rows = []
             for r, attempts in zip(reqs, results):
                 for attempt, status, retry_after, body in attempts:
@@ -73,12 +89,13 @@ def _sender(fetch: Fetch, threads: int, sleep: Callable[[float], None]):
     return run
 
 
-def fetch_attempts(requests: DataFrame, fetch: Fetch, threads: int = 8,
+def fetch_attempts(requests: DataFrame, fetch: Fetch, concurrency: int = 50, threads: int = 10,
                    sleep: Optional[Callable[[float], None]] = None) -> DataFrame:
-    """Send every request of (run_id, affiliation, kind, url); one row per attempt.
+    """Send every request of (run_id, affiliation, kind, url, ...); one row per attempt.
 
     The result must be written once and read back before any second use:
     Spark may run a task again, which would send its requests again.
     """
-    return requests.select("run_id", "affiliation", "kind", "url").mapInPandas(
+    threads = min(threads, concurrency)
+    return requests.repartition(concurrency // threads, "affiliation").mapInPandas(
         _sender(fetch, threads, sleep or time.sleep), ATTEMPT_ROW)

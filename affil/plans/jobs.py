@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affil import schemas
+from affil.functions import http
 from affil.operators import extract, lookup, matches, reconcile
+from affil.operators.fetch import fetch_attempts, http_get
+from affil.operators.registry import display_names
 from affil.plans.common import current_matches, names, table
-from affil.session import configure, read_if_present
+from affil.session import configure, new_job_dir, read_if_present
 
 
 def run_concurrently(actions) -> list:
@@ -140,11 +143,6 @@ def _commit_results(spark: SparkSession, rows: DataFrame, results: str) -> Looku
         kept.unpersist()
 
 
-def write_processed_list(processed: DataFrame, path: str) -> None:
-    """Write processed fingerprints as a text file, one hash per line."""
-    processed.select("affiliation_hash").write.text(path)
-
-
 def _committed_hashes(spark: SparkSession, results: str) -> DataFrame | None:
     rows = read_if_present(spark, results)
     return None if rows is None else rows.select("affiliation_hash")
@@ -264,61 +262,104 @@ def reconcile_job(spark: SparkSession, base_dir: str, out_dir: str) -> Reconcile
 
 # ---------------------------------------------------------------- live lookup
 
-def run_live_lookup(spark: SparkSession, pending: DataFrame, fetch, out_dir: str, run_id: int,
-                    fallback: bool = False, base_url: str | None = None,
-                    threads: int = 8, sleep=None) -> LookupOutput:
-    """Look up pending strings against the live service, round by round.
-
-    ``pending`` holds (affiliation, affiliation_hash).  Each round sends, for
-    every string still open, the one request the cascade needs next (at most
-    four rounds: q_single, u_single, q_multi, u_multi).  Every round's
-    attempts are appended to ``out_dir``/attempts before they are used, so a
-    task that Spark re-runs cannot send a request twice into the results.
-    The decided strings are then committed as in ``run_lookup``.
+def run_live_lookup(spark: SparkSession, pending: DataFrame, out_dir: str, run_id: int, fetch=None,
+                    fallback: bool = False, base_url: str = http.DEFAULT_BASE_URL, prepare=None,
+                    slice_strings: int = 1_000_000, **sending) -> LookupOutput:
+    """Look up pending strings against the live service and append what is decided.
+
+    ``pending`` holds (affiliation, affiliation_hash), one row per string; strings that an
+    earlier call has decided are neither asked nor written again.  They are looked up
+    in slices of about ``slice_strings``, each committed on its own, so a stopped job
+    redoes one slice at most.  ``fetch`` is the transport (``fetch.http_get()`` unless
+    given), ``prepare`` may add columns that it needs to the requests, and ``sending`` holds
+    the limits of ``fetch.fetch_attempts``.
     """
-    from affil.functions import http
-    from affil.operators.fetch import fetch_attempts
     configure(spark)
-    base = base_url or http.DEFAULT_BASE_URL
-    attempts_path = f"{out_dir}/attempts"
-    results = f"{out_dir}/results"
-    # Strings an earlier call has decided are not asked or written again.
-    done = _committed_hashes(spark, results)
+    out = LookupOutput(spark, f"{out_dir}/results", wrote=False)
+    done = _committed_hashes(spark, out.results)
     if done is not None:
         pending = pending.join(done, "affiliation_hash", "left_anti")
-    if pending.isEmpty():
-        return LookupOutput(spark, results, wrote=False)
-    pending_strings = pending.select("affiliation")
+    # Written once, so that the slices do not each repeat the work behind it.
+    stored = f"{new_job_dir(spark, 'pending')}/strings"
+    pending.select("affiliation", "affiliation_hash").write.parquet(stored)
+    pending = spark.read.parquet(stored)
+    slices = -(-pending.count() // slice_strings)
+    for i in range(slices):
+        part = pending.where(F.pmod(F.xxhash64("affiliation"), F.lit(slices)) == i)
+        decided = _ask(spark, part, f"{out_dir}/attempts", run_id, f"s{i}of{slices}", fallback, base_url,
+                       prepare or (lambda requests: requests), fetch or http_get(), sending)
+        out.wrote |= _commit_results(spark, decided, out.results).wrote
+    return out
+
 
-    def outcomes():
-        log = read_if_present(spark, attempts_path)
+def _ask(spark: SparkSession, pending: DataFrame, log_path: str, run_id: int, label: str, fallback: bool,
+         base_url: str, prepare, fetch, sending: dict) -> DataFrame:
+    """Send one slice's requests round by round and return its decided strings.
+
+    Each round sends, for every string still open, the one request that the cascade needs
+    next (at most four rounds).  A round's attempts are written to the log before they
+    are used, so a task that Spark runs again cannot put a request into the results twice.
+    """
+    def outcomes() -> DataFrame | None:
+        log = read_if_present(spark, log_path)
         if log is None:
             return None
-        log = log.where(F.col("run_id") == run_id)
-        # One request per (string, kind) in a run: the attempt number is the log order.
-        return lookup.attempt_outcomes(log.withColumn("attempt_id", F.col("attempt").cast("bigint")),
-                                       dedupe=False)
-
-    for _round in range(len(http.KINDS)):
-        out = outcomes()
-        if out is None:
-            todo = pending_strings.withColumn("kind", F.lit("q_single"))
+        log = log.where((F.col("run_id") == run_id) & (F.col("slice") == label))
+        # One request per (string, kind) in a slice: the attempt number is the log order.
+        return lookup.attempt_outcomes(log.withColumn("attempt_id", F.col("attempt").cast("bigint")), dedupe=False)
+
+    url = F.coalesce(*[F.when(F.col("kind") == k, http.request_url(base_url, F.col("affiliation"), k))
+                       for k in http.KINDS])
+    for _round in http.KINDS:
+        known = outcomes()
+        if known is None:
+            todo = pending.select("affiliation", F.lit("q_single").alias("kind"))
         else:
-            state = pending_strings.join(lookup.cascade_inputs(out), "affiliation", "left")
-            todo = state.select("affiliation", lookup.next_request(fallback).alias("kind")) \
-                .where(F.col("kind").isNotNull())
+            todo = (pending.join(lookup.cascade_inputs(known), "affiliation", "left")
+                    .select("affiliation", lookup.next_request(fallback).alias("kind")).where(F.col("kind").isNotNull()))
         if todo.isEmpty():
             break
-        urls = todo.select(
-            F.lit(run_id).cast("int").alias("run_id"), "affiliation", "kind",
-            F.coalesce(*[F.when(F.col("kind") == k, http.request_url(base, F.col("affiliation"), k))
-                         for k in http.KINDS]).alias("url"))
-        sent = fetch_attempts(urls, fetch, threads=threads, sleep=sleep)
-        sent.write.mode("append").parquet(attempts_path)
-
-    decided = (lookup.resolve(outcomes(), fallback=fallback)
-               .where(F.col("status").isin("matched", "failed"))
-               .select("affiliation", "status", "ror_id", "error"))
-    rows = pending.join(decided, "affiliation").select(
+        requests = todo.select(F.lit(run_id).cast("int").alias("run_id"), "affiliation", "kind", url.alias("url"))
+        (fetch_attempts(prepare(requests), fetch, **sending).withColumn("slice", F.lit(label))
+         .write.mode("append").partitionBy("run_id", "slice").parquet(log_path))
+    known = outcomes()
+    if known is None:
+        return spark.createDataFrame([], "affiliation string, affiliation_hash string, ror_id string, "
+                                         "error string, outcome string")
+    decided = lookup.resolve(known, fallback=fallback).where(F.col("status").isin("matched", "failed"))
+    return pending.join(decided, "affiliation").select(
         "affiliation", "affiliation_hash", "ror_id", "error", F.col("status").alias("outcome"))
-    return _commit_results(spark, rows, results)
+
+
+def live_lookup_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every string that live lookups into ``out_dir`` decided, with the calls sent for it and
+    the status of the last one (null for a transport error)."""
+    kinds = F.array(*[F.lit(k) for k in http.KINDS])
+    sent = spark.read.parquet(f"{out_dir}/attempts").groupBy("affiliation").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.max_by("status", F.struct("run_id", F.array_position(kinds, F.col("kind")), "attempt")).alias("last_status"))
+    return LookupOutput(spark, f"{out_dir}/results", wrote=False).committed().join(sent, "affiliation").select(
+        "affiliation", "affiliation_hash", "ror_id", "error", "calls", "last_status")
+
+
+def enrich_deliveries(spark: SparkSession, lines: DataFrame, matched: DataFrame, failed: DataFrame,
+                      registry: DataFrame, lookup_dir: str, out_dir: str, run_id: int, **lookup_options) -> ReconcileOutput:
+    """From delivered lines to enriched works: extract, live lookup of new strings, reconcile.
+
+    ``lookup_dir`` keeps the lookup's results from run to run, so a repeated run sends nothing
+    and gives the same outputs; ``out_dir`` is new for each run.  ``matched`` and ``failed``
+    hold the lines of earlier lookups, whose strings are not asked again.
+    """
+    extracted = run_extract(spark, lines, f"{out_dir}/extract")
+    if extracted is None:
+        rel = spark.createDataFrame([], schemas.RELATIONSHIP)
+    else:
+        rel = spark.read.parquet(extracted.relationships)
+        pending = matches.pending(spark.read.parquet(extracted.unique_affiliations),
+                                  matches.processed_fingerprints(matched, failed))
+        run_live_lookup(spark, pending, lookup_dir, run_id, **lookup_options)
+    found = LookupOutput(spark, f"{lookup_dir}/results", wrote=False).matches()
+    # A string in a match line was never pending, but may be matched by a later line.
+    earlier = matches.latest_match(matched).select("affiliation", "affiliation_hash", "ror_id")
+    current = earlier.unionByName(found.join(earlier.select("affiliation"), "affiliation", "left_anti"))
+    return run_reconcile(spark, rel, current, display_names(registry), f"{out_dir}/reconcile")

@@ -94,17 +94,6 @@ def request_urls(spark: SparkSession, base_dir: str, base: str = http.DEFAULT_BA
     return request_urls_for(resume_pending(spark, base_dir), base)
 
 
-def resolved_pending(spark: SparkSession, base_dir: str, fallback: bool = False) -> DataFrame:
-    """Pending strings decided by the logged responses: (affiliation, affiliation_hash, ror_id, error)."""
-    from affil.plans.matches import resume_pending
-    pending = resume_pending(spark, base_dir)
-    decided = (lookup.resolve(_outcomes(spark, base_dir), fallback=fallback)
-               .where(F.col("status").isin("matched", "failed"))
-               .select("affiliation", "ror_id", "error"))
-    return pending.join(decided, "affiliation").select(
-        "affiliation", "affiliation_hash", "ror_id", "error")
-
-
 def lookup_job(spark: SparkSession, base_dir: str, fallback: bool = False) -> DataFrame:
     """Run the lookup stage and return the rows it committed (matches and failures)."""
     from affil.plans.jobs import run_lookup
@@ -113,8 +102,6 @@ def lookup_job(spark: SparkSession, base_dir: str, fallback: bool = False) -> Da
     return out.committed()
 
 
-
-
 # The query stated in plain SQL, over the tables registered under their names.
 LOOKUP_RUN_REPORT_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM lookup_attempts),

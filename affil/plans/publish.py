@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affil import schemas
+from affil.functions.fingerprint import fingerprint
 from affil.functions.text import size_human
 from affil.operators import reconcile, stats
 from affil.plans import reconcile as reconcile_queries
 from affil.plans.common import current_matches, names, relationships, table
 from affil.plans.extract import unique_affiliations
-from affil.session import configure, new_job_dir
+from affil.session import configure, new_job_dir, read_if_present
+from affil.sources.tables import table_path
 
 SHARD_BYTES = 1 << 30
 
@@ -79,8 +81,8 @@ def stored_sizes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """
     parts = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
              .select(F.lit(name).alias("dataset"), F.col("length")) for name, path in paths.items()]
-    listed = parts[0]
-    for part in parts[1:]:
+    listed = spark.createDataFrame([], "dataset string, length bigint")
+    for part in parts:
         listed = listed.unionByName(part)
     return listed.groupBy("dataset").agg(F.sum("length").cast("bigint").alias("size_bytes"),
                                          F.count(F.lit(1)).alias("files"))
@@ -104,32 +106,43 @@ class Published:
 @dataclass
 class Source:
     frame: DataFrame
-    stored_at: str
+    # None where nothing is stored, as for a stage that had no rows to write.
+    stored_at: str | None
+
+
+def _stage(spark: SparkSession, path: str, schema: str) -> Source:
+    stored = read_if_present(spark, path)
+    if stored is None:
+        return Source(spark.createDataFrame([], schema), None)
+    return Source(stored.select(*spark.createDataFrame([], schema).columns), path)
+
+
+def _run_lines(spark: SparkSession, base_dir: str, name: str, value: str) -> Source | None:
+    """Match or failure lines with their fingerprint; None when the table does not exist."""
+    path = table_path(base_dir, name)
+    lines = read_if_present(spark, path)
+    if lines is None:
+        return None
+    return Source(lines.select("affiliation", fingerprint(F.col("affiliation")).alias("affiliation_hash"), value), path)
 
 
 def _sources(spark: SparkSession, base_dir: str, stage_dir: str) -> dict[str, Source]:
-    """The datasets to publish, each read from a stored stage output."""
+    """The datasets to publish, each read from a stored stage output.
+
+    A dataset whose source table does not exist is left out with a warning."""
     from affil.plans.jobs import reconcile_job
-    from affil.sources.tables import table_path
     out = reconcile_job(spark, base_dir, stage_dir)
-    rel_path = f"{stage_dir}/extract/relationships"
-    uniq_path = f"{stage_dir}/extract/unique_affiliations"
-    matched = table(spark, base_dir, "matched_lines")
-    failed = table(spark, base_dir, "failed_lines")
-    return {
-        "doi_author_affiliations": Source(
-            spark.read.parquet(rel_path).select(*schemas.RELATIONSHIP.fieldNames()),
-            rel_path),
+    found = {
+        "doi_author_affiliations": _stage(
+            spark, f"{stage_dir}/extract/relationships",
+            "doi string, author_idx bigint, author_name string, affiliation_idx bigint, affiliation string, "
+            "affiliation_hash string, existing_ror_id string"),
         "enriched_records": Source(
             spark.read.schema(schemas.ENRICHED_WORK).json(out.enriched_works),
             out.enriched_works),
-        "ror_matches": Source(matched.select("affiliation", "ror_id", "run_id", "line_no"),
-                              table_path(base_dir, "matched_lines")),
-        "ror_matches_failed": Source(failed.select("affiliation", "error", "run_id", "line_no"),
-                                     table_path(base_dir, "failed_lines")),
-        "unique_affiliations": Source(
-            spark.read.parquet(uniq_path).select("affiliation", "affiliation_hash"),
-            uniq_path),
+        "ror_matches": _run_lines(spark, base_dir, "matched_lines", "ror_id"),
+        "ror_matches_failed": _run_lines(spark, base_dir, "failed_lines", "error"),
+        "unique_affiliations": _stage(spark, f"{stage_dir}/extract/unique_affiliations", "affiliation string"),
         "existing_assignments": Source(spark.read.schema(
             "doi string, author_idx bigint, author_name string, affiliation string, "
             "ror_id string, ror_name string").json(out.existing_assignments),
@@ -140,6 +153,10 @@ def _sources(spark: SparkSession, base_dir: str, stage_dir: str) -> dict[str, So
         "disagreements": Source(spark.read.schema(schemas.DISAGREEMENT).json(out.disagreements),
                                 out.disagreements),
     }
+    for name in [n for n, source in found.items() if source is None]:
+        warnings.warn(f"{name} is not published: its source table does not exist")
+        del found[name]
+    return found
 
 
 def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: str,
@@ -153,13 +170,14 @@ def publish_datasets(spark: SparkSession, sources: dict[str, Source], out_dir: s
     the file listing only.
     """
     from affil.plans.jobs import run_concurrently
-    chosen = [d for d in DATASETS if datasets is None or d in datasets]
+    chosen = [d for d in DATASETS if d in sources and (datasets is None or d in datasets)]
     unknown = set(datasets or []) - set(DATASETS)
     if unknown:
         raise ValueError(f"unknown datasets: {sorted(unknown)}")
     # One row per dataset: the sizes, not the data, come to the driver.
     sizes = {r["dataset"]: r["size_bytes"] for r in
-             stored_sizes(spark, {name: sources[name].stored_at for name in chosen}).collect()}
+             stored_sizes(spark, {name: sources[name].stored_at for name in chosen
+                                  if sources[name].stored_at}).collect()}
     done = [Published(name, sources[name].frame, f"{out_dir}/{name}",
                       shard_count(int(sizes.get(name) or 0)))
             for name in chosen]
@@ -180,38 +198,48 @@ def run_publish(spark: SparkSession, base_dir: str, out_dir: str,
     return publish_datasets(spark, sources, f"{out_dir}/parquet", datasets)
 
 
-def stored_files(spark: SparkSession, published: list[Published]) -> DataFrame:
-    """One row per stored file of the published datasets: (dataset, file, records, size_bytes).
+def stored_datasets(spark: SparkSession, published: list[Published]) -> DataFrame:
+    """Per published dataset: stored files, their bytes and their rows.
 
-    Only the hidden ``_metadata`` columns of the Parquet files are read.
+    Files and bytes come from the file listing, so those without rows count too; rows
+    come from the Parquet footers.
     """
-    parts = [spark.read.parquet(p.path).select(
-        F.lit(p.dataset).alias("dataset"), F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("size")) for p in published]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return (rows.groupBy("dataset", "file")
-            .agg(F.count(F.lit(1)).alias("records"), F.max("size").alias("size_bytes")))
-
-
-def _published_names(spark: SparkSession, published: list[Published], total: bool) -> DataFrame:
-    """The published dataset names (and 'total'), so a dataset without rows still has its row."""
-    names = [(p.dataset, p.path, p.shards) for p in published]
-    if total:
-        names.append(("total", None, None))
-    return spark.createDataFrame(names, "dataset string, path string, shards int")
+    sizes = stored_sizes(spark, {p.dataset: p.path for p in published})
+    rows = spark.createDataFrame([], "dataset string")
+    for p in published:
+        rows = rows.unionByName(spark.read.parquet(p.path).select(F.lit(p.dataset).alias("dataset")))
+    counts = rows.groupBy("dataset").agg(F.count(F.lit(1)).alias("records"))
+    return sizes.join(counts, "dataset", "left").select(
+        "dataset", "files", F.coalesce("records", F.lit(0)).alias("records"), "size_bytes")
 
 
 def inventory(spark: SparkSession, published: list[Published]) -> DataFrame:
     """Rows and stored bytes per published dataset, plus a 'total' row (a rollup)."""
-    rolled = (stored_files(spark, published).rollup("dataset")
-              .agg(F.sum("records").alias("records"), F.sum("size_bytes").alias("size_bytes"))
-              .select(F.coalesce("dataset", F.lit("total")).alias("dataset"), "records", "size_bytes"))
-    both = _published_names(spark, published, total=True).join(rolled, "dataset", "left")
-    size = F.coalesce("size_bytes", F.lit(0)).cast("bigint")
-    return both.select("dataset", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                       size.alias("size_bytes"), size_human(size).alias("size_human"))
+    rolled = stored_datasets(spark, published).rollup("dataset").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "size_bytes")])
+    return rolled.select(F.coalesce("dataset", F.lit("total")).alias("dataset"), "records", "size_bytes",
+                         size_human(F.col("size_bytes")).alias("size_human"))
+
+
+def columns_report(spark: SparkSession, published: list[Published]) -> DataFrame:
+    """Every column of the published datasets as read back: its type, the dataset's rows,
+    and the rows where it is not null.  One aggregation per dataset counts all its columns."""
+    report = None
+    for p in published:
+        stored = spark.read.parquet(p.path)
+        counts = stored.agg(F.count(F.lit(1)).alias("records"), *[
+            F.count(F.col(f.name)).alias(f"filled_{i}") for i, f in enumerate(stored.schema)])
+        columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                                     F.col("records"), F.col(f"filled_{i}").alias("filled"))
+                            for i, f in enumerate(stored.schema)])
+        part = counts.select(F.lit(p.dataset).alias("dataset"), F.inline(columns))
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def published_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the eight datasets and describe every column as read back."""
+    return columns_report(spark, run_publish(spark, base_dir, new_job_dir(spark, "publish")))
 
 
 def verification(spark: SparkSession, published: list[Published]) -> DataFrame:
@@ -241,14 +269,10 @@ def verify_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the eight datasets as typed Parquet; one row per dataset with its shards."""
     published = run_publish(spark, base_dir, new_job_dir(spark, "publish"))
-    per_dataset = (stored_files(spark, published).groupBy("dataset")
-                   .agg(F.count(F.lit(1)).alias("files"), F.sum("records").alias("records"),
-                        F.sum("size_bytes").alias("size_bytes")))
-    both = _published_names(spark, published, total=False).join(per_dataset, "dataset", "left")
-    return both.select(
-        "dataset", "path", "shards", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes"))
+    written = spark.createDataFrame([(p.dataset, p.path, p.shards) for p in published],
+                                    "dataset string, path string, shards int")
+    return written.join(stored_datasets(spark, published), "dataset").select(
+        "dataset", "path", "shards", "files", "records", "size_bytes")
 
 
 def statistics_document(spark: SparkSession, base_dir: str, published: list[Published]) -> DataFrame:

@@ -75,21 +75,17 @@ class StubService:
 
     def __init__(self, answers):
         self.answers = answers
-        self.calls = {}
 
-    def __call__(self, url):
+    def __call__(self, request, attempt):
         import urllib.parse
-        query = url.split("affiliation=", 1)[1]
+        query = request.url.split("affiliation=", 1)[1]
         single = query.endswith("&single_search")
         core = query[: -len("&single_search")] if single else query
         quoted = core.startswith('"')
         aff = urllib.parse.unquote(core.strip('"'))
         kind = ("q_" if quoted else "u_") + ("single" if single else "multi")
         seq = self.answers.get((aff, kind), [(200, None, '{"items":[]}')])
-        # Successive calls for one request take the successive answers.
-        count = self.calls.get((aff, kind), 0)
-        self.calls[(aff, kind)] = count + 1
-        answer = seq[min(count, len(seq) - 1)]
+        answer = seq[min(attempt, len(seq) - 1)]
         if answer == "transport":
             raise ConnectionError("made-up transport failure")
         return answer
@@ -113,22 +109,54 @@ def test_live_lookup_cascade(spark, scratch):
     }
     pending = spark.createDataFrame([(a, fingerprint_text(a)) for a in ("Alpha", "Beta", "Gamma", "Delta", "Eps")],
                                     "affiliation string, affiliation_hash string")
-    waits = []
-    out = jobs.run_live_lookup(spark, pending, StubService(answers), os.path.join(scratch, "live"), run_id=1,
-                               fallback=True, threads=1, sleep=waits.append)
+    out = jobs.run_live_lookup(spark, pending, os.path.join(scratch, "live"), 1, StubService(answers), fallback=True,
+                               sleep=lambda s: None, slice_strings=2)
     got = {r.affiliation: (r.ror_id, r.error) for r in out.committed().collect()}
     assert got == {
         "Alpha": ("r-alpha", None), "Beta": ("r-beta", None), "Gamma": ("r-gamma", None),
         "Delta": (None, "HTTP 404 Not Found"), "Eps": (None, "No match found"),
     }
-    single = jobs.run_live_lookup(spark, pending, StubService(answers), os.path.join(scratch, "live1"),
-                                  run_id=1, fallback=False, threads=1, sleep=lambda s: None)
+    report = {r.affiliation: (r.calls, r.last_status)
+              for r in jobs.live_lookup_report(spark, os.path.join(scratch, "live")).collect()}
+    assert report == {"Alpha": (1, 200), "Beta": (2, 200), "Gamma": (4, 200), "Delta": (5, 404), "Eps": (2, 200)}
+    # Nothing is left to ask, so a transport that always breaks is never called.
+    again = jobs.run_live_lookup(spark, pending, os.path.join(scratch, "live"), 2, fetch=None, base_url="none:")
+    assert not again.wrote and again.committed().count() == 5
+    single = jobs.run_live_lookup(spark, pending, os.path.join(scratch, "live1"), 1, StubService(answers),
+                                  sleep=lambda s: None)
     got1 = {r.affiliation: (r.ror_id, r.error) for r in single.committed().collect()}
     assert got1["Gamma"] == (None, "Max retries exceeded")
     assert got1["Delta"] == (None, "HTTP 503 Service Unavailable")
     assert got1["Eps"][1] is not None and got1["Eps"][0] is None
 
 
+def test_requests_are_dealt_to_tasks_within_the_limit(spark):
+    from affil.operators.fetch import fetch_attempts
+    requests = spark.range(1000).selectExpr("1 as run_id", "string(id) as affiliation", "'q_single' as kind", "'' as url")
+    sent = fetch_attempts(requests, lambda request, attempt: (404, None, None), concurrency=50, threads=8)
+    assert sent.select(F.spark_partition_id()).distinct().count() == 6
+    assert sent.count() == 1000
+
+
+def test_http_transport():
+    import io
+    import types
+    import urllib.error
+    from affil.operators.fetch import http_get
+
+    def opener(url, timeout):
+        assert timeout == 5
+        if url == "busy":
+            raise urllib.error.HTTPError(url, 429, "", {"Retry-After": "7"}, None)
+        answer = io.BytesIO(b"{}")
+        answer.status = 200
+        return answer
+
+    fetch = http_get(5, opener)
+    assert fetch(types.SimpleNamespace(url="free"), 0) == (200, None, "{}")
+    assert fetch(types.SimpleNamespace(url="busy"), 0) == (429, 7, None)
+
+
 def test_reconcile_outputs_json_shapes(spark, scratch, data_dir):
     out = jobs.reconcile_job(spark, data_dir, os.path.join(scratch, "rec"))
     user = match = 0

@@ -124,6 +124,59 @@ def test_publishing_counts(spark, ds):
     assert shards == {d: (1, n) for d, n in want.items()}
 
 
+@pytest.mark.parametrize("ds", DATASETS)
+def test_published_columns(spark, ds):
+    t = tables(ds)
+    got = {(r.dataset, r.column_name): (r.data_type, r.records, r.filled)
+           for r in publish.published_columns(spark, t.base).collect()}
+    want = _published_rows(t)
+    assert {d: {n for (e, _), (_, n, _) in got.items() if e == d} for d in want} == {d: {n} for d, n in want.items()}
+    strings = sum(r["affiliation"] is not None for r in t.matched_lines)
+    assert got["ror_matches", "affiliation_hash"] == ("string", len(t.matched_lines), strings)
+    assert {c for d, c in got if d == "ror_matches_failed"} == {"affiliation", "affiliation_hash", "error"}
+    assert {c for d, c in got if d == "unique_affiliations"} == {"affiliation"}
+    given = sum(r["existing_ror_id"] is not None for r in t.rel)
+    assert got["doi_author_affiliations", "existing_ror_id"] == ("string", len(t.rel), given)
+    assert got["existing_assignments_aggregated", "count"][0] == "bigint"
+
+
+def _small_tables(spark, folder, lines, failed=True):
+    """Made-up tables: the given work lines, one match, one failure and one organisation."""
+    spark.createDataFrame(lines, "file_path string, line_no bigint, value string").write.parquet(
+        f"{folder}/work_lines.parquet")
+    spark.createDataFrame([(1, 1, "Lab", "r1")], "run_id int, line_no bigint, affiliation string, ror_id string") \
+        .write.parquet(f"{folder}/matched_lines.parquet")
+    if failed:
+        spark.createDataFrame([(1, 1, "Bad", "HTTP 404 Not Found")],
+                              "run_id int, line_no bigint, affiliation string, error string") \
+            .write.parquet(f"{folder}/failed_lines.parquet")
+    spark.createDataFrame([("r1", [("Lab One", ["ror_display"], None)], "active", 1)],
+                          "org_id string, names array<struct<value string, types array<string>, lang string>>, "
+                          "status string, dump_seq bigint").write.parquet(f"{folder}/org_registry.parquet")
+
+
+def test_publishing_without_work_lines_or_failures(spark, scratch):
+    _small_tables(spark, scratch, [], failed=False)
+    with pytest.warns(UserWarning, match="ror_matches_failed"):
+        got = {(r.dataset, r.column_name): (r.records, r.filled)
+               for r in publish.published_columns(spark, scratch).collect()}
+    assert got["doi_author_affiliations", "doi"] == got["enriched_records", "creators"] == (0, 0)
+    assert got["ror_matches", "affiliation_hash"] == (1, 1)
+    assert not any(d == "ror_matches_failed" for d, _ in got)
+
+
+def test_statistics_document_values(spark, scratch):
+    given = '{"name":"Lab","affiliationIdentifier":"r2","affiliationIdentifierScheme":"ROR"}'
+    work = '{"id":"10.5/1","attributes":{"creators":[{"name":"N","affiliation":["Lab","Other",%s]}]}}' % given
+    _small_tables(spark, scratch, [("f", 1, work)])
+    doc = publish.publish_statistics(spark, scratch).first()
+    assert (doc.matches.match_lines, doc.matches.unique_affiliations) == (1, 2)
+    assert {d.dataset: d.records for d in doc.datasets}["total"] == 3 + 1 + 1 + 1 + 2 + 1 + 1 + 1
+    assert [(o.ror_id, o["count"]) for o in doc.top_organisations] == [("r1", 1)]
+    assert [e.label for e in doc.top_errors] == ["HTTP 404 Not Found"]
+    assert [(d.type, d["count"]) for d in doc.disagreements_by_type] == [("match", 1)]
+
+
 @pytest.mark.parametrize("name", ["source_file_report", "coverage_by_client", "extract_relationships",
                                   "matches_to_retired_organisations", "organisation_output",
                                   "works_to_republish"])
