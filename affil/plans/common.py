@@ -14,22 +14,19 @@ from affil.sources.tables import read_table
 PARSED_TABLES = ("work_lines", "lookup_attempts")
 
 
+# Session setting: partitions to deal the rows of these tables to before they are parsed.
+PARSE_PARTITIONS = "spark.affil.parsePartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
+    """Deal the rows to as many partitions as ``spark.affil.parsePartitions`` says, if it is set.
 
-    A table stored as a few large row groups (or unsplittable files) scans
-    as a few tasks, and the JSON parse after it would run on those few cores.
-    Only then are the rows dealt round-robin to as many partitions as there
-    are cores; a large table already scans as many splits and is left as is,
-    so the raw data is never shuffled at scale.
+    A small table stored as one row group scans as one task, and the JSON parse after it
+    would run on one core.  Leave it unset for large tables: they scan as many splits, and
+    dealing them out would shuffle the raw text.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the scan's splits keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

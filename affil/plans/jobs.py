@@ -96,9 +96,16 @@ def run_extract_files(spark: SparkSession, input_dir: str, out_dir: str,
                       pattern: str = "*.jsonl.gz", skip_damaged: bool = False) -> ExtractOutput | None:
     """Extract from delivered gzip JSON-lines files (``pattern``) at any depth under ``input_dir``.
 
-    A file that fails to read fails the job, unless ``skip_damaged``."""
-    from affil.sources.files import read_work_files
-    return run_extract(spark, read_work_files(spark, input_dir, pattern, skip_damaged), out_dir)
+    A damaged file fails the job.  With ``skip_damaged`` all files are checked first,
+    the damaged ones are listed with their errors in ``out_dir``/damaged_files, and
+    the relationships come from the others."""
+    from affil.sources.files import check_work_files, read_work_files
+    damaged = None
+    if skip_damaged:
+        listed = f"{out_dir}/damaged_files"
+        check_work_files(spark, input_dir, pattern).where(F.col("error").isNotNull()).write.parquet(listed)
+        damaged = spark.read.parquet(listed)
+    return run_extract(spark, read_work_files(spark, input_dir, pattern, damaged), out_dir)
 
 
 # ---------------------------------------------------------------- lookup

@@ -9,6 +9,9 @@ repartition by their own keys.
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +19,50 @@ from affil import schemas
 from affil.session import broadcast_within_limit
 
 
+def _gzip_error(content: bytes) -> str | None:
+    """Why gzip bytes cannot be unpacked to their end, or None; nothing unpacked is kept."""
+    rest = memoryview(content)
+    try:
+        while len(rest):
+            member, ended = zlib.decompressobj(wbits=31), False
+            while len(rest) and not ended:
+                piece = rest[:1 << 16]
+                while len(piece) and not ended:
+                    member.decompress(piece, 1 << 20)
+                    ended = member.eof
+                    left = member.unused_data if ended else member.unconsumed_tail
+                    rest, piece = rest[len(piece) - len(left):], memoryview(left)
+            if not ended:
+                return "unexpected end of file"
+    except zlib.error as error:
+        return str(error)
+    return None
+
+
+def check_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz") -> DataFrame:
+    """Every delivered file under ``root`` with the error that unpacking it gives (null if none).
+
+    Only damage to the file's own bytes is reported; a storage error fails the job.
+    A file must be under 2 GiB packed, Spark's limit for one value."""
+    def check(batches):
+        for batch in batches:
+            errors = [_gzip_error(content.as_buffer()) for content in batch.column("content")]
+            yield pa.RecordBatch.from_arrays([batch.column("file_path"), pa.array(errors, pa.string())],
+                                             ["file_path", "error"])
+
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(root))
+    return (files.select(F.col("_metadata.file_path").alias("file_path"), "content")
+            .mapInArrow(check, "file_path string, error string"))
+
+
 def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz",
-                    skip_damaged: bool = False) -> DataFrame:
+                    damaged: DataFrame | None = None) -> DataFrame:
     """All lines of the delivery files under ``root`` (any depth) as
     (file_path, line_no, value).
 
-    A file that cannot be read fails the job.  With ``skip_damaged`` its lines
-    up to the error are kept and the job goes on; Spark then also takes passing
-    storage errors for damage, so use it only on a delivery known to be damaged.
+    A file that cannot be read fails the job, unless ``damaged`` (see
+    ``check_work_files``) lists it by ``file_path``; listed files are not opened.
     An empty folder gives no rows.  line_no is the 1-based position in the file: a gzip
     file is read whole by one task in line order, so the position is the row
     id minus the file's first row id (hence only gzip patterns are accepted).
@@ -40,8 +79,11 @@ def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz",
         raise ValueError(f"delivered files must be gzip files (*.gz), got pattern {pattern!r}")
     scan = (spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", pattern)
-            .option("ignoreCorruptFiles", str(skip_damaged).lower())
             .text(root))
+    if damaged is not None:
+        # Part of the file listing that the driver holds anyway; the filter drops whole files before they are read.
+        skipped = [r.file_path for r in damaged.select("file_path").collect()]
+        scan = scan.where(~F.col("_metadata.file_path").isin(skipped)) if skipped else scan
     raw = scan.select(F.col("_metadata.file_path").alias("file_path"), "value",
                       F.monotonically_increasing_id().alias("_row"))
     starts = raw.groupBy("file_path").agg(F.min("_row").alias("_first"))

@@ -37,15 +37,19 @@ def test_extract_from_delivered_files(spark, scratch):
     _write_gz(f"{src}/late/blank.jsonl.gz", ["", "  "])
     with open(f"{src}/2024/manifest.json", "w") as f:
         f.write(_work("10.1/x", "ignored") + "\n")
-    # A truncated gzip file: what was decoded before the break is kept, the job goes on.
+    # A truncated gzip file and one of two members: the first is listed, the second read whole.
     good = gzip.compress(("\n".join(_work(f"10.1/t{i}", f"T{i}") for i in range(2000)) + "\n").encode())
     with open(f"{src}/2024/02/cut.jsonl.gz", "wb") as f:
         f.write(good[: len(good) // 2])
+    with open(f"{src}/2024/02/two.jsonl.gz", "wb") as f:
+        f.write(b"".join(gzip.compress((_work(f"10.1/m{i}", "M") + "\n").encode()) for i in (1, 2)))
     out = jobs.run_extract_files(spark, src, os.path.join(scratch, "out"), skip_damaged=True)
     rel = spark.read.parquet(out.relationships)
     dois = {r.doi for r in rel.select("doi").distinct().collect()}
     assert {"10.1/1", "10.1/2", "10.1/3"} <= dois and "10.1/x" not in dois
-    assert any(d.startswith("10.1/t") for d in dois)
+    assert "10.1/m1" in dois and "10.1/m2" in dois and not any(d.startswith("10.1/t") for d in dois)
+    (bad,) = spark.read.parquet(os.path.join(scratch, "out", "damaged_files")).collect()
+    assert bad.file_path.endswith("2024/02/cut.jsonl.gz") and bad.error
     uniq = {r.affiliation: r.affiliation_hash for r in spark.read.parquet(out.unique_affiliations).collect()}
     assert uniq["Univ A"] == fingerprint_text("Univ A") and "Lab" in uniq
     lines = {(r.file_path.split("/in/")[-1], r.line_no) for r in rel.select("file_path", "line_no").collect()}
