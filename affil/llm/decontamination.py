@@ -1,15 +1,14 @@
-"""Documents that contain or paraphrase benchmark items, by latent semantic retrieval.
+"""Documents that contain or paraphrase benchmark items, by the words they share in order.
 
-Passages are short windows of words, weighted by how rare each word is (TF-IDF over
-a hashed vocabulary).  One pass over all documents multiplies the passages'
-Gram matrix by a random one; from that product the leading singular directions
-follow (randomised SVD).  In their space items and passages are short dense
-vectors, and a second pass compares every passage with every item by cosine.
-
-A near vector is only a candidate.  It counts if the longest common subsequence of
-words covers most of the item, or a fair part of it with the item's answer, its last
+An item counts where the longest common subsequence of its words and a stretch of the
+document covers most of the item, or a fair part of it with the item's answer, its last
 sentence: so reordered or reworded items are found while texts on the same subject
 are left alone.
+
+That comparison is dear, so a bound that it can never exceed comes first: how many of the
+item's words the stretch holds at all, each at most as often as the item has it.  Only
+stretches that reach the wanted share by this bound are compared, which loses nothing,
+whatever the length of the item or the place of its words.
 """
 
 from __future__ import annotations
@@ -24,10 +23,13 @@ from pyspark.sql import functions as F
 
 from affil.llm.strings import Substrings, Words, buffer_of, ranges, slices
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
+
+# Hashed vocabulary, words per block, and items whose words are counted at once.
+CELLS, BLOCK, GROUP = 8192, 12, 256
 
-# Hashed vocabulary and words per half passage.
-CELLS, HALF = 8192, 12
+# Most frequent cells of a slice, whose repetitions within a stretch are discounted.
+FREQUENT = 64
 
 # Letters are lower-cased and ASCII punctuation parts words, as blanks do.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -43,106 +45,45 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np
     return words, ids, (ids >> np.uint64(51)).astype(np.int64)
 
 
-def _halves(words: Words, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, text and cells of each half passage; the last of a text may be
+def _blocks(words: Words, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, text and cells of each block of words; the last of a text may be
     short, which the cell after the vocabulary fills up."""
     first = np.cumsum(words.count) - words.count
-    number = -(-words.count // HALF)
+    number = -(-words.count // BLOCK)
     row = np.repeat(np.arange(words.rows), number)
-    start = ranges(np.zeros(words.rows, np.int64), number) * HALF + first[row]
-    place = start[:, None] + np.arange(HALF)
+    start = ranges(np.zeros(words.rows, np.int64), number) * BLOCK + first[row]
+    place = start[:, None] + np.arange(BLOCK)
     inside = place < (first + words.count)[row][:, None]
     return start, row, np.where(inside, cell[np.minimum(place, len(cell) - 1)], CELLS)
 
 
-def _test_matrix(rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """A random matrix with one entry per row, 1 or -1: its column and its sign."""
-    rng = np.random.default_rng(7)
-    return rng.integers(0, rank, CELLS), rng.choice([-1.0, 1.0], CELLS)
-
-
-def _gram_product(rank: int):
-    """Per task: passages holding each cell, and the Gram matrix times the random one."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column, sign = _test_matrix(rank)
-        column, sign = np.append(column, 0), np.append(sign, 0.0)
-        seen, product = np.zeros(CELLS + 1), np.zeros((CELLS + 1) * rank)
-        for batch in batches:
-            data, offsets = buffer_of(batch.column(0))
-            for a, b in slices(offsets, SLICE_BYTES):
-                words, _, cell = _words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                if not len(cell):
-                    continue
-                cells = _halves(words, cell)[2]
-                seen += np.bincount(cells.ravel(), minlength=CELLS + 1)
-                # Every pair of words in a passage: the one's row, the other's column.
-                pairs = (cells * rank)[:, :, None] + column[cells][:, None, :]
-                signs = np.broadcast_to(sign[cells][:, None, :], pairs.shape)
-                product += np.bincount(pairs.ravel(), signs.ravel(), minlength=len(product))
-        table = np.column_stack([seen[:-1], product.reshape(-1, rank)[:-1]]).astype(np.float32).reshape(64, -1)
-        yield pa.RecordBatch.from_pydict({
-            "chunk": np.arange(64, dtype=np.int32), "sums": pa.array([t.tobytes() for t in table], pa.binary())})
-    return run
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, sums in zip(*(c.to_pylist() for c in batch.columns)):
-            total[chunk] = total.get(chunk, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
-    yield pa.RecordBatch.from_pydict({"chunk": pa.array(total, pa.int32()),
-                                      "sums": pa.array([t.tobytes() for t in total.values()], pa.binary())})
-
-
-def latent_space(sums: np.ndarray, rank: int) -> np.ndarray:
-    """Maps a passage's word counts (by cell) to its latent vector, from the summed
-    product of the Gram matrix with the random one."""
-    seen, product = sums[:, 0], sums[:, 1:]
-    if not seen.any():
-        return np.zeros((CELLS, rank), np.float32)
-    weight = np.log1p(seen.sum() / (1 + seen)) ** 2
-    # The weighted Gram matrix, times a test matrix that the weights divide.
-    omega = np.zeros((CELLS, rank))
-    column, sign = _test_matrix(rank)
-    omega[np.arange(CELLS), column] = sign / weight
-    product = product * weight[:, None]
-    shift = 1e-6 * np.linalg.norm(product)
-    product = product + shift * omega
-    core = omega.T @ product
-    value, vector = np.linalg.eigh((core + core.T) / 2)
-    value = np.maximum(value, 1e-9 * value.max(initial=1e-300))
-    left, singular, _ = np.linalg.svd(product @ (vector / np.sqrt(value)), full_matrices=False)
-    return (weight[:, None] * left / np.maximum(singular, 1e-9 * singular.max(initial=1e-300))).astype(np.float32)
-
-
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items as latent vectors and as words."""
+    """Benchmark items as words."""
     ids: list
-    vectors: np.ndarray
     words: list[list[int]]
-    answer: list[int]      # words of the item before its last sentence
-    holds: np.ndarray      # by item and cell: whether a word of the item has that cell
+    answer: list[int]       # words of the item before its last sentence
+    counts: np.ndarray      # by cell and item: how many words of the item have that cell
 
 
-def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-20)
-
-
-def _items(ids: list, texts: list[str], space: np.ndarray) -> Items:
-    vectors, words, answer = [], [], []
+def _items(ids: list, texts: list[str]) -> Items:
+    words, answer = [], []
     count = lambda text: _words(*buffer_of(pa.array([text])))
-    holds = np.zeros((len(ids), CELLS + 1), bool)
+    counts = np.zeros((CELLS + 1, len(ids)), np.int32)
     for i, text in enumerate(texts):
         _, found, cell = count(text)
-        holds[i, cell] = True
-        vectors.append(space[cell].sum(axis=0))
+        np.add.at(counts[:, i], cell, 1)
         words.append(found.tolist())
         body = text.rstrip(" \n.!?")
         last = max(body.rfind(mark) for mark in (". ", "! ", "? ", "\n")) + 1
-        answer.append(len(count(text[:last])[1]) if last else 0)
-    return Items(ids, _unit(np.array(vectors, np.float32).reshape(len(ids), space.shape[1])), words, answer, holds)
+        before = len(count(text[:last])[1]) if last else 0
+        answer.append(before if before < len(found) else 0)
+    return Items(ids, words, answer, counts)
+
+
+def stretch(n: int) -> int:
+    """Words of a document among which an item of ``n`` words is looked for."""
+    return 2 * n + min(n, 2 * BLOCK)
 
 
 def common_words(item: list[int], text: list[int], least: float = 0) -> list[int]:
@@ -154,8 +95,9 @@ def common_words(item: list[int], text: list[int], least: float = 0) -> list[int
     # Bit i is clear where the first i + 1 words have one more word in common.
     full = (1 << len(item)) - 1
     row, rows = full, []
+    text = [word for word in text if word in places]
     for word in text:
-        match = row & places.get(word, 0)
+        match = row & places[word]
         row = ((row + match) | (row - match)) & full
         rows.append(row)
     if len(item) - row.bit_count() < least:
@@ -172,11 +114,68 @@ def common_words(item: list[int], text: list[int], least: float = 0) -> list[int
     return found[::-1]
 
 
-def _matches(items, space, cosine: float, close: float, loose: float):
+def _near(cells: np.ndarray, known: Items, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each item the blocks from which a stretch may have ``least`` of its words in order."""
+    seen = np.bincount(cells.ravel(), minlength=CELLS + 1) * known.counts.any(axis=1)
+    frequent = np.argsort(-seen)[:FREQUENT]
+    slot = np.full(CELLS + 1, FREQUENT)
+    slot[frequent] = np.arange(FREQUENT)
+    place = slot[cells] * len(cells) + np.arange(len(cells))[:, None]
+    repeated = np.zeros((FREQUENT, len(cells) + 1), np.int32)
+    np.cumsum(np.bincount(place.ravel(), minlength=(FREQUENT + 1) * len(cells)).reshape(
+        FREQUENT + 1, -1)[:-1], axis=1, out=repeated[:, 1:])
+    for a in range(0, len(known.ids), GROUP):
+        holds = (known.counts[:, a:a + GROUP] > 0).astype(np.uint8)
+        inside = holds.take(cells[:, 0], axis=0)
+        for k in range(1, BLOCK):
+            inside += holds.take(cells[:, k], axis=0)
+        for i, held in enumerate(np.ascontiguousarray(inside.T), a):
+            n = len(known.words[i])
+            reach = -(-(stretch(n) + BLOCK - 1) // BLOCK)
+            sums = np.zeros(len(held) + reach, np.int32)
+            np.cumsum(held, out=sums[1:len(held) + 1])
+            sums[len(held) + 1:] = sums[len(held)]
+            # Where a text ends earlier, words of the next one only raise the bound.
+            shared = sums[reach:] - sums[:len(held)]
+            at = np.flatnonzero(shared >= np.int32(np.ceil(least * n)))
+            own = np.flatnonzero(known.counts[frequent, i])
+            shared = shared[at]
+            for here, most in zip(repeated[own], known.counts[frequent[own], i]):
+                shared -= np.maximum(here.take(at + reach, mode="clip") - here.take(at) - most, 0)
+                enough = shared >= least * n
+                at, shared = at[enough], shared[enough]
+            yield i, at
+
+
+def _common_counts(item: list[int], ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Words that ``item``, of 64 words at most, has in common, in order, with ``ids`` from
+    each ``low`` to ``high``: what ``common_words`` does, for all stretches at once."""
+    known, which = np.unique(np.array(item, np.uint64), return_inverse=True)
+    bits = np.zeros(len(known) + 1, np.uint64)
+    np.bitwise_or.at(bits, which, np.uint64(1) << np.arange(len(item), dtype=np.uint64))
+    place = low + np.arange((high - low).max(initial=0))[:, None]
+    words = ids.take(place, mode="clip")
+    at = np.searchsorted(known, words)
+    at[(known.take(at, mode="clip") != words) | (place >= high)] = len(known)
+    row = np.full(len(low), ~np.uint64(0))
+    for match in bits[at]:
+        match &= row
+        row = (row + match) | (row ^ match)
+    return np.bitwise_count(~row)
+
+
+def _together(answer: list[int], text: list[int], share: float) -> bool:
+    """Whether ``share`` of the answer stands in order among twice as many words: common
+    words strewn over a longer text come in any order by chance."""
+    step = -(-len(answer) // 4)
+    return any(common_words(answer, text[k:k + 2 * len(answer) + step - 1], share * len(answer))
+               for k in range(0, len(text), step))
+
+
+def _matches(items, close: float, loose: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = items.value
-        project = np.vstack([space.value, np.zeros_like(space.value[:1])])
-        size = np.array([min(len(w), 2 * HALF) for w in known.words])
+        least = min(close, loose)
         for batch in batches:
             data, offsets = buffer_of(batch.column(1))
             doc = batch.column(0).to_pylist()
@@ -184,61 +183,48 @@ def _matches(items, space, cosine: float, close: float, loose: float):
                 words, ids, cell = _words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 if not len(cell) or not known.ids:
                     continue
-                start, row, cells = _halves(words, cell)
-                half = project[cells[:, 0]]
-                for k in range(1, HALF):
-                    half += project[cells[:, k]]
-                next_ = np.append(np.where(row[1:] == row[:-1], np.arange(1, len(row)), -1), -1)
-                whole = half + np.where((next_ >= 0)[:, None], half[next_], 0)
-                passage, item = np.nonzero(_unit(whole) @ known.vectors.T >= cosine)
-                # Candidates whose passage has too few of the item's words need no alignment.
-                shared = known.holds[item[:, None], cells[passage]].sum(axis=1)
-                shared += np.where(next_[passage] >= 0, known.holds[item[:, None], cells[next_[passage]]].sum(axis=1), 0)
-                enough = shared >= 0.8 * loose * size[item]
-                passage, item = passage[enough], item[enough]
+                start, row, cells = _blocks(words, cell)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 first = np.cumsum(words.count) - words.count
-                for p, i in zip(passage.tolist(), item.tolist()):
-                    r, n = int(row[p]), len(known.words[i])
-                    low = max(int(first[r]), int(start[p]) - n)
-                    high = min(int(first[r] + words.count[r]), int(start[p]) + 2 * HALF + n)
-                    common = common_words(known.words[i], ids[low:high].tolist(), loose * n)
-                    share = len(common) / n
-                    told = sum(c >= known.answer[i] for c in common) / (n - known.answer[i])
-                    if share >= close or share >= loose and told >= close:
-                        best[r, i] = max(best.get((r, i), (0.0, 0)), (share, -(low - int(first[r]))))
+                for i, blocks in _near(cells, known, least):
+                    item, answer = known.words[i], known.answer[i]
+                    n = len(item)
+                    step = min(BLOCK, -(-n // 2))
+                    low, end = start[blocks], (first + words.count)[row[blocks]]
+                    high = np.minimum(end, low + stretch(n) + BLOCK - 1)
+                    if n <= 64:
+                        enough = _common_counts(item, ids, low, high) >= least * n
+                        blocks, low, high = blocks[enough], low[enough], high[enough]
+                    for r, p, q in zip(row[blocks].tolist(), low.tolist(), high.tolist()):
+                        for k in range(p, q, step)[:-(-BLOCK // step)]:
+                            text = ids[k:min(q, k + stretch(n) + step - 1)].tolist()
+                            share = len(common_words(item, text, least * n)) / n
+                            if share > best.get((r, i), (0.0, 0))[0] and (
+                                    share >= close or share >= loose and _together(item[answer:], text, close)):
+                                best[r, i] = share, k - int(first[r])
                 if best:
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array([doc[a + r] for r, _ in best], pa.int64()),
                         "item_id": pa.array([known.ids[i] for _, i in best], pa.int64()),
-                        "share": [s for s, _ in best.values()], "near_word": [-w for _, w in best.values()]})
+                        "share": [s for s, _ in best.values()], "near_word": [w for _, w in best.values()]})
     return run
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                 item_id: str = "item_id", rank: int = 64, cosine: float = 0.5, close: float = 0.75,
-                 loose: float = 0.5) -> DataFrame:
+                 item_id: str = "item_id", close: float = 0.75, loose: float = 0.5) -> DataFrame:
     """``doc_id``, ``item_id``, ``share`` (of the item's words found in order) and
     ``near_word`` (where to look) of every document that holds a benchmark item.
 
     An item counts with ``close`` of its words, or with ``loose`` of them and ``close``
-    of its last sentence.  The benchmark is a small table that every task holds; its
+    of its last sentence, which then must stand together.  The benchmark is a small table that every task holds; its
     items without words match nothing, as do null and empty texts.  Repeated rows are
     reported each; other columns are not used.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    rows = (source.select("text").mapInArrow(_gram_product(rank), "chunk int, sums binary")
-            .repartition("chunk").mapInArrow(_added, "chunk int, sums binary").collect())
-    sums = np.zeros((64, CELLS // 64 * (rank + 1)))
-    for r in rows:
-        sums[r.chunk] = np.frombuffer(r.sums)
-    space = latent_space(sums.reshape(CELLS, rank + 1), rank)
     known = [(r[0], r[1]) for r in benchmark.select(F.col(item_id).cast("long"), F.col(text)).distinct().collect()
              if r[1] and len(_words(*buffer_of(pa.array([r[1]])))[1])]
-    items = _items([i for i, _ in known], [t for _, t in known], space)
-    send = spark.sparkContext.broadcast
-    return source.mapInArrow(_matches(send(items), send(space), cosine, close, loose),
+    items = docs.sparkSession.sparkContext.broadcast(_items([i for i, _ in known], [t for _, t in known]))
+    return source.mapInArrow(_matches(items, close, loose),
                              "doc_id long, item_id long, share double, near_word long")
 
 

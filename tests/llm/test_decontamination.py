@@ -2,7 +2,9 @@ import os
 import random
 from functools import lru_cache
 
-from affil.llm.decontamination import common_words, contaminated, contaminated_documents
+import numpy as np
+
+from affil.llm.decontamination import _common_counts, common_words, contaminated, contaminated_documents
 
 
 def test_longest_common_subsequence():
@@ -27,7 +29,7 @@ def test_finds_every_document_that_quotes_an_item(spark):
     items = spark.read.parquet(f"{folder}/benchmark.parquet").collect()
     quoted = {(d.doc_id, i.item_id) for d in docs for i in items if i.text in (d.text or "")}
     found = {(r.doc_id, r.item_id) for r in contaminated_documents(spark, folder).collect()}
-    assert quoted and len(quoted & found) >= 0.97 * len(quoted)
+    assert quoted and quoted <= found
     assert len(found - quoted) <= 2 + 0.05 * len(quoted)
 
 
@@ -48,3 +50,40 @@ def test_paraphrases_and_odd_rows(spark):
     found = [(r.doc_id, r.item_id) for r in contaminated(df, benchmark).collect()]
     assert sorted(found, key=str) == [(100, 1), (100, 1), (101, 1), (None, 1)]
     assert contaminated(df.limit(0), benchmark).count() == 0 == contaminated(df, benchmark.limit(0)).count()
+
+
+def test_counts_of_many_stretches_equal_those_of_each():
+    rng = random.Random(2)
+    for n in (1, 7, 40, 64):
+        item, text = ([rng.randint(0, 30) for _ in range(k)] for k in (n, 400))
+        low = np.arange(0, 400, 9)
+        high = np.minimum(low + 3 * n, 400)
+        counts = _common_counts(item, np.array(text, np.uint64), low, high)
+        assert counts.tolist() == [len(common_words(item, text[a:b])) for a, b in zip(low, high)]
+
+
+def test_finds_quotes_and_reworded_items_of_any_length(spark):
+    rng = random.Random(8)
+    # Made-up words, a few of them as common as articles are.
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 8))) for _ in range(3000)]
+    text = lambda n: rng.choices(words, [1 / (k + 3) for k in range(len(words))], k=n)
+    items, docs, wanted = [], [(-1, " ".join(text(3000)))], set()
+    for n in (5, 8, 10, 16, 24, 40, 64, 65, 200, 300, 500):
+        for _ in range(8):
+            item, i = text(n), len(items)
+            body = n - n // 5
+            items.append((i, " ".join(item[:body]) + ". " + " ".join(item[body:]) + "."))
+            docs.append((i, " ".join(text(rng.randint(0, 90)) + item + text(rng.randint(0, 90)))))
+            wanted.add((i, i))
+            if n >= 16:
+                for k in rng.sample(range(body), int(0.45 * n)):
+                    item[k] = "other"
+                docs.append((1000 + i, " ".join(text(rng.randint(0, 90)) + item + text(rng.randint(0, 90)))))
+                wanted.add((1000 + i, i))
+    found = {(r.doc_id, r.item_id) for r in contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert wanted <= found
+    # Half of a very short item stands in many texts by chance.
+    short = {i for i, item in items if len(item.split()) < 16}
+    assert not [pair for pair in found - wanted if pair[1] not in short]
