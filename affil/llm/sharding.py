@@ -1,9 +1,11 @@
 """Sharding of documents by size, copies of a text always together.
 
 Texts are dealt to a fixed number of ordered buckets by their hash, so equal texts
-share a bucket and a bucket is never split.  The shards are contiguous runs of
-buckets whose largest is as small as possible: a binary search finds the least
-capacity with which filling shards greedily needs no more than the wanted number.
+share a bucket and a bucket is never split.  A bucket larger than an equal share,
+as a text with very many copies makes it, is a shard of its own.  The other shards are
+contiguous runs of the other buckets whose largest is as small as possible: a binary
+search finds the least capacity with which filling shards greedily needs no more than
+the wanted number.
 
 Only the buckets' sizes reach the driver, a table of fixed length at any scale.
 """
@@ -44,13 +46,32 @@ def least_capacity_cuts(sizes: list[int], shards: int) -> list[int]:
     return cuts + [len(sizes)] * (shards - len(cuts))
 
 
+def shards_of(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each bucket.  Buckets larger than an equal share of what the shards
+    before them leave come first, one to a shard, so that they do not set the capacity
+    of the others."""
+    shard_of, alone, left = [0] * len(sizes), 0, sum(sizes)
+    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    while alone < len(order) and sizes[order[alone]] * (shards - alone) > left:
+        shard_of[order[alone]] = alone
+        left -= sizes[order[alone]]
+        alone += 1
+    others = sorted(order[alone:])
+    start = 0
+    for shard, end in enumerate(least_capacity_cuts([sizes[i] for i in others], shards - alone), alone):
+        for i in others[start:end]:
+            shard_of[i] = shard
+        start = end
+    return shard_of
+
+
 def shard_documents(docs: DataFrame, shards: int = 24, text: str = "text", doc_id: str = "doc_id",
                     buckets: int = 65536) -> DataFrame:
     """``doc_id``, ``size`` (UTF-8 bytes and 8 for the row), ``text_crc32``, ``shard`` from
     0 and ``slot`` (gapless from 0 in each shard) of every row of ``docs``.
 
-    Shard sizes are as equal as whole buckets allow; a text with very many copies
-    is one group and may fill a shard alone.  A null text counts as an empty one.
+    Shard sizes are nearly equal, except that a text whose copies exceed an equal share
+    fills a larger shard alone; the others share the rest equally.  A null text counts as an empty one.
     Repeated rows and rows without an id are placed like others; other columns
     are not used.
     """
@@ -62,13 +83,9 @@ def shard_documents(docs: DataFrame, shards: int = 24, text: str = "text", doc_i
         F.pmod(F.xxhash64(words), F.lit(buckets)).cast("int").alias("bucket")), "document-sizes")
     groups = rows.groupBy("bucket").agg(F.sum("size").alias("size"), F.count("*").alias("rows")
                                         ).orderBy("bucket").collect()
-    cuts = least_capacity_cuts([g["size"] for g in groups], shards)
-    shard_of, shard = [], 0
-    for i, g in enumerate(groups):
-        while i >= cuts[shard]:
-            shard += 1
-        shard_of.append((g["bucket"], shard, -(-g["rows"] // SLOT_ROWS)))
-    plan = docs.sparkSession.createDataFrame(shard_of, "bucket int, shard int, parts int")
+    plan = [(g["bucket"], shard, -(-g["rows"] // SLOT_ROWS))
+            for g, shard in zip(groups, shards_of([g["size"] for g in groups], shards))]
+    plan = docs.sparkSession.createDataFrame(plan, "bucket int, shard int, parts int")
     # At most `buckets` rows of 12 bytes.
     placed = rows.join(F.broadcast(plan), "bucket").withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "size"), "parts"))

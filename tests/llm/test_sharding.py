@@ -39,3 +39,26 @@ def test_every_row_has_a_place(spark, monkeypatch):
         assert sorted(r.slot for r in members) == list(range(len(members)))
         assert abs(sum(r.size for r in members) - total / 7) < 0.15 * total / 7
     assert sharding.shard_documents(df.limit(0), 7).count() == 0
+
+
+def test_large_texts_leave_the_other_shards_equal(spark):
+    rng = random.Random(3)
+    for large in ([0.1], [0.34], [0.3, 0.05, 0.041], [0.9]):
+        sizes = [rng.randint(50, 150) for _ in range(20000)]
+        total = sum(sizes) / (1 - sum(large))
+        for part in large:
+            sizes.insert(rng.randint(0, len(sizes)), int(part * total))
+        filled = [0] * 24
+        for size, shard in zip(sizes, sharding.shards_of(sizes, 24)):
+            filled[shard] += size
+        others = sorted(filled)[:-len(large)]
+        assert min(others) > 0.9 * max(others)
+    assert sharding.shards_of([5], 3) == [0] and sharding.shards_of([0, 0], 1) == [0, 0]
+
+    docs = [(i, f"text number {i}") for i in range(4000)] + [(i, "one text of many copies") for i in range(4000, 5500)]
+    shards = defaultdict(list)
+    for r in sharding.shard_documents(spark.createDataFrame(docs, "doc_id long, text string"), 7).collect():
+        shards[r.shard].append(r)
+    sizes = sorted(sum(r.size for r in members) for members in shards.values())
+    assert len(sizes) == 7 and sizes[0] > 0.9 * sizes[-2]
+    assert all(sorted(r.slot for r in members) == list(range(len(members))) for members in shards.values())
