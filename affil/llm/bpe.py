@@ -2,9 +2,9 @@
 
 A tokenizer first cuts a text into pre-tokens and then encodes each on its own,
 so a worker encodes every distinct pre-token once with the library and looks the
-others up.  Texts that the plain cut below does not cover (characters outside
-Latin-1, or strings that look like special tokens) go to the library whole, so
-the ids are always the library's.
+others up.  The plain cut below covers Latin-1 texts; others are cut by the library.
+Texts with strings that look like special tokens go to the library whole, so the ids
+are always the library's.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ _CUTS = {
 # Latin-1 bytes as themselves, the others as the characters from 256 on.
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _VISIBLE = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
+_HIDDEN = {c: b for b, c in _VISIBLE.items()}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -73,13 +74,16 @@ class Encoder:
 
     def pre_tokens(self, text: str) -> list[str] | None:
         """The pre-tokens of ``text``, or None where only the library can tell."""
+        if "<|" in text and any(s in text for s in self.special):
+            return None
         if not text.isascii():
             try:
                 text.encode("latin-1")
             except UnicodeEncodeError:
-                return None
-        if "<|" in text and any(s in text for s in self.special):
-            return None
+                if self.lower:
+                    text = self.tokenizer.normalizer.normalize_str(text)
+                return [piece.translate(_HIDDEN).encode("latin-1").decode()
+                        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return self.cut(text.lower() if self.lower else text)
 
     def ids(self, text: str | None) -> bytes:

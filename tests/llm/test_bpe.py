@@ -23,3 +23,12 @@ def test_ids_equal_the_library(name):
 
 def test_null_has_no_ids():
     assert Encoder(tokenizer_file("byte_bpe_50k.json")).ids(None) == b""
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_of_any_script_have_pre_tokens(name):
+    coder = Encoder(tokenizer_file(name))
+    for text in ("“Don’t” — said 12 times…", "Привет, мир! 世界 2024", "naïve İé́ 😀 Σας"):
+        pieces = coder.pre_tokens(text)
+        assert len(pieces) > 3
+        assert sum(map(coder.count, pieces)) == len(coder.tokenizer.encode(text, add_special_tokens=False).ids)
