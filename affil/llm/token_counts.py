@@ -54,7 +54,7 @@ def _piece_sizes(path: str):
 
 def _rare_pieces(path: str, sizes):
     """Per document one row with what is known of its count, under a key that no
-    pre-token equals, and a row for each distinct pre-token left to look up."""
+    pre-token equals, as none has a space after a digit, and a row for each distinct pre-token left to look up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, known = encoder(path), sizes.value
@@ -73,7 +73,7 @@ def _rare_pieces(path: str, sizes):
                 ids.append([doc_id, *others])
                 n_bytes.append([len(text.encode()), *others])
                 rows.append([number] * (len(rare) + 1))
-                pieces.append([f" {number}", *rare])
+                pieces.append([f"{number} ", *rare])
                 counts.append([total, *(rare.values() if rare else ())])
             flat = chain.from_iterable
             yield pa.RecordBatch.from_pydict({

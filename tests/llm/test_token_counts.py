@@ -17,3 +17,14 @@ def test_counts_equal_the_library(spark):
         got = count_tokens(df, path, frequent=frequent).collect()
         assert sorted((-1 if r.doc_id is None else r.doc_id or -1, r.n_bytes, r.n_tokens) for r in got) == want
     assert count_tokens(df.limit(0), path).count() == 0
+
+
+def test_numbers_in_texts_do_not_change_counts(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Encoder(path).tokenizer
+    # Rows are numbered from a multiple of 2**33 in each partition.
+    numbers = " ".join(str((part << 33) + k) for part in range(3) for k in range(20))
+    docs = [(i, f"row {i} of {numbers}") for i in range(30)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.n_tokens for r in count_tokens(df, path, frequent=4).collect()}
+    assert got == {i: len(library.encode(t).ids) for i, t in docs}
