@@ -2,7 +2,7 @@
 
 Records arrive as JSON objects that hold a prompt and its answer, an instruction
 with input and output, or a list of messages.  The set of nested field names of a
-record, hashed, is the fingerprint of its layout; a table maps each known
+record that some layout uses, hashed, is the fingerprint of its layout; a table maps each known
 fingerprint to a declaration of which fields are whose turn.  Turns are then
 written in one template:
 
@@ -60,14 +60,30 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-BY_FINGERPRINT = {fingerprint(paths): turns for paths, turns in LAYOUTS}
-# A conversation without messages.
-BY_FINGERPRINT |= {fingerprint([f"{turns[0]}[]"]): turns for _, turns in LAYOUTS if isinstance(turns, tuple)}
+class Layouts:
+    """Declared layouts by fingerprint."""
 
+    def __init__(self, layouts: list):
+        # The second kind is a conversation without messages.
+        known = [*layouts, *(((f"{turns[0]}[]",), turns) for _, turns in layouts if isinstance(turns, tuple))]
+        self.turns = {fingerprint(paths): turns for paths, turns in known}
+        self.fields = sorted({path for paths, _ in known for path in paths})
 
-def turns_of(record: object) -> list[tuple[str, str]] | None:
+    def used(self, path: str) -> bool:
+        """Whether a layout uses the field; a value of another shape in it makes another layout."""
+        return any(path == f or not f.endswith("[]") and path.startswith((f"{f}.", f"{f}[]")) for f in self.fields)
+
+    def of(self, record: object):
+        """How ``record`` becomes turns; fields that no layout uses do not matter."""
+        return self.turns.get(fingerprint(filter(self.used, field_paths(record))))
+
+
+KNOWN = Layouts(LAYOUTS)
+
+
+def turns_of(record: object, layouts: Layouts = KNOWN) -> list[tuple[str, str]] | None:
     """(role, text) of each turn, or None if the layout is unknown."""
-    turns = BY_FINGERPRINT.get(fingerprint(field_paths(record)))
+    turns = layouts.of(record)
     if turns is None or not isinstance(record, dict):
         return None
     if isinstance(turns, tuple):
@@ -119,9 +135,9 @@ _CHAT = pa.schema([("record_id", pa.int64()), ("chat", pa.string()), ("loss_span
     [("start", pa.int64()), ("end", pa.int64())])))])
 
 
-def _format_record(record_id, record):
+def _format_record(record_id, record, layouts: Layouts = KNOWN):
     try:
-        turns = turns_of(json.loads(record)) if record else None
+        turns = turns_of(json.loads(record), layouts) if record else None
     except ValueError:
         turns = None
     if turns is None:
@@ -130,15 +146,17 @@ def _format_record(record_id, record):
     return {"record_id": record_id, "chat": chat, "loss_spans": [{"start": a, "end": b} for a, b in spans]}
 
 
-def format_chats(records: DataFrame, record_id: str, record: str) -> DataFrame:
-    """``record_id``, ``chat`` and ``loss_spans`` of every JSON record.
+def format_chats(records: DataFrame, record_id: str, record: str, layouts: list = LAYOUTS) -> DataFrame:
+    """``record_id``, ``chat`` and ``loss_spans`` of every JSON record in one of
+    ``layouts``, declared as in ``LAYOUTS``.
 
     Records that are null, no JSON object or of an unknown layout have a null
     ``chat``, so that their layouts can be listed.  A null text or role is empty.
     Repeated records are formatted each; other columns are not used.
     """
+    known = Layouts(layouts)
     return records.select(F.col(record_id).cast("long"), F.col(record)).mapInArrow(
-        _by_record(_format_record, _CHAT),
+        _by_record(lambda key, value: _format_record(key, value, known), _CHAT),
         "record_id long, chat string, loss_spans array<struct<start long, end long>>")
 
 

@@ -48,3 +48,18 @@ def test_unreadable_records_are_kept_without_a_chat(spark):
     rows = [(1, "{"), (2, None), (3, json.dumps({"odd": 1})), (None, json.dumps({"prompt": None, "response": 5}))]
     got = {r.record_id: r.chat for r in c.format_chats(spark.createDataFrame(rows, "id long, r string"), "id", "r").collect()}
     assert got == {1: None, 2: None, 3: None, None: "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\n5<|im_end|>\n"}
+
+
+def test_more_fields_and_declared_layouts(spark):
+    # Made-up records.
+    records = [(1, '{"id": 7, "source": "x", "prompt": "a", "response": "b"}'),
+               (2, '{"messages": [{"role": "user", "content": "a", "name": "n"}, {"role": "assistant", "content": "b"}]}'),
+               (3, '{"ask": "a", "reply": "b"}'),
+               (4, '{"prompt": "a", "response": {"text": "b"}}')]
+    df = spark.createDataFrame(records, "id long, record string")
+    layouts = [*c.LAYOUTS, (("ask", "reply"), [("user", "ask"), ("assistant", "reply")])]
+    known, declared = ({r.record_id: r.chat and c.turns_in(r.chat) for r in rows.collect()} for rows in (
+        c.format_chats(df, "id", "record"), c.format_chats(df, "id", "record", layouts)))
+    turns = [("user", "a"), ("assistant", "b")]
+    assert known == {1: turns, 2: turns, 3: None, 4: None}
+    assert declared == {1: turns, 2: turns, 3: turns, 4: None}
