@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affil.llm.tables import stored
+from affil.llm.tables import batches_of, rows_of, stored
 from affil.session import broadcast_within_limit
 
 # A turn's code: the first half of the SHA-256 of role and text, and the text's UTF-8 bytes.
@@ -107,22 +107,12 @@ _NODE_DDL = ("node string, parent string, depth long, is_root boolean, bytes lon
              "n_children long, n_leaves long, saved_tokens long, parent_conv_id long")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema = _NODE) -> Iterator[pa.RecordBatch]:
-    while block := list(islice(rows, 8192)):
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*block), schema)], schema=schema)
-
-
 def _new_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The nodes of one shard's sorted conversations, each with those that end there."""
     def nodes():
         path: list[list] = []   # the nodes of the current conversation, from the textless one on
         last = ""
-        for turns, conv_id, ends in _rows(batches):
+        for turns, conv_id, ends in rows_of(batches):
             first, shared = not path, 0
             while shared < len(path) - 1 and turns.startswith(last[CODE * shared:CODE * (shared + 1)], CODE * shared):
                 shared += 1
@@ -138,14 +128,14 @@ def _new_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node in path:
             node[3] = True
             yield node[:-1]
-    return _batches(nodes())
+    return batches_of(nodes(), _NODE)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Totals of all nodes of a shard, which come by falling depth; roots stay open and send nothing."""
     def nodes():
         queue = SpillingQueue()
-        for node, parent, depth, is_root, size, conv_id, members, children, leaves, saved, _ in _rows(batches):
+        for node, parent, depth, is_root, size, conv_id, members, children, leaves, saved, _ in rows_of(batches):
             for *_, first, convs, below, spared in queue.take(-depth, node):
                 conv_id = first if conv_id is None else min(conv_id, first)
                 members, children, leaves, saved = members + convs, children + 1, leaves + below, saved + spared
@@ -154,14 +144,14 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if parent is not None:
                     queue.push((1 - depth, parent, node, conv_id, members, leaves, saved))
             yield node, parent, depth, is_root, size, conv_id, members, children, leaves, saved, None
-    return _batches(nodes())
+    return batches_of(nodes(), _NODE)
 
 
 def _name_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gives each node its parent's ``conv_id``; nodes come by rising depth and parent."""
     def nodes():
         queue, parent, above = SpillingQueue(), None, None
-        for row in _rows(batches):
+        for row in rows_of(batches):
             if row[1] != parent:
                 parent, above = row[1], None
                 for _, _, above in queue.take(row[2], parent):
@@ -169,7 +159,7 @@ def _name_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if not row[3] and row[7]:
                 queue.push((row[2] + 1, row[0], row[5]))
             yield *row[:-1], above
-    return _batches(nodes())
+    return batches_of(nodes(), _NODE)
 
 
 def _totals(nodes: DataFrame) -> DataFrame:
@@ -211,20 +201,20 @@ def endings(chats: DataFrame) -> DataFrame:
     """
     def joined(batches):
         def pieces():
-            for node, group in groupby(_rows(batches), key=itemgetter(0)):
+            for node, group in groupby(rows_of(batches), key=itemgetter(0)):
                 ids = (i for _, i in group)
                 while block := list(islice(ids, 1 << 16)):
                     yield node, block[0], ",".join(map(str, block))
-        return _batches(pieces(), pa.schema([("node", pa.string()), ("first", pa.int64()), ("ids", pa.string())]))
+        return batches_of(pieces(), pa.schema([("node", pa.string()), ("first", pa.int64()), ("ids", pa.string())]))
 
     def hashed(batches):
         def digests():
-            for node, group in groupby(_rows(batches), key=itemgetter(0)):
+            for node, group in groupby(rows_of(batches), key=itemgetter(0)):
                 state = hashlib.sha256(next(group)[2].encode())
                 for _, _, ids in group:
                     state.update(f",{ids}".encode())
                 yield node, state.hexdigest()
-        return _batches(digests(), pa.schema([("node", pa.string()), ("ends_sha256", pa.string())]))
+        return batches_of(digests(), pa.schema([("node", pa.string()), ("ends_sha256", pa.string())]))
 
     ends = chats.select(F.sha2(F.array_join("turns", ""), 256).alias("node"), "conv_id")
     pieces = ends.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
