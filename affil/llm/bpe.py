@@ -43,20 +43,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Pieces(dict):
-    """Pre-token -> its ids as little-endian 32-bit integers."""
+    """Pre-token -> its ids as little-endian 32-bit integers.
+
+    Once full it takes no more, so the common ones, which come first, stay."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenize = tokenizer.model.tokenize
+        self.used = self.missed = 0
 
     def tokens(self, piece: str) -> list:
         return self.tokenize(piece.encode().decode("latin-1").translate(_VISIBLE))
 
     def __missing__(self, piece: str) -> bytes:
-        ids = [token.id for token in self.tokens(piece)]
-        if len(self) >= KNOWN_PIECES:
-            self.clear()
-        self[piece] = found = array("I", ids).tobytes()
+        found = array("I", [token.id for token in self.tokens(piece)]).tobytes()
+        if len(self) < KNOWN_PIECES:
+            self[piece] = found
+        else:
+            self.missed += 1
+        return found
+
+    def of(self, pieces: list[str]) -> bytes:
+        found = b"".join(map(self.__getitem__, pieces))
+        self.used += len(pieces)
+        if self.used > 1 << 20:
+            if self.missed * 4 > self.used:
+                # The texts have changed, for example to another language.
+                self.clear()
+            self.used = self.missed = 0
         return found
 
 
@@ -93,7 +107,7 @@ class Encoder:
         pieces = self.pre_tokens(text)
         if pieces is None:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        return self.pieces.of(pieces)
 
     def count(self, piece: str) -> int:
         """Number of tokens of one pre-token."""

@@ -38,11 +38,16 @@ SEGMENT = ("file long, segment long, dictionary_hash string, first_id long, last
 
 def train_dictionary(docs: DataFrame, tokenizer: str, documents: int = 1000,
                      size: int = 65536) -> bytes:
-    """A dictionary for id arrays, from the first 16,384 characters each of
-    ``documents`` documents picked by the hash of their id.  Too few texts to
+    """A dictionary for id arrays, from 16,384 successive characters each of about ``documents``
+    documents; the hash of their id picks them and where the characters begin.  Too few texts to
     train on give an empty dictionary."""
-    sample = (docs.where("text != ''").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-              .select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).collect())
+    # Tasks send only rows in the hash range, so the driver gets no more than it needs.
+    part = documents / max(docs.count(), documents)
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(part * (1 << 32))
+    room = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), room).cast("int") + 1
+    sample = (docs.where(picked & (F.col("text") != "")).limit(2 * documents)
+              .select(F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("text")).collect())
     ids = encoder(tokenizer).ids
     arrays = [ids(r.text) for r in sample]
     try:

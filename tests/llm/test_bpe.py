@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from affil.llm import bpe
 from affil.llm.bpe import Encoder, tokenizer_file
 
 PARTS = ["the", "The", " ", "  ", "\n", "\t", "\r\n", "don't", "we'LL", "'s", "''re", "é", "Ñandú", "ß", "µ", "º",
@@ -32,3 +33,16 @@ def test_texts_of_any_script_have_pre_tokens(name):
         pieces = coder.pre_tokens(text)
         assert len(pieces) > 3
         assert sum(map(coder.count, pieces)) == len(coder.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_a_full_memory_of_pieces_keeps_ids_right(monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_PIECES", 50)
+    coder, rng = Encoder(tokenizer_file("byte_bpe_50k.json")), random.Random(4)
+    for alphabet in ("abcdefgh", "стуфхцч"):
+        for _ in range(120):
+            text = " ".join("".join(rng.choice(alphabet) for _ in range(3)) for _ in range(10_000 if _ > 60 else 5))
+            if rng.random() < 0.1:
+                assert np.frombuffer(coder.ids(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+            else:
+                coder.ids(text)
+            assert len(coder.pieces) <= 50
