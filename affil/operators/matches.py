@@ -40,19 +40,16 @@ def latest_match(lines: DataFrame, with_hash: bool = True) -> DataFrame:
 
 
 def upsert_matches(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge new match lines into a current match table keyed by affiliation.
+    """Merge match lines into a table with one winning line per affiliation.
 
-    ``current`` holds (affiliation, ror_id, run_id, line_no) of the winning
-    lines so far; ``incoming`` holds new lines.  The result has the same
-    columns, with the later line winning per affiliation.  Applying it run by
-    run gives the same table as ``latest_match`` over all lines.
+    Both hold affiliation, ror_id, run_id and line_no; the result has the columns of ``current``,
+    with the later line winning per affiliation.  Applying it run by run gives the same
+    table as ``latest_match`` over all lines.
     """
-    cols = ["affiliation", "ror_id", "run_id", "line_no"]
-    both = current.select(*cols).unionByName(well_formed_matches(incoming).select(*cols))
-    order = F.struct("run_id", "line_no")
-    return (both.groupBy("affiliation")
-            .agg(F.max_by(F.struct("ror_id", "run_id", "line_no"), order).alias("_m"))
-            .select("affiliation", "_m.ror_id", "_m.run_id", "_m.line_no"))
+    cols = current.columns
+    both = current.unionByName(well_formed_matches(incoming).select(*cols))
+    return (both.groupBy("affiliation").agg(F.max_by(F.struct(*cols), F.struct("run_id", "line_no")).alias("_m"))
+            .select("_m.*"))
 
 
 def match_changes(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from affil.operators import matches
 from affil.plans.common import current_matches, relationships, table
 from affil.plans.extract import unique_strings
+from affil.session import new_job_dir
+from affil.sources.match_table import MatchTable
 
 
 def latest_match(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -15,6 +17,20 @@ def latest_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_matches(spark, base_dir)
 
 
+def match_table_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each lookup run changed in the current match table, into which the runs are merged one by one."""
+    lines = table(spark, base_dir, "matched_lines")
+    kept = MatchTable(spark, new_job_dir(spark, "match-table"))
+    report = []
+    # One merge per lookup run.
+    for run_id in sorted(r.run_id for r in lines.select("run_id").distinct().collect()):
+        merged = kept.merge(lines.where(F.col("run_id") == run_id))
+        size = kept.current().agg(F.count(F.lit(1)), F.countDistinct("ror_id")).first()
+        report.append((run_id, merged.inserted, merged.changed, merged.confirmed, merged.malformed, *size))
+    return spark.createDataFrame(report, "run_id int, inserted bigint, changed bigint, confirmed bigint, "
+                                         "malformed bigint, strings bigint, organisations bigint")
+
+
 def match_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strings whose matched organisation changed between runs."""
     return matches.match_changes(table(spark, base_dir, "matched_lines")).select(
