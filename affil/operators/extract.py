@@ -106,9 +106,9 @@ def parse_works(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parsed.select(*keep, "v", work_doi(F.col("v")).alias("doi"))
 
 
-def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Every line with ``reason``: null when it gives a work with a DOI, else
-    'blank', 'malformed', 'not_object' or 'no_doi' (first that applies)."""
+def read_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parse each line once to ``v`` (JSON objects only), ``doi`` and ``reason``: null when the line gives a
+    work with a DOI, else 'blank', 'malformed', 'not_object' or 'no_doi' (first that applies)."""
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in lines.columns]
     value = F.col("value")
     first, last = _first_char(value), _last_char(value)
@@ -123,13 +123,43 @@ def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
         opens_object.alias("_object"),
     )
     with_doi = staged.select(
-        *keep, "_blank", "_json", "_object",
+        *keep, "_blank", "_json", F.when(F.col("_object"), F.col("_json")).alias("v"),
         F.when(F.col("_object"), work_doi(F.col("_json"))).alias("doi"))
     reason = (F.when(F.col("_blank"), "blank")
               .when(F.col("_json").isNull(), "malformed")
-              .when(~F.col("_object"), "not_object")
+              .when(F.col("v").isNull(), "not_object")
               .when(F.col("doi").isNull(), "no_doi"))
-    return fence(with_doi.select(*keep, "doi", reason.alias("reason")), "reason")
+    return with_doi.select(*keep, "v", "doi", reason.alias("reason"))
+
+
+def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every line with its ``doi`` and ``reason`` (see ``read_lines``)."""
+    return fence(read_lines(lines, keep).drop("v"), "reason")
+
+
+# What extracted rows are: relationship rows, or lines that give no work.
+RELATIONSHIPS, QUARANTINED = "relationships", "quarantined_lines"
+
+
+def extracted_rows(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Relationship rows and the lines that give no work with a DOI, from one parse of each line.
+
+    ``table`` tells them apart.  A quarantined line has its ``reason``, or the ``error`` that ended the reading
+    of its file where ``lines`` carries one; a relationship row has ``has_id``, whether its source gives an id.
+    """
+    extra = ["error"] if "error" in lines.columns else []
+    works = read_lines(lines, keep=[*keep, *extra])
+    if extra:
+        works = works.withColumn("reason", F.when(F.col("error").isNotNull(), "unreadable").otherwise(F.col("reason")))
+    elements = affiliation_elements(works, keep=[*keep, *extra, "reason"], keep_lines=True)
+    is_row = F.coalesce(F.col("affiliation") != "", F.lit(False))
+    found = elements.where(is_row | F.col("reason").isNotNull()).select(
+        *[c for c in RELATIONSHIP_COLUMNS if c in elements.columns], existing_id(F.col("aff")).alias("existing_ror_id"),
+        fingerprint(F.col("affiliation")).alias("affiliation_hash"), *keep, "reason", *extra)
+    return found.select(
+        *RELATIONSHIP_COLUMNS, *keep, "reason", *extra,
+        F.when(F.col("reason").isNull(), RELATIONSHIPS).otherwise(QUARANTINED).alias("table"),
+        F.when(F.col("reason").isNull(), F.col("existing_ror_id").isNotNull()).alias("has_id"))
 
 
 def affiliation_elements(works: DataFrame, keep: list[str] | None = None,

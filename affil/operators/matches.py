@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affil import session
 from affil.functions.fingerprint import fingerprint
 
 
@@ -77,9 +78,21 @@ def processed_fingerprints(matched: DataFrame, failed: DataFrame) -> DataFrame:
             .distinct())
 
 
-def pending(unique: DataFrame, processed: DataFrame) -> DataFrame:
-    """Unique strings whose fingerprint has not been processed."""
-    return unique.join(processed.select("affiliation_hash"), "affiliation_hash", "left_anti")
+# Bytes of one fingerprint in a broadcast table, with its row's overhead.
+FINGERPRINT_ROW_BYTES = 64
+
+
+def pending(unique: DataFrame, processed: DataFrame, rows: int | None = None) -> DataFrame:
+    """Unique strings whose fingerprint has not been processed.
+
+    Processed fingerprints grow with every run.  When ``rows``, the number of ``unique`` strings, is known
+    and they fit the broadcast limit, the strings go to the processed fingerprints: those are only
+    scanned where they lie, and what is shuffled does not exceed the strings asked about.
+    """
+    done = processed.select("affiliation_hash")
+    if rows is not None and rows * FINGERPRINT_ROW_BYTES <= session.BROADCAST_LIMIT_BYTES:
+        done = done.join(F.broadcast(unique.select("affiliation_hash")), "affiliation_hash", "left_semi").distinct()
+    return unique.join(done, "affiliation_hash", "left_anti")
 
 
 def result_conflicts(matched: DataFrame, failed: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from affil.functions.fingerprint import fingerprint
 from affil.functions.text import folded_text
 from affil.operators.matches import well_formed_matches
 from affil.operators.registry import with_name
+from affil.operators.sketches import heavy_hitters
 
 SCHEME = "ROR"
 SCHEME_URI = "https://ror.org"
@@ -42,9 +43,11 @@ def existing_assignments(rel: DataFrame, names: DataFrame) -> DataFrame:
         "doi", "author_idx", "author_name", "affiliation", "ror_id", "ror_name")
 
 
-def existing_aggregated(rel: DataFrame, names: DataFrame) -> DataFrame:
+def existing_aggregated(rel: DataFrame, names: DataFrame, strings: DataFrame | None = None) -> DataFrame:
     """Count of rows per (fingerprint, existing id), labelled and named.
 
+    ``strings`` may hold the distinct strings of all rows; ``rel`` then needs only those with an id.
+
     Rows are first counted per (affiliation string, existing id) with
     map-side partial aggregation, so a hot string or id is reduced before
     any shuffle and the fingerprint runs once per group instead of once per
@@ -55,6 +58,8 @@ def existing_aggregated(rel: DataFrame, names: DataFrame) -> DataFrame:
     per_string = (rel.groupBy("affiliation", "existing_ror_id")
                   .agg(F.count(F.lit(1)).alias("_n"))
                   .withColumn("affiliation_hash", fingerprint(F.col("affiliation"))))
+    if strings is not None:
+        per_string = per_string.unionByName(strings.select("affiliation", "affiliation_hash"), allowMissingColumns=True)
     label = F.min("affiliation").over(Window.partitionBy("affiliation_hash"))
     labelled = per_string.withColumn("_label", label)
     counts = (labelled.where(F.col("existing_ror_id").isNotNull())
@@ -65,20 +70,39 @@ def existing_aggregated(rel: DataFrame, names: DataFrame) -> DataFrame:
         "affiliation", "affiliation_hash", "ror_id", "ror_name", "count")
 
 
-def enriched_flat(rel: DataFrame, current: DataFrame, keep: list[str] | None = None) -> DataFrame:
+# Tasks that the rows of one frequent string are dealt to.
+DEALT_TO = 1024
+
+
+def frequent_strings(rel: DataFrame, share: float = 0.001) -> DataFrame:
+    """The strings that hold at least ``share`` of the rows, so at most 1/``share`` and a few below it."""
+    return heavy_hitters(rel.select("affiliation"), "affiliation", share=share, error=share / 2).select("affiliation")
+
+
+def enriched_flat(rel: DataFrame, current: DataFrame, keep: list[str] | None = None,
+                  frequent: DataFrame | None = None) -> DataFrame:
     """Rows without a source id whose affiliation string has a current match.
 
     ``current`` has one row per affiliation, so the inner join keeps the row
-    count of the matched side.  A hot affiliation string on the large side is
-    split by adaptive skew handling (or the match table is broadcast when
-    its measured size allows).
+    count of the matched side.  ``frequent`` may name the strings with a large share of the rows (see
+    ``frequent_strings``): their matches are sent to all tasks, and their rows are dealt evenly
+    instead of meeting in one task.
     """
-    keep = keep or []
+    columns = ["doi", "author_idx", "author_name", "affiliation_idx", "affiliation", *(keep or [])]
     m = current.select("affiliation", "ror_id")
-    rows = unassigned_rows(rel).select(
-        "doi", "author_idx", "author_name", "affiliation_idx", "affiliation", *keep)
-    return rows.join(m, "affiliation").select(
-        "doi", "author_idx", "author_name", "affiliation_idx", "affiliation", "ror_id", *keep)
+    rows = unassigned_rows(rel).select(*columns)
+    if frequent is None:
+        joined = rows.join(m, "affiliation")
+    else:
+        known = F.broadcast(frequent.join(m, "affiliation", "left").select(
+            "affiliation", F.col("ror_id").alias("_known"), F.lit(True).alias("_frequent")))
+        place = 1 + F.pmod(F.xxhash64("doi", "author_idx"), F.lit(DEALT_TO)).cast("int")
+        dealt = rows.join(known, "affiliation", "left").withColumn(
+            "_place", F.when(F.col("_frequent"), place).otherwise(0))
+        # No match has a place above 0, so rows of frequent strings only pass through.
+        joined = (dealt.join(m.withColumn("_place", F.lit(0)), ["affiliation", "_place"], "left")
+                  .withColumn("ror_id", F.coalesce("_known", "ror_id")).where(F.col("ror_id").isNotNull()))
+    return joined.select(*columns[:5], "ror_id", *columns[5:])
 
 
 def enriched_works(flat: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:

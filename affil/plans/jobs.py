@@ -12,19 +12,23 @@ lookup job skips what earlier commits already hold.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from affil import schemas
 from affil.functions import http
 from affil.operators import extract, lookup, matches, reconcile
-from affil.operators.fetch import fetch_attempts, http_get
+from affil.operators.fetch import ATTEMPT_ROW, fetch_attempts, http_get
 from affil.operators.registry import display_names
 from affil.plans.common import current_matches, names, table
-from affil.session import configure, new_job_dir, read_if_present
+from affil.session import configure, has_files, new_job_dir, read_if_present
+from affil.sources.files import read_work_files, work_files
+from affil.sources.match_table import MatchTable
 
 
 def run_concurrently(actions) -> list:
@@ -51,13 +55,18 @@ def run_concurrently(actions) -> list:
 
 @dataclass
 class ExtractOutput:
+    """Folders that an extraction wrote.
+
+    ``relationships`` is split by ``has_id``, whether the source gives an organisation id, so that jobs that need
+    one kind of rows read only that.  ``quarantined`` has the lines that give no work, with their reason."""
     relationships: str
+    quarantined: str
     unique_affiliations: str
 
 
 def run_extract(spark: SparkSession, lines: DataFrame, out_dir: str,
                 fmt: str = "parquet") -> ExtractOutput | None:
-    """Write the relationship table, then the distinct affiliation table read from it.
+    """Write the relationship rows and the quarantined lines in one pass, then the distinct affiliation table.
 
     ``lines`` needs ``value`` and may carry file_path, line_no.  Returns None
     and writes nothing when there are no lines.  The distinct table is read
@@ -65,65 +74,82 @@ def run_extract(spark: SparkSession, lines: DataFrame, out_dir: str,
     ``fmt`` is ``parquet`` or ``json`` (JSON lines; a null existing id is
     left out of its line).
     """
-    staged = _write_relationships(spark, lines, out_dir, fmt)
-    if staged is None:
-        return None
-    out, write_unique = staged
-    write_unique()
-    return out
+    configure(spark)
+    return None if lines.isEmpty() else _extract(spark, lines, out_dir, fmt)
 
 
-def _write_relationships(spark: SparkSession, lines: DataFrame, out_dir: str, fmt: str):
-    """Write the relationship table; return the outputs and the (not yet run)
-    write of the distinct affiliation table, or None when there are no lines."""
-    from affil.plans.common import spread
-    configure(spark)
-    if lines.isEmpty():
-        return None
-    out = ExtractOutput(f"{out_dir}/relationships", f"{out_dir}/unique_affiliations")
-    rel = extract.relationships(spread(lines),
-                                keep=[c for c in ("file_path", "line_no") if c in lines.columns])
-    rel.write.format(fmt).save(out.relationships)
-    stored = spark.read.schema(rel.schema).format(fmt).load(out.relationships)
+def _extract(spark: SparkSession, lines: DataFrame, out_dir: str, fmt: str) -> ExtractOutput:
+    rows = extract.extracted_rows(lines, keep=[c for c in ("file_path", "line_no") if c in lines.columns])
+    rows.write.format(fmt).partitionBy("table", "has_id").save(f"{out_dir}/extracted")
+    out = ExtractOutput(f"{out_dir}/extracted/table={extract.RELATIONSHIPS}",
+                        f"{out_dir}/extracted/table={extract.QUARANTINED}", f"{out_dir}/unique_affiliations")
+    (read_relationships(spark, out, fmt).groupBy("affiliation").agg(F.min("affiliation_hash").alias("affiliation_hash"))
+     .write.format(fmt).save(out.unique_affiliations))
+    return out
 
-    def write_unique() -> None:
-        (stored.groupBy("affiliation").agg(F.min("affiliation_hash").alias("affiliation_hash"))
-         .write.format(fmt).save(out.unique_affiliations))
-    return out, write_unique
+
+def read_relationships(spark: SparkSession, out: ExtractOutput | None, fmt: str = "parquet") -> DataFrame:
+    """The relationship rows of an extraction with their file and line and ``has_id``; none without one."""
+    schema = StructType([*schemas.RELATIONSHIP.fields, *schemas.LINE_PLACE.fields])
+    if out is None or not has_files(spark, out.relationships):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(out.relationships)
 
 
 def run_extract_files(spark: SparkSession, input_dir: str, out_dir: str,
                       pattern: str = "*.jsonl.gz", skip_damaged: bool = False) -> ExtractOutput | None:
     """Extract from delivered gzip JSON-lines files (``pattern``) at any depth under ``input_dir``.
 
-    A damaged file fails the job.  With ``skip_damaged`` all files are checked first,
-    the damaged ones are listed with their errors in ``out_dir``/damaged_files, and
-    the relationships come from the others."""
-    from affil.sources.files import check_work_files, read_work_files
-    damaged = None
+    A damaged file fails the job.  With ``skip_damaged`` the job goes on: ``out_dir``/damaged_files lists such files
+    with their errors, and the relationships come from the others.  Each file is unpacked once."""
+    configure(spark)
+    if work_files(spark, input_dir, pattern).isEmpty():
+        return None
+    out = _extract(spark, read_work_files(spark, input_dir, pattern, list_damaged=skip_damaged), out_dir, "parquet")
     if skip_damaged:
-        listed = f"{out_dir}/damaged_files"
-        check_work_files(spark, input_dir, pattern).where(F.col("error").isNotNull()).write.parquet(listed)
-        damaged = spark.read.parquet(listed)
-    return run_extract(spark, read_work_files(spark, input_dir, pattern, damaged), out_dir)
+        _leave_out_damaged(spark, out, out_dir)
+    return out
+
+
+def _leave_out_damaged(spark: SparkSession, out: ExtractOutput, out_dir: str) -> None:
+    """List damaged files; if there are any, write the relationships again without the rows read before the damage."""
+    quarantined = (spark.read.parquet(out.quarantined) if has_files(spark, out.quarantined)
+                   else spark.createDataFrame([], "file_path string, error string"))
+    quarantined.where(F.col("error").isNotNull()).select("file_path", "error").write.parquet(f"{out_dir}/damaged_files")
+    damaged = spark.read.parquet(f"{out_dir}/damaged_files")
+    if damaged.isEmpty():
+        return
+    rows = read_relationships(spark, out).join(damaged.select("file_path"), "file_path", "left_anti")
+    out.relationships, out.unique_affiliations = f"{out_dir}/relationships", f"{out_dir}/affiliations"
+    rows.write.partitionBy("has_id").parquet(out.relationships)
+    (read_relationships(spark, out).groupBy("affiliation").agg(F.min("affiliation_hash").alias("affiliation_hash"))
+     .write.parquet(out.unique_affiliations))
 
 
 # ---------------------------------------------------------------- lookup
 
+RESULT = ("affiliation string, affiliation_hash string, ror_id string, error string, run_id int, line_no bigint, "
+          "outcome string, batch string")
+
+
 @dataclass
 class LookupOutput:
+    """What lookups into one folder have decided: ``results`` holds a line per decided string, and
+    ``match_table`` the current match of every matched one (see ``MatchTable``)."""
     spark: SparkSession
-    results: str
-    wrote: bool
+    out_dir: str
+    wrote: bool = False
+
+    @property
+    def results(self) -> str:
+        return f"{self.out_dir}/results"
 
     def committed(self) -> DataFrame:
-        """Rows committed so far: (affiliation, affiliation_hash, ror_id, error)."""
-        cols = ["affiliation", "affiliation_hash", "ror_id", "error"]
+        """All lines written so far."""
         rows = read_if_present(self.spark, self.results)
-        if rows is None:
-            return self.spark.createDataFrame([], "affiliation string, affiliation_hash string, "
-                                                  "ror_id string, error string")
-        return rows.select(*cols)
+        # Partition values are typed by their look; the schema keeps them strings.
+        return self.spark.createDataFrame([], RESULT) if rows is None else (
+            self.spark.read.schema(RESULT).parquet(self.results))
 
     def matches(self) -> DataFrame:
         return self.committed().where(F.col("ror_id").isNotNull()).select(
@@ -133,28 +159,37 @@ class LookupOutput:
         return self.committed().where(F.col("ror_id").isNull()).select(
             "affiliation", "affiliation_hash", "error")
 
+    def match_table(self) -> MatchTable:
+        return MatchTable(self.spark, f"{self.out_dir}/matches")
 
-def _commit_results(spark: SparkSession, rows: DataFrame, results: str) -> LookupOutput:
-    """Append decided rows to ``results`` split by outcome; write nothing when there are none.
+    def update_match_table(self) -> MatchTable:
+        """Merge the matches of all calls that are not merged yet, also those of a call that was stopped."""
+        kept, committed = self.match_table(), self.committed()
+        calls = committed.select("batch").distinct().join(kept.merged_batches(), "batch", "left_anti")
+        # One label for each call since the last merge.
+        new = [r.batch for r in calls.collect()]
+        if new:
+            kept.merge(committed.where(F.col("batch").isin(new)), new)
+        return kept
+
+
+def _commit_results(out: LookupOutput, rows: DataFrame, batch: str) -> None:
+    """Append decided rows to the results, split by call and outcome; write nothing when there are none.
 
     The rows are kept for the emptiness check and the write, so the
     resolution behind them runs once (lost blocks are recomputed).
     """
-    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = rows.select("affiliation", "affiliation_hash", "ror_id", "error", F.col("run_id").cast("int").alias("run_id"),
+                       F.monotonically_increasing_id().alias("line_no"), "outcome",
+                       F.lit(batch).alias("batch")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if kept.isEmpty():
-            return LookupOutput(spark, results, wrote=False)
-        kept.write.mode("append").partitionBy("outcome").parquet(results)
-        return LookupOutput(spark, results, wrote=True)
+        if not kept.isEmpty():
+            kept.write.mode("append").partitionBy("batch", "outcome").parquet(out.results)
+            out.wrote = True
     finally:
         kept.unpersist()
 
 
-def _committed_hashes(spark: SparkSession, results: str) -> DataFrame | None:
-    rows = read_if_present(spark, results)
-    return None if rows is None else rows.select("affiliation_hash")
-
-
 def run_lookup(spark: SparkSession, base_dir: str, out_dir: str, fallback: bool = False) -> LookupOutput:
     """Resolve pending strings from the logged responses and append the decided ones.
 
@@ -163,27 +198,24 @@ def run_lookup(spark: SparkSession, base_dir: str, out_dir: str, fallback: bool
     count as processed).  Matches and failures are appended in one write,
     split into ``outcome=matched`` / ``outcome=failed`` folders, so they
     commit together; a restart redoes only what no commit holds.  Nothing is
-    written when nothing is pending.
+    written when nothing is pending.  The new matches then go into the match table.
     """
     from affil.plans.extract import unique_strings
     from affil.plans.common import relationships
     configure(spark)
-    results = f"{out_dir}/results"
+    out = LookupOutput(spark, out_dir)
     processed = matches.processed_fingerprints(table(spark, base_dir, "matched_lines"),
                                                table(spark, base_dir, "failed_lines"))
-    earlier = _committed_hashes(spark, results)
-    if earlier is not None:
-        processed = processed.unionByName(earlier)
+    processed = processed.unionByName(out.committed().select("affiliation_hash"))
     uniq = unique_strings(relationships(spark, base_dir, with_hash=False))
     pending = matches.pending(uniq, processed)
     decided = (lookup.resolve(lookup.attempt_outcomes(table(spark, base_dir, "lookup_attempts")),
                               fallback=fallback)
                .where(F.col("status").isin("matched", "failed"))
-               .select("affiliation", "status", "ror_id", "error"))
-    rows = pending.join(decided, "affiliation").select(
-        "affiliation", "affiliation_hash", "ror_id", "error",
-        F.col("status").alias("outcome"))
-    return _commit_results(spark, rows, results)
+               .select("affiliation", "run_id", F.col("status").alias("outcome"), "ror_id", "error"))
+    _commit_results(out, pending.join(decided, "affiliation"), uuid.uuid4().hex)
+    out.update_match_table()
+    return out
 
 
 # ---------------------------------------------------------------- reconcile
@@ -196,35 +228,24 @@ class ReconcileOutput:
     disagreements: str
 
 
-def run_reconcile(spark: SparkSession, rel: DataFrame, current: DataFrame, org_names: DataFrame,
-                  out_dir: str, persist: bool = False, alongside=()) -> ReconcileOutput:
-    """Write the four reconcile outputs from the relationship rows.
+def run_reconcile(spark: SparkSession, rel: DataFrame, strings: DataFrame, current: DataFrame, org_names: DataFrame,
+                  out_dir: str) -> ReconcileOutput:
+    """Write the four reconcile outputs from the stored relationship rows.
 
-    ``rel`` is normally the stored relationship table: each output then scans
-    it with only the columns (and row groups) it needs, which at scale is
-    cheaper than copying every column of every row into executor storage.
-    Pass ``persist=True`` when ``rel`` is costly to compute (e.g. parsed
-    straight from raw lines); its blocks are then kept for the three outputs
-    and recomputed from the source if an executor is lost.  ``current`` has
-    one match per affiliation with its fingerprint; ``org_names`` is
-    (ror_id, ror_name).  ``alongside`` holds other independent writes (no
-    arguments) to run together with the first three outputs.
+    ``rel`` is split by ``has_id`` (see ``read_relationships``): works to enrich are built from the files of rows
+    without a source id, both audits from the others.  ``strings`` holds the distinct strings of all rows,
+    ``current`` one match per affiliation with its fingerprint, ``org_names`` (ror_id, ror_name).
     """
     out = ReconcileOutput(f"{out_dir}/enriched_works", f"{out_dir}/existing_assignments",
                           f"{out_dir}/existing_assignments_aggregated", f"{out_dir}/disagreements")
-    source = rel.persist(StorageLevel.MEMORY_AND_DISK) if persist else rel
-    try:
-        keep = [c for c in ("file_path", "line_no") if c in rel.columns]
-        flat = reconcile.enriched_flat(source, current, keep=keep)
-        run_concurrently([
-            lambda: reconcile.enriched_works(flat).write.json(out.enriched_works),
-            lambda: reconcile.existing_assignments(source, org_names).write.json(out.existing_assignments),
-            lambda: reconcile.existing_aggregated(source, org_names).write.json(out.existing_aggregated),
-            *alongside,
-        ])
-    finally:
-        if persist:
-            source.unpersist()
+    with_id, without_id = rel.where("has_id"), rel.where("NOT has_id")
+    flat = reconcile.enriched_flat(without_id, current, keep=["file_path", "line_no"],
+                                   frequent=reconcile.frequent_strings(without_id))
+    run_concurrently([
+        lambda: reconcile.enriched_works(flat).write.json(out.enriched_works),
+        lambda: reconcile.existing_assignments(with_id, org_names).write.json(out.existing_assignments),
+        lambda: reconcile.existing_aggregated(with_id, org_names, strings).write.json(out.existing_aggregated),
+    ])
     agg = spark.read.schema(
         "affiliation string, affiliation_hash string, ror_id string, ror_name string, count bigint"
     ).json(out.existing_aggregated)
@@ -251,20 +272,19 @@ def reconcile_counts(spark: SparkSession, out: ReconcileOutput) -> DataFrame:
         "user_disagreements", "match_disagreements")
 
 
+def read_strings(spark: SparkSession, out: ExtractOutput | None) -> DataFrame:
+    """The distinct affiliation strings of an extraction with their fingerprints; none without one."""
+    schema = "affiliation string, affiliation_hash string"
+    return (spark.createDataFrame([], schema) if out is None
+            else spark.read.schema(schema).parquet(out.unique_affiliations))
+
+
 def reconcile_job(spark: SparkSession, base_dir: str, out_dir: str) -> ReconcileOutput:
     """Extract relationships from the work lines, then reconcile them with the
-    current matches and the registry.  The distinct affiliation table of the
-    extract stage is written together with the reconcile outputs (both only
-    read the stored relationships)."""
-    staged = _write_relationships(spark, table(spark, base_dir, "work_lines"), f"{out_dir}/extract",
-                                  "parquet")
-    if staged is None:
-        rel, alongside = spark.createDataFrame([], schemas.RELATIONSHIP), ()
-    else:
-        ext, write_unique = staged
-        rel, alongside = spark.read.parquet(ext.relationships), (write_unique,)
-    return run_reconcile(spark, rel, current_matches(spark, base_dir), names(spark, base_dir),
-                         f"{out_dir}/reconcile", alongside=alongside)
+    current matches and the registry."""
+    extracted = run_extract(spark, table(spark, base_dir, "work_lines"), f"{out_dir}/extract")
+    return run_reconcile(spark, read_relationships(spark, extracted), read_strings(spark, extracted),
+                         current_matches(spark, base_dir), names(spark, base_dir), f"{out_dir}/reconcile")
 
 
 # ---------------------------------------------------------------- live lookup
@@ -282,20 +302,20 @@ def run_live_lookup(spark: SparkSession, pending: DataFrame, out_dir: str, run_i
     the limits of ``fetch.fetch_attempts``.
     """
     configure(spark)
-    out = LookupOutput(spark, f"{out_dir}/results", wrote=False)
-    done = _committed_hashes(spark, out.results)
-    if done is not None:
-        pending = pending.join(done, "affiliation_hash", "left_anti")
-    # Written once, so that the slices do not each repeat the work behind it.
-    stored = f"{new_job_dir(spark, 'pending')}/strings"
-    pending.select("affiliation", "affiliation_hash").write.parquet(stored)
-    pending = spark.read.parquet(stored)
+    out, batch = LookupOutput(spark, out_dir), uuid.uuid4().hex
+    # Written once, so that neither the search for decided strings nor the slices repeat the work behind them.
+    job = new_job_dir(spark, "pending")
+    pending.select("affiliation", "affiliation_hash").write.parquet(f"{job}/given")
+    given = spark.read.parquet(f"{job}/given")
+    matches.pending(given, out.committed(), given.count()).write.parquet(f"{job}/strings")
+    pending = spark.read.parquet(f"{job}/strings")
     slices = -(-pending.count() // slice_strings)
     for i in range(slices):
         part = pending.where(F.pmod(F.xxhash64("affiliation"), F.lit(slices)) == i)
         decided = _ask(spark, part, f"{out_dir}/attempts", run_id, f"s{i}of{slices}", fallback, base_url,
                        prepare or (lambda requests: requests), fetch or http_get(), sending)
-        out.wrote |= _commit_results(spark, decided, out.results).wrote
+        _commit_results(out, decided, batch)
+    out.update_match_table()
     return out
 
 
@@ -331,21 +351,22 @@ def _ask(spark: SparkSession, pending: DataFrame, log_path: str, run_id: int, la
          .write.mode("append").partitionBy("run_id", "slice").parquet(log_path))
     known = outcomes()
     if known is None:
-        return spark.createDataFrame([], "affiliation string, affiliation_hash string, ror_id string, "
-                                         "error string, outcome string")
+        return spark.createDataFrame([], RESULT)
     decided = lookup.resolve(known, fallback=fallback).where(F.col("status").isin("matched", "failed"))
-    return pending.join(decided, "affiliation").select(
-        "affiliation", "affiliation_hash", "ror_id", "error", F.col("status").alias("outcome"))
+    return pending.join(decided.withColumnRenamed("status", "outcome"), "affiliation")
 
 
 def live_lookup_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every string that live lookups into ``out_dir`` decided, with the calls sent for it and
     the status of the last one (null for a transport error)."""
     kinds = F.array(*[F.lit(k) for k in http.KINDS])
-    sent = spark.read.parquet(f"{out_dir}/attempts").groupBy("affiliation").agg(
+    attempts = read_if_present(spark, f"{out_dir}/attempts")
+    if attempts is None:
+        attempts = spark.createDataFrame([], ATTEMPT_ROW)
+    sent = attempts.groupBy("affiliation").agg(
         F.count(F.lit(1)).alias("calls"),
         F.max_by("status", F.struct("run_id", F.array_position(kinds, F.col("kind")), "attempt")).alias("last_status"))
-    return LookupOutput(spark, f"{out_dir}/results", wrote=False).committed().join(sent, "affiliation").select(
+    return LookupOutput(spark, out_dir).committed().join(sent, "affiliation").select(
         "affiliation", "affiliation_hash", "ror_id", "error", "calls", "last_status")
 
 
@@ -353,20 +374,15 @@ def enrich_deliveries(spark: SparkSession, lines: DataFrame, matched: DataFrame,
                       registry: DataFrame, lookup_dir: str, out_dir: str, run_id: int, **lookup_options) -> ReconcileOutput:
     """From delivered lines to enriched works: extract, live lookup of new strings, reconcile.
 
-    ``lookup_dir`` keeps the lookup's results from run to run, so a repeated run sends nothing
+    ``lookup_dir`` keeps the lookup's results and the match table from run to run, so a repeated run sends nothing
     and gives the same outputs; ``out_dir`` is new for each run.  ``matched`` and ``failed``
     hold the lines of earlier lookups, whose strings are not asked again.
     """
     extracted = run_extract(spark, lines, f"{out_dir}/extract")
-    if extracted is None:
-        rel = spark.createDataFrame([], schemas.RELATIONSHIP)
-    else:
-        rel = spark.read.parquet(extracted.relationships)
-        pending = matches.pending(spark.read.parquet(extracted.unique_affiliations),
-                                  matches.processed_fingerprints(matched, failed))
-        run_live_lookup(spark, pending, lookup_dir, run_id, **lookup_options)
-    found = LookupOutput(spark, f"{lookup_dir}/results", wrote=False).matches()
+    rel, strings = read_relationships(spark, extracted), read_strings(spark, extracted)
+    pending = matches.pending(strings, matches.processed_fingerprints(matched, failed), strings.count())
+    run_live_lookup(spark, pending, lookup_dir, run_id, **lookup_options)
     # A string in a match line was never pending, but may be matched by a later line.
-    earlier = matches.latest_match(matched).select("affiliation", "affiliation_hash", "ror_id")
-    current = earlier.unionByName(found.join(earlier.select("affiliation"), "affiliation", "left_anti"))
-    return run_reconcile(spark, rel, current, display_names(registry), f"{out_dir}/reconcile")
+    current = LookupOutput(spark, lookup_dir).match_table()
+    current.merge(matched)
+    return run_reconcile(spark, rel, strings, current.current(), display_names(registry), f"{out_dir}/reconcile")

@@ -66,18 +66,18 @@ def lookup_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def stopped_run_redo(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strings of each stopped run, and whether the run that resumed it requested them again."""
     runs = table(spark, base_dir, "lookup_runs")
-    attempts = table(spark, base_dir, "lookup_attempts").select("run_id", "affiliation")
-    stopped = runs.where(F.col("finished_at").isNull()).select("run_id")
     resumers = (runs.where(F.col("resumes_run").isNotNull())
-                .groupBy(F.col("resumes_run").alias("run_id"))
-                .agg(F.min("run_id").alias("resumed_by")))
-    pairs = attempts.join(stopped, "run_id", "left_semi").distinct()
-    with_resumer = pairs.join(resumers, "run_id", "left")
-    redone = attempts.select(F.col("run_id").alias("resumed_by"), "affiliation").distinct() \
-        .withColumn("redone", F.lit(True))
-    return (with_resumer.join(redone, ["resumed_by", "affiliation"], "left")
-            .select("run_id", "affiliation", "resumed_by",
-                    F.coalesce(F.col("redone"), F.lit(False)).alias("redone")))
+                .groupBy(F.col("resumes_run").alias("run_id")).agg(F.min("run_id").alias("resumed_by")))
+    stopped = runs.where(F.col("finished_at").isNull()).select("run_id").join(resumers, "run_id", "left")
+    # Each run that matters, with the stopped run that its requests count for: its own or the one it resumed.
+    concerned = (stopped.select("run_id", F.col("run_id").alias("stopped_run"), "resumed_by", F.lit(False).alias("again"))
+                 .unionByName(stopped.where(F.col("resumed_by").isNotNull()).select(
+                     F.col("resumed_by").alias("run_id"), F.col("run_id").alias("stopped_run"), "resumed_by",
+                     F.lit(True).alias("again"))))
+    asked = table(spark, base_dir, "lookup_attempts").select("run_id", "affiliation").join(concerned, "run_id")
+    return (asked.groupBy(F.col("stopped_run").alias("run_id"), "affiliation", "resumed_by")
+            .agg(F.max("again").alias("redone"), F.min("again").alias("_only_again"))
+            .where(~F.col("_only_again")).drop("_only_again"))
 
 
 def request_urls_for(pending: DataFrame, base: str = http.DEFAULT_BASE_URL) -> DataFrame:
@@ -99,7 +99,7 @@ def lookup_job(spark: SparkSession, base_dir: str, fallback: bool = False) -> Da
     from affil.plans.jobs import run_lookup
     from affil.session import new_job_dir
     out = run_lookup(spark, base_dir, new_job_dir(spark, "lookup"), fallback=fallback)
-    return out.committed()
+    return out.committed().select("affiliation", "affiliation_hash", "ror_id", "error")
 
 
 # The query stated in plain SQL, over the tables registered under their names.

@@ -134,7 +134,7 @@ def _sources(spark: SparkSession, base_dir: str, stage_dir: str) -> dict[str, So
     out = reconcile_job(spark, base_dir, stage_dir)
     found = {
         "doi_author_affiliations": _stage(
-            spark, f"{stage_dir}/extract/relationships",
+            spark, f"{stage_dir}/extract/extracted/table=relationships",
             "doi string, author_idx bigint, author_name string, affiliation_idx bigint, affiliation string, "
             "affiliation_hash string, existing_ror_id string"),
         "enriched_records": Source(

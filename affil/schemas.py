@@ -14,6 +14,13 @@ RELATIONSHIP = StructType([
     StructField("existing_ror_id", StringType()),
 ])
 
+# Where a relationship row comes from, and whether its source gives an organisation id.
+LINE_PLACE = StructType([
+    StructField("file_path", StringType()),
+    StructField("line_no", LongType()),
+    StructField("has_id", BooleanType()),
+])
+
 MATCH = StructType([
     StructField("affiliation", StringType()),
     StructField("affiliation_hash", StringType()),

@@ -92,6 +92,17 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds any file; only its listing is read."""
+    try:
+        return not (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                    .select("path").isEmpty())
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/affil-{name}-{uuid.uuid4().hex[:12]}"

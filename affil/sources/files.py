@@ -2,98 +2,91 @@
 
 Delivered works arrive as gzip JSON-lines files at any folder depth; the
 stages exchange JSON-lines files (relationships, matches, failures) and the
-registry arrives as one JSON array.  Every reader keeps Spark's parallelism:
-gzip files are not splittable, so each becomes one task and later stages
-repartition by their own keys.
+registry arrives as one JSON array.  Spark lists the delivered files and deals them to tasks
+by size; a task unpacks each of its files once, block by block, so a file may have any length.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import zlib
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affil import schemas
-from affil.session import broadcast_within_limit
-
-
-def _gzip_error(content: bytes) -> str | None:
-    """Why gzip bytes cannot be unpacked to their end, or None; nothing unpacked is kept."""
-    rest = memoryview(content)
-    try:
-        while len(rest):
-            member, ended = zlib.decompressobj(wbits=31), False
-            while len(rest) and not ended:
-                piece = rest[:1 << 16]
-                while len(piece) and not ended:
-                    member.decompress(piece, 1 << 20)
-                    ended = member.eof
-                    left = member.unused_data if ended else member.unconsumed_tail
-                    rest, piece = rest[len(piece) - len(left):], memoryview(left)
-            if not ended:
-                return "unexpected end of file"
-    except zlib.error as error:
-        return str(error)
-    return None
-
-
-def check_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz") -> DataFrame:
-    """Every delivered file under ``root`` with the error that unpacking it gives (null if none).
-
-    Only damage to the file's own bytes is reported; a storage error fails the job.
-    A file must be under 2 GiB packed, Spark's limit for one value."""
-    def check(batches):
-        for batch in batches:
-            errors = [_gzip_error(content.as_buffer()) for content in batch.column("content")]
-            yield pa.RecordBatch.from_arrays([batch.column("file_path"), pa.array(errors, pa.string())],
-                                             ["file_path", "error"])
-
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(root))
-    return (files.select(F.col("_metadata.file_path").alias("file_path"), "content")
-            .mapInArrow(check, "file_path string, error string"))
-
-
-def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz",
-                    damaged: DataFrame | None = None) -> DataFrame:
-    """All lines of the delivery files under ``root`` (any depth) as
-    (file_path, line_no, value).
-
-    A file that cannot be read fails the job, unless ``damaged`` (see
-    ``check_work_files``) lists it by ``file_path``; listed files are not opened.
-    An empty folder gives no rows.  line_no is the 1-based position in the file: a gzip
-    file is read whole by one task in line order, so the position is the row
-    id minus the file's first row id (hence only gzip patterns are accepted).
-
-    The first row ids form a table of one row per file.  Its size is bounded
-    by the file listing the driver already holds for planning; within the
-    broadcast limit it is broadcast, so the raw lines are numbered where they
-    were read and never shuffled.  Beyond that the two sides are joined by
-    file path.
-    """
+
+LINE = pa.schema([("file_path", pa.string()), ("line_no", pa.int64()), ("value", pa.string()), ("error", pa.string())])
+
+
+def open_stored(path: str) -> io.RawIOBase:
+    """A file of any storage that Arrow knows (local, HDFS, S3, GCS, Azure), by its URI."""
+    from pyarrow import fs
+    storage, name = fs.FileSystem.from_uri(path)
+    return storage.open_input_stream(name, compression=None)
+
+
+def _unpacked(packed: io.RawIOBase, size: int) -> Iterator[bytes]:
+    """Blocks of an unpacked gzip file, cut at line ends."""
+    rest: list[bytes] = []
+    with gzip.open(packed) as unpacked:
+        while block := unpacked.read1(size):
+            lines, found, after = block.rpartition(b"\n")
+            if found:
+                yield b"".join([*rest, lines])
+                rest = []
+            rest.append(after)
+    if last := b"".join(rest):
+        yield last
+
+
+def file_lines(path: str, opened: Callable = open_stored, block_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The lines of one gzip file as (file_path, line_no, value, error).
+
+    Damage to its bytes ends the file with a row that has only ``file_path`` and ``error``; an error of the
+    storage is raised."""
+    number = 1
+    with opened(path) as packed:
+        try:
+            for block in _unpacked(packed, block_bytes):
+                values = pa.array([line.removesuffix(b"\r") for line in block.split(b"\n")], pa.binary())
+                n = len(values)
+                # Bytes that are no UTF-8 stay as they are.
+                yield pa.RecordBatch.from_arrays([pa.array([path] * n), pa.array(range(number, number + n), pa.int64()),
+                                                  values.cast(pa.string(), safe=False), pa.nulls(n, pa.string())], schema=LINE)
+                number += n
+        except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+            yield pa.RecordBatch.from_pylist([{"file_path": path, "error": str(error) or type(error).__name__}], schema=LINE)
+
+
+def work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz") -> DataFrame:
+    """``file_path`` of every delivered file under ``root``, at any depth; the files are not read."""
     if not pattern.endswith(".gz"):
-        # Line numbers rely on each file being read whole by one task, which
-        # holds for gzip (not splittable); a splittable file could be split.
         raise ValueError(f"delivered files must be gzip files (*.gz), got pattern {pattern!r}")
-    scan = (spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", pattern)
-            .text(root))
-    if damaged is not None:
-        # Part of the file listing that the driver holds anyway; the filter drops whole files before they are read.
-        skipped = [r.file_path for r in damaged.select("file_path").collect()]
-        scan = scan.where(~F.col("_metadata.file_path").isin(skipped)) if skipped else scan
-    raw = scan.select(F.col("_metadata.file_path").alias("file_path"), "value",
-                      F.monotonically_increasing_id().alias("_row"))
-    starts = raw.groupBy("file_path").agg(F.min("_row").alias("_first"))
-    files = scan.inputFiles()
-    # Row width: the longest path (listed as a URI, stored once more in the
-    # table) plus a long and the row overhead.
-    width = max((2 * len(f) + 48 for f in files), default=0)
-    starts = broadcast_within_limit(starts, len(files) * width)
-    return (raw.join(starts, "file_path")
-            .select("file_path", (F.col("_row") - F.col("_first") + 1).alias("line_no"), "value"))
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+            .load(root).select(F.col("_metadata.file_path").alias("file_path")))
+
+
+def read_work_files(spark: SparkSession, root: str, pattern: str = "*.jsonl.gz", list_damaged: bool = False,
+                    opened: Callable = open_stored) -> DataFrame:
+    """All lines of the delivered files as (file_path, line_no from 1, value, error).
+
+    A damaged file fails the job.  With ``list_damaged`` it gives the lines before the damage and
+    then a row with the ``error`` and no line.  ``opened`` opens a file by its path, as ``open_stored`` does.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                for lines in file_lines(path, opened):
+                    if not list_damaged and lines.column(3).null_count < len(lines):
+                        raise OSError(f"{path} is damaged: {lines.column(3)[0]}")
+                    yield lines
+
+    return work_files(spark, root, pattern).mapInArrow(
+        run, "file_path string, line_no bigint, value string, error string")
 
 
 def _required(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -134,6 +134,29 @@ def test_live_lookup_cascade(spark, scratch):
     assert got1["Eps"][1] is not None and got1["Eps"][0] is None
 
 
+def test_one_chain_from_deliveries_to_enriched_works(spark, scratch):
+    """Extract, live lookup and reconcile; a second run asks nothing and adds nothing."""
+    lines = spark.createDataFrame([("f", 1, _work("10.1/a", "Alpha", "Old")), ("f", 2, _work("10.1/b", "Lost"))],
+                                  "file_path string, line_no bigint, value string")
+    matched = spark.createDataFrame([(1, 1, "Old", "r-before"), (2, 1, "Old", "r-old")],
+                                    "run_id int, line_no bigint, affiliation string, ror_id string")
+    failed = spark.createDataFrame([], "run_id int, line_no bigint, affiliation string, error string")
+    registry = spark.createDataFrame([], "org_id string, names array<struct<value:string,types:array<string>,lang:string>>, "
+                                         "dump_seq bigint")
+    service = StubService({("Alpha", "q_single"): [(200, None, CHOSEN % "r-alpha")]})
+    kept = os.path.join(scratch, "lookup")
+    found = []
+    for n, fetch in enumerate((service, None)):
+        out = jobs.enrich_deliveries(spark, lines, matched, failed, registry, kept, os.path.join(scratch, f"out{n}"), 1,
+                                     fetch=fetch, base_url="none:affiliation=" if fetch is None else jobs.http.DEFAULT_BASE_URL)
+        found.append(spark.read.json(out.enriched_works).collect())
+        sizes = [jobs.LookupOutput(spark, kept).committed().count(), jobs.LookupOutput(spark, kept).match_table().version]
+        assert sizes == [2, 2]
+    assert found[0] == found[1] and len(found[0]) == 1
+    (creator,) = found[0][0].creators
+    assert [(a.name, a.affiliationIdentifier) for a in creator.affiliation] == [("Alpha", "r-alpha"), ("Old", "r-old")]
+
+
 def test_requests_are_dealt_to_tasks_within_the_limit(spark):
     from affil.operators.fetch import fetch_attempts
     requests = spark.range(1000).selectExpr("1 as run_id", "string(id) as affiliation", "'q_single' as kind", "'' as url")
@@ -196,10 +219,11 @@ def test_extract_as_json_lines_omits_null_ids(spark, scratch):
         "file_path string, line_no bigint, value string")
     out = jobs.run_extract(spark, lines, os.path.join(scratch, "x"), fmt="json")
     records = []
-    for name in sorted(os.listdir(out.relationships)):
-        if name.endswith(".json"):
-            with open(os.path.join(out.relationships, name)) as f:
-                records += [json.loads(x) for x in f]
+    for folder, _, files in os.walk(out.relationships):
+        for name in files:
+            if name.endswith(".json"):
+                with open(os.path.join(folder, name)) as f:
+                    records += [json.loads(x) for x in f]
     by = {r["affiliation"]: r for r in records}
     assert "existing_ror_id" not in by["Plain"] and by["Obj"]["existing_ror_id"] == "r9"
 
@@ -231,20 +255,73 @@ def test_stored_sizes_from_listing(spark, scratch):
     assert got == want
 
 
-def test_delivered_line_numbers_without_broadcast(spark, scratch, monkeypatch):
-    """Beyond the broadcast bound the per-file starts are joined by shuffle; numbers stay the same."""
-    import affil.session
+def test_delivered_line_numbers(spark, scratch):
     from affil.sources.files import read_work_files
     src = os.path.join(scratch, "in")
     _write_gz(f"{src}/a.jsonl.gz", ["x1", "x2", "x3"])
     _write_gz(f"{src}/d/b.jsonl.gz", ["y1", "", "y3"])
     want = {("a.jsonl.gz", 1, "x1"), ("a.jsonl.gz", 2, "x2"), ("a.jsonl.gz", 3, "x3"),
             ("b.jsonl.gz", 1, "y1"), ("b.jsonl.gz", 2, ""), ("b.jsonl.gz", 3, "y3")}
-    for limit in (affil.session.BROADCAST_LIMIT_BYTES, 0):
-        monkeypatch.setattr(affil.session, "BROADCAST_LIMIT_BYTES", limit)
-        got = {(r.file_path.rsplit("/", 1)[-1], r.line_no, r.value)
-               for r in read_work_files(spark, src).collect()}
-        assert got == want
+    got = {(r.file_path.rsplit("/", 1)[-1], r.line_no, r.value) for r in read_work_files(spark, src).collect()}
+    assert got == want
+
+
+def test_lines_do_not_depend_on_blocks(scratch):
+    """Blocks end anywhere: inside a line, between carriage return and line feed, in a second gzip member."""
+    from affil.sources.files import file_lines
+    text = b"one\r\ntwo\n\n\xc3\xa9\xff\n" + b"long" * 50 + b"\n"
+    path = os.path.join(scratch, "x.gz")
+    for end, more in ((b"", []), (b"last", [b"last"])):
+        with open(path, "wb") as f:
+            f.write(gzip.compress(text) + gzip.compress(b"next\n" + end))
+        want = [b"one", b"two", b"", b"\xc3\xa9\xff", b"long" * 50, b"next", *more]
+        for size in (1, 2, 5, 7, 1000):
+            batches = list(file_lines(path, lambda p: open(p, "rb"), size))
+            rows = [(n, v) for b in batches for n, v in zip(b["line_no"].to_pylist(), b["value"].cast("binary").to_pylist())]
+            assert rows == list(enumerate(want, 1))
+
+
+def test_a_damaged_file_fails_the_job_unless_listed(spark, scratch):
+    import pytest
+    from affil.sources.files import read_work_files
+    # Cut on purpose.
+    packed = gzip.compress(b"".join(b"line %d\n" % i for i in range(50_000)))
+    with open(os.path.join(scratch, "cut.jsonl.gz"), "wb") as f:
+        f.write(packed[:-2000])
+    with pytest.raises(Exception, match="is damaged"):
+        read_work_files(spark, scratch).count()
+    rows = read_work_files(spark, scratch, list_damaged=True)
+    assert rows.where("error IS NOT NULL AND value IS NULL").count() == 1 and rows.where("error IS NULL").count() > 10_000
+
+
+def test_lines_without_a_work_are_quarantined(spark, scratch):
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(["", "{", "[1]", "{}", _work("10.1/a", "X"), _work("10.1/b")])],
+                                  "file_path string, line_no bigint, value string")
+    out = jobs.run_extract(spark, lines, os.path.join(scratch, "x"))
+    bad = spark.read.parquet(out.quarantined)
+    assert {(r.line_no, r.reason) for r in bad.collect()} == {(0, "blank"), (1, "malformed"), (2, "not_object"), (3, "no_doi")}
+    assert [r.affiliation for r in jobs.read_relationships(spark, out).collect()] == ["X"]
+
+
+def test_frequent_strings_are_dealt_over_tasks(spark):
+    """A string with a third of all rows: same result as the plain join, and no task far above the others."""
+    from affil.operators import reconcile
+    rel = spark.range(30_000).selectExpr(
+        "string(id) AS doi", "id % 7 AS author_idx", "'a' AS author_name", "0L AS affiliation_idx",
+        "CASE WHEN id % 3 = 0 THEN 'Hot' WHEN id % 50 = 1 THEN 'No match' ELSE concat('s', id % 5000) END AS affiliation",
+        "CAST(NULL AS string) AS existing_ror_id")
+    current = spark.range(5000).selectExpr("concat('s', id) AS affiliation", "string(id) AS ror_id").union(
+        spark.createDataFrame([("Hot", "r")], "affiliation string, ror_id string"))
+    frequent = reconcile.frequent_strings(rel, share=0.01)
+    assert {r.affiliation for r in frequent.collect()} == {"Hot", "No match"}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = reconcile.enriched_flat(rel, current, frequent=frequent)
+        sizes = sorted(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect())
+        assert got.exceptAll(reconcile.enriched_flat(rel, current)).isEmpty() and sum(sizes) == 30_000 - 400
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sizes[-1] <= 2 * sizes[len(sizes) // 2]
 
 
 def test_delivered_files_must_be_gzip(spark, scratch):
