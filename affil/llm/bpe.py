@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_PIECES = 1 << 18
+KNOWN_PIECES = 1 << 19
 
 # How each kind of tokenizer file cuts a Latin-1 text into pre-tokens.
 _LETTER = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
