@@ -19,7 +19,7 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import Callable, Iterator, Optional
 
 import pandas as pd
@@ -74,18 +74,36 @@ def send_with_retries(request, fetch: Fetch, sleep: Callable[[float], None]) ->
     return out
 
 
+# Requests whose answers a task gathers before it passes them on.
+ANSWERED_ROWS = 1000
+
+
 def _sender(fetch: Fetch, threads: int, sleep: Callable[[float], None]):
+    """Sends the requests of one task, ``threads`` at a time: as soon as one is answered, the next is sent."""
+    def frame(answered: list) -> pd.DataFrame:
+        rows = [(r.run_id, r.affiliation, r.kind, *attempt) for r, attempts in answered for attempt in attempts]
+        return pd.DataFrame(rows, columns=[f.name for f in ATTEMPT_ROW.fields]).astype(
+            {"status": "Int32", "retry_after": "Int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            reqs = list(batch.itertuples(index=False))
-            with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-                results = list(pool.map(lambda r: send_with_retries(r, fetch, sleep), reqs))
-            rows = []
-            for r, attempts in zip(reqs, results):
-                for attempt, status, retry_after, body in attempts:
-                    rows.append((r.run_id, r.affiliation, r.kind, attempt, status, retry_after, body))
-            yield pd.DataFrame(rows, columns=[f.name for f in ATTEMPT_ROW.fields]).astype(
-                {"status": "Int32", "retry_after": "Int32"})
+        answered, sent = [], {}
+
+        def wait_for_one() -> None:
+            for future in wait(sent, return_when=FIRST_COMPLETED).done:
+                answered.append((sent.pop(future), future.result()))
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for batch in batches:
+                for request in batch.itertuples(index=False):
+                    if len(sent) == threads:
+                        wait_for_one()
+                    sent[pool.submit(send_with_retries, request, fetch, sleep)] = request
+                    if len(answered) >= ANSWERED_ROWS:
+                        yield frame(answered)
+                        answered.clear()
+            while sent:
+                wait_for_one()
+        yield frame(answered)
     return run
 
 
@@ -96,6 +114,6 @@ def fetch_attempts(requests: DataFrame, fetch: Fetch, concurrency: int = 50, thr
     The result must be written once and read back before any second use:
     Spark may run a task again, which would send its requests again.
     """
-    threads = min(threads, concurrency)
+    threads = max(1, min(threads, concurrency))
     return requests.repartition(concurrency // threads, "affiliation").mapInPandas(
         _sender(fetch, threads, sleep or time.sleep), ATTEMPT_ROW)

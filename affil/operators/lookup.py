@@ -21,11 +21,10 @@ quoted multi search; if it errs, the unquoted multi search as it is.  A
 needed request that is absent or unfinished leaves the string open.
 
 Skew: one affiliation string can own a large share of the log (popular
-strings are requested again and again).  Copies are dropped by attempt_id
-on the narrow columns only (response bodies are never shuffled whole), and
-attempts are reduced per request with partial aggregation, so a hot string
-is combined map-side; only the per-request rows (bounded per string by runs
-times kinds) are then clustered by affiliation for the cascade.
+strings are requested again and again).  Response bodies are decoded where they
+are read and never shuffled; the narrow rows of one string are spread by run and
+kind, and only its per-request rows (bounded by runs times kinds) are then
+clustered by affiliation for the cascade.
 """
 
 from __future__ import annotations
@@ -57,37 +56,30 @@ def attempt_outcomes(attempts: DataFrame, dedupe: bool = True) -> DataFrame:
             .when(status.isNull() & (attempt < 2), backoff)
             .otherwise(F.lit(0)))
     key = ["run_id", "affiliation", "kind"]
-    # Counts and waiting need each attempt once: copies are dropped on the
-    # narrow columns only, so response bodies are not shuffled for it.
-    narrow = attempts.select(*key, "attempt_id", "attempt", "status", "retry_after")
+    # Bodies are decoded where they are read.  One exchange by request then serves both groupings: the
+    # one that drops copies and the one that picks the deciding attempt.
+    read = http.with_decoded_body(attempts.select(*key, "attempt_id", "attempt", "status", "retry_after", F.when(
+        status.between(200, 299), F.col("body")).alias("_body")), "_body", "_decoded", "_chosen").drop("_body").repartition(*key)
     if dedupe:
-        narrow = narrow.dropDuplicates(["attempt_id"])
-    counts = (narrow.groupBy(*key)
-              .agg(F.count(F.lit(1)).alias("attempts"),
-                   F.max(attempt == 2).alias("_reached_last"),
-                   F.sum(wait).cast("bigint").alias("wait_seconds")))
-    # The deciding attempt is the first terminal one; copies share its id and
-    # values, so it is picked from the log as it is, reduced map-side to one
-    # body per request and task.
-    deciding = (attempts.where(terminal).groupBy(*key)
-                .agg(F.min_by(F.struct("status", "body"), F.col("attempt_id")).alias("_t")))
-    per_request = counts.join(deciding, key, "left")
+        read = read.dropDuplicates([*key, "attempt_id"])
+    per_request = read.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(attempt == 2).alias("_reached_last"),
+        F.sum(wait).cast("bigint").alias("wait_seconds"),
+        F.min_by(F.struct("status", "_decoded", "_chosen"), F.when(terminal, F.col("attempt_id"))).alias("_t"))
     t = F.col("_t")
-    success = t["status"].between(200, 299)
-    staged = http.with_decoded_body(per_request.withColumn("_body", t["body"]), "_body",
-                                    "_decoded", "_chosen")
+    success, decoded = t["status"].between(200, 299), F.coalesce(t["_decoded"], F.lit(False))
     decided = t.isNotNull()
-    outcome = (F.when(decided & success & F.col("_decoded") & F.col("_chosen").isNotNull(), "match")
-               .when(decided & success & F.col("_decoded"), "none")
+    outcome = (F.when(decided & success & decoded & t["_chosen"].isNotNull(), "match")
+               .when(decided & success & decoded, "none")
                .when(decided, "err")
                .when(F.col("_reached_last"), "err"))
-    error = (F.when(decided & success & ~F.col("_decoded"), http.DECODE_ERROR)
+    error = (F.when(decided & success & ~decoded, http.DECODE_ERROR)
              .when(decided & t["status"].isNull(), http.TRANSPORT_ERROR)
              .when(decided & ~success, http.status_error(t["status"]))
              .when(~decided & F.col("_reached_last"), http.MAX_RETRIES))
-    return staged.select(
+    return per_request.select(
         "run_id", "affiliation", "kind", "attempts", outcome.alias("outcome"),
-        F.when(outcome == "match", F.col("_chosen")).alias("ror_id"),
+        F.when(outcome == "match", t["_chosen"]).alias("ror_id"),
         error.alias("error"), "wait_seconds")
 
 

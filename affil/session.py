@@ -92,6 +92,13 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table that a job writes to, read by ``schema``; without rows if nothing has been written."""
+    if read_if_present(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists and holds any file; only its listing is read."""
     try:

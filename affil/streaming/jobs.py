@@ -29,7 +29,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 from affil.functions.fingerprint import fingerprint
 from affil.functions.json_fields import string_at
 from affil.operators import extract
-from affil.session import BROADCAST_LIMIT_BYTES, broadcast_within_limit, configure, read_if_present
+from affil.session import BROADCAST_LIMIT_BYTES, broadcast_within_limit, configure, read_if_present, read_written
 
 WORK_LINE_SCHEMA = StructType([
     StructField("file_path", StringType()),
@@ -131,13 +131,18 @@ def stream_new_affiliations(lines: DataFrame, paths: StreamPaths, available_now:
     return _run(writer, available_now)
 
 
+ARRIVALS = "affiliation string, affiliation_hash string, first_landed_at timestamp, batch_id bigint"
+
+
 def first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
     """One row per emitted string, with its earliest landing over all batches."""
-    return (spark.read.parquet(sink).groupBy("affiliation")
+    return (read_written(spark, sink, ARRIVALS).groupBy("affiliation")
             .agg(F.min("affiliation_hash").alias("affiliation_hash"), F.min("first_landed_at").alias("first_landed_at")))
 
 
 VERSION = ("updated", "landed_at", "file_path", "line_no")
+WORKS = ("doi string, updated decimal(38,0), landed_at timestamp, file_path string, line_no bigint, value string, "
+         "batch_id bigint")
 
 
 def _newest(works: DataFrame) -> DataFrame:
@@ -169,7 +174,7 @@ def stream_works(lines: DataFrame, paths: StreamPaths, available_now: bool = Tru
 
 def current_relationships(spark: SparkSession, sink: str) -> DataFrame:
     """Relationship rows of the newest version of every work in ``sink``."""
-    return extract.relationships(_newest(spark.read.parquet(sink)), keep=[])
+    return extract.relationships(_newest(read_written(spark, sink, WORKS)), keep=[])
 
 
 def updated_seconds(v) -> F.Column:
@@ -214,7 +219,10 @@ def stream_daily_ingest(lines: DataFrame, paths: StreamPaths, available_now: boo
     return _run(writer, available_now)
 
 
+DAYS = "day date, lines bigint, late_lines bigint, no_updated bigint, batch_id bigint"
+
+
 def daily_totals(spark: SparkSession, sink: str) -> DataFrame:
-    return (spark.read.parquet(sink).groupBy("day")
+    return (read_written(spark, sink, DAYS).groupBy("day")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("lines", "late_lines", "no_updated")])
             .where(F.col("lines") > 0))

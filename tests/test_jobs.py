@@ -165,6 +165,27 @@ def test_requests_are_dealt_to_tasks_within_the_limit(spark):
     assert sent.count() == 1000
 
 
+def test_one_slow_request_does_not_hold_up_the_others():
+    import threading
+
+    import pandas as pd
+    from affil.operators.fetch import _sender
+    answered, others_done = [], threading.Event()
+
+    def fetch(request, attempt):
+        if request.affiliation == "slow":
+            assert others_done.wait(60)
+        answered.append(request.affiliation)
+        if len(answered) == 30:
+            others_done.set()
+        return 404, None, None
+
+    names = ["slow", *map(str, range(30))]
+    batches = [pd.DataFrame({"run_id": 1, "affiliation": names[i:i + 4], "kind": "q_single", "url": ""}) for i in range(0, 31, 4)]
+    got = pd.concat(_sender(fetch, 2, lambda s: None)(iter(batches)))
+    assert answered[-1] == "slow" and sorted(got.affiliation) == sorted(names)
+
+
 def test_http_transport():
     import io
     import types
@@ -329,3 +350,9 @@ def test_delivered_files_must_be_gzip(spark, scratch):
     from affil.sources.files import read_work_files
     with pytest.raises(ValueError):
         read_work_files(spark, scratch, "*.jsonl")
+
+
+def test_attempt_log_is_scanned_once_without_a_join(spark, data_dir):
+    from affil.operators.lookup import attempt_outcomes
+    plan = attempt_outcomes(spark.read.parquet(f"{data_dir}/lookup_attempts.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan and plan.count("Exchange") == 1
