@@ -92,6 +92,36 @@ def work_doi(v: Column) -> Column:
         string_at(v, "$.attributes.doi"))
 
 
+# Lines above this length, in bytes, may exceed what one VARIANT can hold; they are read field by field.
+LONG_LINE = 32 << 20
+_FIELDS = ("array<struct<id: variant, attributes: struct<doi: variant, updated: variant, publicationYear: variant, "
+           "creators: array<variant>>>>")
+
+
+def _parsed(value: Column, wanted: Column) -> list[Column]:
+    """``v`` and ``long_creators`` of the line texts for which ``wanted`` is true.
+
+    A long line's ``v`` has only the fields of the work that any job reads, but for the creators: each of
+    those is a value of its own in ``long_creators``.  If its creators are no list, the line counts as malformed.
+    """
+    is_long = F.octet_length(value) > LONG_LINE
+    fields = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _FIELDS)
+    work = F.when(wanted & is_long & (F.size(fields) == 1), F.get(fields, 0))
+    attributes = work["attributes"]
+    small = F.to_variant_object(F.struct(work["id"].alias("id"), F.struct(
+        *[attributes[f].alias(f) for f in ("doi", "updated", "publicationYear")]).alias("attributes")))
+    return [F.when(wanted & ~is_long, parse_whole(value)).when(work.isNotNull(), small).alias("v"),
+            attributes["creators"].alias("long_creators")]
+
+
+def _creators(works: DataFrame) -> Column:
+    """The creators of works that have a DOI."""
+    found = array_at(F.col("v"), "$.attributes.creators")
+    if "long_creators" in works.columns:
+        found = F.coalesce("long_creators", found)
+    return F.when(F.col("doi").isNotNull(), found)
+
+
 def parse_works(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse each line to a JSON object ``v`` and read its ``doi``.
 
@@ -102,8 +132,8 @@ def parse_works(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in lines.columns]
     value = F.col("value")
     is_object_text = _starts_with(value, "{") & _ends_with(value, "}")
-    parsed = lines.select(*keep, F.when(is_object_text, parse_whole(value)).alias("v"))
-    return parsed.select(*keep, "v", work_doi(F.col("v")).alias("doi"))
+    parsed = lines.select(*keep, *_parsed(value, is_object_text))
+    return parsed.select(*keep, "v", "long_creators", work_doi(F.col("v")).alias("doi"))
 
 
 def read_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -119,22 +149,22 @@ def read_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     staged = lines.select(
         *keep,
         F.regexp_like(value, F.lit(r"(?U)^\s*$")).alias("_blank"),
-        F.when(consistent, parse_whole(value)).alias("_json"),
+        *_parsed(value, consistent),
         opens_object.alias("_object"),
-    )
+    ).withColumnRenamed("v", "_json")
     with_doi = staged.select(
-        *keep, "_blank", "_json", F.when(F.col("_object"), F.col("_json")).alias("v"),
+        *keep, "_blank", "_json", "long_creators", F.when(F.col("_object"), F.col("_json")).alias("v"),
         F.when(F.col("_object"), work_doi(F.col("_json"))).alias("doi"))
     reason = (F.when(F.col("_blank"), "blank")
               .when(F.col("_json").isNull(), "malformed")
               .when(F.col("v").isNull(), "not_object")
               .when(F.col("doi").isNull(), "no_doi"))
-    return with_doi.select(*keep, "v", "doi", reason.alias("reason"))
+    return with_doi.select(*keep, "v", "long_creators", "doi", reason.alias("reason"))
 
 
 def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every line with its ``doi`` and ``reason`` (see ``read_lines``)."""
-    return fence(read_lines(lines, keep).drop("v"), "reason")
+    return fence(read_lines(lines, keep).drop("v", "long_creators"), "reason")
 
 
 # What extracted rows are: relationship rows, or lines that give no work.
@@ -174,7 +204,7 @@ def affiliation_elements(works: DataFrame, keep: list[str] | None = None,
     is represented (for counts over lines and elements in one pass).
     """
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in works.columns]
-    creators = F.when(F.col("doi").isNotNull(), array_at(F.col("v"), "$.attributes.creators"))
+    creators = _creators(works)
     by_creator = works.select(*keep, "doi", F.posexplode_outer(creators).alias("author_pos", "creator"))
     named = by_creator.select(
         *keep, "doi", "author_pos",
@@ -209,7 +239,7 @@ def line_relationship_counts(works: DataFrame, keep: list[str] | None = None) ->
     and is parsed once.
     """
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in works.columns]
-    creators = F.when(F.col("doi").isNotNull(), array_at(F.col("v"), "$.attributes.creators"))
+    creators = _creators(works)
 
     def kept(c: Column) -> Column:
         affs = F.when(string_at(c, "$.name").isNotNull(), array_at(c, "$.affiliation"))

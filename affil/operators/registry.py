@@ -48,6 +48,12 @@ def with_name(df: DataFrame, id_col: str, names: DataFrame, name_col: str) -> Da
         "_nid", "_nname")
 
 
+def unusable_records(registry: DataFrame) -> DataFrame:
+    """Records that a strict load refuses: without an id, without names, or with a name that lacks its text or types."""
+    incomplete = F.exists("names", lambda n: n.isNull() | n.value.isNull() | n.types.isNull())
+    return registry.where(F.col("org_id").isNull() | F.col("names").isNull() | incomplete)
+
+
 def validation_problems(registry: DataFrame) -> DataFrame:
     """Records with a problem: superseded, no_names, no_display or bad_id (first that applies).
 

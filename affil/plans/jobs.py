@@ -24,7 +24,7 @@ from affil import schemas
 from affil.functions import http
 from affil.operators import extract, lookup, matches, reconcile
 from affil.operators.fetch import ATTEMPT_ROW, fetch_attempts, http_get
-from affil.operators.registry import display_names
+from affil.operators.registry import display_names, unusable_records
 from affil.plans.common import current_matches, names, table
 from affil.session import configure, has_files, new_job_dir, read_if_present
 from affil.sources.files import read_work_files, work_files
@@ -220,16 +220,27 @@ def run_lookup(spark: SparkSession, base_dir: str, out_dir: str, fallback: bool
 
 # ---------------------------------------------------------------- reconcile
 
+ASSIGNMENT = "doi string, author_idx bigint, author_name string, affiliation string, ror_id string, ror_name string"
+AGGREGATED = "affiliation string, affiliation_hash string, ror_id string, ror_name string, count bigint"
+
+
 @dataclass
 class ReconcileOutput:
+    """Folders of the four reconcile outputs, written as ``fmt``."""
     enriched_works: str
     existing_assignments: str
     existing_aggregated: str
     disagreements: str
+    fmt: str = "json"
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        schema = {"enriched_works": schemas.ENRICHED_WORK, "existing_assignments": ASSIGNMENT,
+                  "existing_aggregated": AGGREGATED, "disagreements": schemas.DISAGREEMENT}[name]
+        return spark.read.schema(schema).format(self.fmt).load(getattr(self, name))
 
 
 def run_reconcile(spark: SparkSession, rel: DataFrame, strings: DataFrame, current: DataFrame, org_names: DataFrame,
-                  out_dir: str) -> ReconcileOutput:
+                  out_dir: str, fmt: str = "json") -> ReconcileOutput:
     """Write the four reconcile outputs from the stored relationship rows.
 
     ``rel`` is split by ``has_id`` (see ``read_relationships``): works to enrich are built from the files of rows
@@ -237,31 +248,25 @@ def run_reconcile(spark: SparkSession, rel: DataFrame, strings: DataFrame, curre
     ``current`` one match per affiliation with its fingerprint, ``org_names`` (ror_id, ror_name).
     """
     out = ReconcileOutput(f"{out_dir}/enriched_works", f"{out_dir}/existing_assignments",
-                          f"{out_dir}/existing_assignments_aggregated", f"{out_dir}/disagreements")
+                          f"{out_dir}/existing_assignments_aggregated", f"{out_dir}/disagreements", fmt)
     with_id, without_id = rel.where("has_id"), rel.where("NOT has_id")
     flat = reconcile.enriched_flat(without_id, current, keep=["file_path", "line_no"],
                                    frequent=reconcile.frequent_strings(without_id))
     run_concurrently([
-        lambda: reconcile.enriched_works(flat).write.json(out.enriched_works),
-        lambda: reconcile.existing_assignments(with_id, org_names).write.json(out.existing_assignments),
-        lambda: reconcile.existing_aggregated(with_id, org_names, strings).write.json(out.existing_aggregated),
+        lambda: reconcile.enriched_works(flat).write.format(fmt).save(out.enriched_works),
+        lambda: reconcile.existing_assignments(with_id, org_names).write.format(fmt).save(out.existing_assignments),
+        lambda: reconcile.existing_aggregated(with_id, org_names, strings).write.format(fmt).save(out.existing_aggregated),
     ])
-    agg = spark.read.schema(
-        "affiliation string, affiliation_hash string, ror_id string, ror_name string, count bigint"
-    ).json(out.existing_aggregated)
+    agg = out.read(spark, "existing_aggregated")
     (reconcile.disagreements(reconcile.user_disagreements(agg),
                              reconcile.match_disagreements(agg, current, org_names))
-     .write.json(out.disagreements))
+     .write.format(fmt).save(out.disagreements))
     return out
 
 
 def reconcile_counts(spark: SparkSession, out: ReconcileOutput) -> DataFrame:
     """Output counts of a reconcile run, read from what it wrote."""
-    enriched = spark.read.schema(schemas.ENRICHED_WORK).json(out.enriched_works)
-    existing = spark.read.schema(
-        "doi string, author_idx bigint, author_name string, affiliation string, "
-        "ror_id string, ror_name string").json(out.existing_assignments)
-    dis = spark.read.schema(schemas.DISAGREEMENT).json(out.disagreements)
+    enriched, existing, dis = (out.read(spark, n) for n in ("enriched_works", "existing_assignments", "disagreements"))
     by_type = dis.agg(F.count(F.when(F.col("type") == "user", 1)).alias("user_disagreements"),
                       F.count(F.when(F.col("type") == "match", 1)).alias("match_disagreements"))
     e1 = enriched.agg(F.count(F.lit(1)).alias("enriched_works"))
@@ -279,12 +284,12 @@ def read_strings(spark: SparkSession, out: ExtractOutput | None) -> DataFrame:
             else spark.read.schema(schema).parquet(out.unique_affiliations))
 
 
-def reconcile_job(spark: SparkSession, base_dir: str, out_dir: str) -> ReconcileOutput:
+def reconcile_job(spark: SparkSession, base_dir: str, out_dir: str, fmt: str = "json") -> ReconcileOutput:
     """Extract relationships from the work lines, then reconcile them with the
     current matches and the registry."""
     extracted = run_extract(spark, table(spark, base_dir, "work_lines"), f"{out_dir}/extract")
     return run_reconcile(spark, read_relationships(spark, extracted), read_strings(spark, extracted),
-                         current_matches(spark, base_dir), names(spark, base_dir), f"{out_dir}/reconcile")
+                         current_matches(spark, base_dir), names(spark, base_dir), f"{out_dir}/reconcile", fmt)
 
 
 # ---------------------------------------------------------------- live lookup
@@ -376,7 +381,8 @@ def enrich_deliveries(spark: SparkSession, lines: DataFrame, matched: DataFrame,
 
     ``lookup_dir`` keeps the lookup's results and the match table from run to run, so a repeated run sends nothing
     and gives the same outputs; ``out_dir`` is new for each run.  ``matched`` and ``failed``
-    hold the lines of earlier lookups, whose strings are not asked again.
+    hold the lines of earlier lookups, whose strings are not asked again.  Registry records without an id
+    or names are written to ``out_dir``/quarantined_registry; organisations that only they describe are 'Unknown'.
     """
     extracted = run_extract(spark, lines, f"{out_dir}/extract")
     rel, strings = read_relationships(spark, extracted), read_strings(spark, extracted)
@@ -385,4 +391,5 @@ def enrich_deliveries(spark: SparkSession, lines: DataFrame, matched: DataFrame,
     # A string in a match line was never pending, but may be matched by a later line.
     current = LookupOutput(spark, lookup_dir).match_table()
     current.merge(matched)
+    unusable_records(registry).write.parquet(f"{out_dir}/quarantined_registry")
     return run_reconcile(spark, rel, strings, current.current(), display_names(registry), f"{out_dir}/reconcile")

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affil import schemas
 from affil.functions.fingerprint import fingerprint
 from affil.functions.text import size_human
 from affil.operators import reconcile, stats
@@ -131,27 +130,20 @@ def _sources(spark: SparkSession, base_dir: str, stage_dir: str) -> dict[str, So
 
     A dataset whose source table does not exist is left out with a warning."""
     from affil.plans.jobs import reconcile_job
-    out = reconcile_job(spark, base_dir, stage_dir)
+    # Stages are kept as Parquet: their size is about that of the datasets, and nothing is parsed again.
+    out = reconcile_job(spark, base_dir, stage_dir, fmt="parquet")
     found = {
         "doi_author_affiliations": _stage(
             spark, f"{stage_dir}/extract/extracted/table=relationships",
             "doi string, author_idx bigint, author_name string, affiliation_idx bigint, affiliation string, "
             "affiliation_hash string, existing_ror_id string"),
-        "enriched_records": Source(
-            spark.read.schema(schemas.ENRICHED_WORK).json(out.enriched_works),
-            out.enriched_works),
+        "enriched_records": Source(out.read(spark, "enriched_works"), out.enriched_works),
         "ror_matches": _run_lines(spark, base_dir, "matched_lines", "ror_id"),
         "ror_matches_failed": _run_lines(spark, base_dir, "failed_lines", "error"),
         "unique_affiliations": _stage(spark, f"{stage_dir}/extract/unique_affiliations", "affiliation string"),
-        "existing_assignments": Source(spark.read.schema(
-            "doi string, author_idx bigint, author_name string, affiliation string, "
-            "ror_id string, ror_name string").json(out.existing_assignments),
-            out.existing_assignments),
-        "existing_assignments_aggregated": Source(spark.read.schema(
-            "affiliation string, affiliation_hash string, ror_id string, ror_name string, "
-            "count bigint").json(out.existing_aggregated), out.existing_aggregated),
-        "disagreements": Source(spark.read.schema(schemas.DISAGREEMENT).json(out.disagreements),
-                                out.disagreements),
+        "existing_assignments": Source(out.read(spark, "existing_assignments"), out.existing_assignments),
+        "existing_assignments_aggregated": Source(out.read(spark, "existing_aggregated"), out.existing_aggregated),
+        "disagreements": Source(out.read(spark, "disagreements"), out.disagreements),
     }
     for name in [n for n, source in found.items() if source is None]:
         warnings.warn(f"{name} is not published: its source table does not exist")

@@ -120,3 +120,24 @@ def test_a_line_is_one_json_value_and_nothing_else(spark):
     assert got == lines
     works = {r.doi for r in extract.parse_works(df, keep=[]).collect()}
     assert works == {"10/a", None}
+
+
+def test_long_lines_follow_the_same_rules(spark, monkeypatch):
+    """With the limit at 0 every line is read field by field."""
+    monkeypatch.setattr(extract, "LONG_LINE", 0)
+    got = rows_of(extract.relationships(lines_df(spark), keep=[]))
+    assert got == expected_rows([r for v in LINES for r in brute.relationships(v)])
+    reasons = {r.line_no: r.reason for r in extract.classify_lines(lines_df(spark)).collect()}
+    for i, v in enumerate(LINES):
+        if v.startswith("{") and '"creators": {' not in v:
+            assert reasons[i + 1] == brute.line_reason(v), v
+
+
+def test_a_line_beyond_the_limit_of_one_value(spark, scratch):
+    creators = ",".join(f'{{"name":"N{i}","affiliation":["{"U" * 14_000}{i % 10}"]}}' for i in range(10_000))
+    with open(f"{scratch}/long.txt", "w") as f:
+        f.write('{"id":"10.1/long","attributes":{"creators":[' + creators + "]}}\n{\n")
+    lines = spark.read.text(scratch)
+    assert lines.where("octet_length(value) > 128 * 1024 * 1024 AND try_parse_json(value) IS NULL").count() == 1
+    rel = extract.relationships(lines, keep=[], with_hash=False)
+    assert rel.count() == 10_000 and rel.select("affiliation").distinct().count() == 10
