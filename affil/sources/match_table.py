@@ -41,7 +41,7 @@ class Merged:
 class MatchTable:
     """The table in the folder ``root``, which the first merge makes with ``parts`` parts."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: int = 256):
+    def __init__(self, spark: SparkSession, root: str, parts: int = 32):
         self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
         self.version, self.places = 0, {}
         self.refresh()
@@ -84,10 +84,10 @@ class MatchTable:
                                           F.count_if(~good).alias("malformed"))
          .select("affiliation", "m.*", "malformed", self._part()).write.parquet(f"{job}/lines"))
         new = self.spark.read.parquet(f"{job}/lines")
-        malformed = new.agg(F.sum("malformed")).first()[0] or 0
+        # At most one row for each part of the table, and one for lines without a string.
+        by_part = new.groupBy("part").agg(F.sum("malformed").alias("malformed"), F.count("ror_id").alias("strings")).collect()
+        malformed, touched = sum(r.malformed for r in by_part), {r.part for r in by_part if r.strings}
         new = new.where("ror_id IS NOT NULL").drop("malformed")
-        # At most one row for each part of the table.
-        touched = {r.part for r in new.select("part").distinct().collect()}
         old = self.current(touched).select("affiliation", F.col("ror_id").alias("_id"),
                                            F.struct("run_id", "line_no").alias("_order"))
         effect = (F.when(F.col("_id").isNull(), "inserted").when(F.col("_id") != F.col("ror_id"), "changed")
@@ -107,7 +107,8 @@ class MatchTable:
     def _rewrite(self, winners: DataFrame, parts: set[int], batches: list[str]) -> None:
         folder = uuid.uuid4().hex
         merged = upsert_matches(self.current(parts), winners)
-        (merged.withColumn("part", self._part()).repartition("part").write.partitionBy("part")
+        # Ranges of strings: a part of any size is written by as many tasks as it needs.
+        (merged.withColumn("part", self._part()).repartitionByRange("part", "affiliation").write.partitionBy("part")
          .parquet(f"{self.root}/data/{folder}"))
         self._publish({**self.places, **dict.fromkeys(parts, folder)}, batches)
 
