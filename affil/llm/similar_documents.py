@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affil.llm.components import components
@@ -224,22 +224,32 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     groups = components(starred)
     placed = shared.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
+
+    def may_agree(a: list[str], b: list[str]) -> Column:
+        """Length and positional filter for a pair that shares a prefix n-gram, or for two groups of documents.
+
+        ``a`` and ``b`` name the least and greatest length and the most n-grams from the shared one on.  If that is
+        the first they share, they can share no more than those; if not, an earlier one brings the pair up."""
+        (low_a, high_a, left_a), (low_b, high_b, left_b) = ([F.col(c) for c in names] for names in (a, b))
+        return ((F.lit(100) * high_b >= F.lit(percent) * low_a) & (F.lit(100) * high_a >= F.lit(percent) * low_b)
+                & (F.least(left_a, left_b) * F.lit(100 + percent) >= F.lit(percent) * (low_a + low_b)))
+
     # Groups that share a prefix n-gram, then their documents that do.
-    per_gram = placed.groupBy("gram", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    apart = stored(side(per_gram, "a").withColumnRenamed("gram_a", "gram").join(
-        side(per_gram, "b").withColumnRenamed("gram_b", "gram"), "gram").where(
-        (F.col("component_a") < F.col("component_b"))
-        & (F.lit(100) * F.col("high_b") >= F.lit(percent) * F.col("low_a"))
-        & (F.lit(100) * F.col("high_a") >= F.lit(percent) * F.col("low_b")))
-        .select("gram", "component_a", "component_b"), "groups-apart")
-    left = side(placed, "a").withColumnRenamed("gram_a", "gram")
-    right = side(placed, "b").withColumnRenamed("gram_b", "gram")
-    rest = (apart.join(left, ["gram", "component_a"]).join(right, ["gram", "component_b"])
-            .where(F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b"))
-            .groupBy("a", "b").agg(*[F.min(c).alias(c) for c in ("n_a", "n_b", "place_a", "place_b")])
-            # From the first common n-gram on, the sets can share no more than what is left.
-            .where(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) * F.lit(100 + percent)
-                   >= F.lit(percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
+    placed = placed.select("gram", "component", "doc_id", "n", (F.col("n") - F.col("place")).alias("left"))
+    per_gram = placed.groupBy("gram", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"),
+                                                       F.max("left").alias("most"))
+    group_a, group_b = (["low_" + x, "high_" + x, "most_" + x] for x in "ab")
+    one_a, one_b = (["n_" + x, "n_" + x, "left_" + x] for x in "ab")
+    groups_a, groups_b = side(per_gram, "a"), side(per_gram, "b")
+    apart = stored(groups_a.join(groups_b, (F.col("gram_a") == F.col("gram_b")) & (F.col("component_a") < F.col("component_b"))
+                                 & may_agree(group_a, group_b))
+                   .select(F.col("gram_a").alias("gram"), "component_a", "component_b", *group_b), "groups-apart")
+    left, right = (side(placed, x).withColumnRenamed(f"gram_{x}", f"at_{x}").withColumnRenamed(f"component_{x}", f"in_{x}")
+                   for x in "ab")
+    rest = (apart.join(left, (F.col("gram") == F.col("at_a")) & (F.col("component_a") == F.col("in_a"))
+                       & may_agree(one_a, group_b))
+            .join(right, (F.col("gram") == F.col("at_b")) & (F.col("component_b") == F.col("in_b")) & may_agree(one_a, one_b))
+            .select("a", "b").distinct())
     groups = components(starred.unionByName(links(rest)))
     members = (known.select("doc_id", *equal).distinct().join(first, equal)
                .join(groups, F.col("first_id") == F.col("node"), "left")
