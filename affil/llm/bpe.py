@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_PIECES = 1 << 19
+KNOWN_PIECES = 1 << 18
 
 # How each kind of tokenizer file cuts a Latin-1 text into pre-tokens.
 _LETTER = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
@@ -47,8 +47,9 @@ class _Pieces(dict):
 
     Once full it takes no more, so the common ones, which come first, stay."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, most: int):
         super().__init__()
+        self.most = most
         self.tokenize = tokenizer.model.tokenize
         self.used = self.missed = 0
 
@@ -57,7 +58,7 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         found = array("I", [token.id for token in self.tokens(piece)]).tobytes()
-        if len(self) < KNOWN_PIECES:
+        if len(self) < self.most:
             self[piece] = found
         else:
             self.missed += 1
@@ -77,14 +78,14 @@ class _Pieces(dict):
 class Encoder:
     """Encodes texts as the library does, without begin or end tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_pieces: int | None = None):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.lower = self.tokenizer.normalizer is not None
         self.cut = re.compile(_CUTS["words" if self.lower else "bytes"]).findall
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = _Pieces(self.tokenizer)
+        self.pieces = _Pieces(self.tokenizer, known_pieces or KNOWN_PIECES)
 
     def pre_tokens(self, text: str) -> list[str] | None:
         """The pre-tokens of ``text``, or None where only the library can tell."""
@@ -122,6 +123,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> Encoder:
-    """One encoder per file and Python worker."""
-    return Encoder(path)
+def encoder(path: str, known_pieces: int | None = None) -> Encoder:
+    """One encoder per file and Python worker, which remembers so many pre-tokens (about 200 bytes each)."""
+    return Encoder(path, known_pieces)

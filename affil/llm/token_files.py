@@ -32,6 +32,9 @@ from affil.session import new_job_dir
 
 SAMPLE_CHARACTERS = 16384
 
+# Pre-tokens that a worker remembers.
+KNOWN_PIECES = 1 << 19
+
 SEGMENT = ("file long, segment long, dictionary_hash string, first_id long, last_id long, tokens long, "
            "doc_ids array<long>, n_tokens array<long>, frame_ends array<long>, frames binary")
 
@@ -62,7 +65,7 @@ def _dictionary(data: bytes):
 
 def _frames(path: str, end_id: int, dictionary: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, end = encoder(path), np.array([end_id], "<u4").tobytes()
+        coder, end = encoder(path, KNOWN_PIECES), np.array([end_id], "<u4").tobytes()
         compress = zstandard.ZstdCompressor(level=1, dict_data=_dictionary(dictionary)).compress
         for batch in batches:
             arrays = [coder.ids(text.as_py()) + end for text in batch.column(1)]
