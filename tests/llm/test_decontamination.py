@@ -3,8 +3,11 @@ import random
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-from affil.llm.decontamination import _common_counts, common_words, contaminated, contaminated_documents
+from affil.llm.decontamination import (
+    CELLS, _common_counts, _items, _words, common_words, contaminated, contaminated_documents)
+from affil.llm.strings import buffer_of
 
 
 def test_longest_common_subsequence():
@@ -54,12 +57,14 @@ def test_paraphrases_and_odd_rows(spark):
 
 def test_counts_of_many_stretches_equal_those_of_each():
     rng = random.Random(2)
-    for n in (1, 7, 40, 64):
-        item, text = ([rng.randint(0, 30) for _ in range(k)] for k in (n, 400))
+    words = lambda n: " ".join(str(rng.randint(0, 30)) for _ in range(n))
+    known = _items([5, 6, 7, 8, 9], [words(n) for n in (1, 7, 65, 40, 64)], np.ones((CELLS + 1, 2), np.float32))
+    text = _words(*buffer_of(pa.array([words(400)])))[1]
+    for i in (0, 1, 3, 4):
         low = np.arange(0, 400, 9)
-        high = np.minimum(low + 3 * n, 400)
-        counts = _common_counts(item, np.array(text, np.uint64), low, high)
-        assert counts.tolist() == [len(common_words(item, text[a:b])) for a, b in zip(low, high)]
+        high = np.minimum(low + 3 * len(known.words[i]), 400)
+        counts = _common_counts(known, np.full(len(low), i), text, low, high)
+        assert counts.tolist() == [len(common_words(known.words[i], text[a:b].tolist())) for a, b in zip(low, high)]
 
 
 def test_finds_quotes_and_reworded_items_of_any_length(spark):
