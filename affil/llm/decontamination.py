@@ -314,7 +314,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
     of its last sentence, which then must stand together.  All documents shape the latent
     space and all are searched, once for each block of the benchmark that a task can hold.
     Items without words match nothing, as do null and empty texts.  Repeated rows are
-    reported each; other columns are not used.
+    reported each; other columns are not used.  A text is searched as one piece, which
+    takes about a hundred bytes of a task's memory for each byte of a very long one.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     schema = "doc_id long, item_id long, share double, near_word long"
