@@ -1,8 +1,10 @@
 import os
 
 import numpy as np
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from affil.llm.quality_ranking import document_ranking, fit_ranking, rank_quality
+from affil.llm.quality_ranking import document_ranking, fit_ranking, learn_ranking, rank_quality
 
 
 def test_held_out_accuracy(spark):
@@ -36,3 +38,26 @@ def test_odd_rows(spark):
     score = {r.doc_id: r.score for r in rows}
     assert score[1] > score[2]
     assert rank_quality(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_every_label_counts(spark):
+    # Made-up texts.  The bad ones come last by the hash of their id, behind more than 20,000 good ones.
+    docs = spark.range(20200).withColumn("last", F.row_number().over(Window.orderBy(F.xxhash64("id"))) > 20100)
+    docs = docs.select(F.col("id").alias("doc_id"), F.when(F.col("last"), "### $$$").otherwise("Good words.").alias("text"),
+                       F.when(F.col("last"), 0).otherwise(1).alias("quality"))
+    found = rank_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert {(r.text, r.predicted) for r in found.select("text", "predicted").distinct().collect()} == {
+        ("### $$$", 0), ("Good words.", 1)}
+
+
+def test_parts_give_the_ranking_of_the_whole():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 5)).astype(np.float32)
+    good = x[:, 0] + rng.normal(size=300) > 0
+    whole = fit_ranking(x, good)
+    parts = learn_ranking(lambda f: sum(f(x[i::3], good[i::3]) for i in range(3)))
+    assert np.allclose(whole.scores(x), parts.scores(x), atol=1e-3)
+    # The weights are those of the loss over all pairs, listed here one by one.
+    pairs = (x[good][:, None] - x[~good]).reshape(-1, 5).astype(np.float64)
+    loss = [np.logaddexp(0, -pairs @ w).mean() for w in (whole.weights, whole.weights * 1.3, whole.weights * 0.7)]
+    assert loss[0] == min(loss)
