@@ -19,7 +19,8 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
+from queue import Empty, SimpleQueue
 from typing import Callable, Iterator, Optional
 
 import pandas as pd
@@ -74,35 +75,58 @@ def send_with_retries(request, fetch: Fetch, sleep: Callable[[float], None]) ->
     return out
 
 
-# Requests whose answers a task gathers before it passes them on.
-ANSWERED_ROWS = 1000
+# Requests that wait in a task for a free thread or for their answers to be passed on, at most.
+WAITING_ROWS = 1000
 
 
 def _sender(fetch: Fetch, threads: int, sleep: Callable[[float], None]):
-    """Sends the requests of one task, ``threads`` at a time: as soon as one is answered, the next is sent."""
+    """Sends the requests of one task, ``threads`` at a time: as soon as one is answered, its thread sends the next."""
     def frame(answered: list) -> pd.DataFrame:
         rows = [(r.run_id, r.affiliation, r.kind, *attempt) for r, attempts in answered for attempt in attempts]
         return pd.DataFrame(rows, columns=[f.name for f in ATTEMPT_ROW.fields]).astype(
             {"status": "Int32", "retry_after": "Int32"})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        answered, sent = [], {}
-
-        def wait_for_one() -> None:
-            for future in wait(sent, return_when=FIRST_COMPLETED).done:
-                answered.append((sent.pop(future), future.result()))
-
+        waiting, answers = SimpleQueue(), SimpleQueue()
+
+        def send() -> None:
+            for request in iter(waiting.get, None):
+                try:
+                    answers.put((request, send_with_retries(request, fetch, sleep)))
+                except BaseException as error:
+                    answers.put(error)
+
+        def next_answer() -> tuple:
+            answer = answers.get()
+            if isinstance(answer, BaseException):
+                raise answer
+            return answer
+
+        answered, sent = [], 0
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for batch in batches:
-                for request in batch.itertuples(index=False):
-                    if len(sent) == threads:
-                        wait_for_one()
-                    sent[pool.submit(send_with_retries, request, fetch, sleep)] = request
-                    if len(answered) >= ANSWERED_ROWS:
-                        yield frame(answered)
-                        answered.clear()
-            while sent:
-                wait_for_one()
+            for _ in range(threads):
+                pool.submit(send)
+            try:
+                for batch in batches:
+                    for request in batch.itertuples(index=False):
+                        if sent == WAITING_ROWS:
+                            answered.append(next_answer())
+                            sent -= 1
+                        waiting.put(request)
+                        sent += 1
+                        if len(answered) >= WAITING_ROWS:
+                            yield frame(answered)
+                            answered.clear()
+                answered += [next_answer() for _ in range(sent)]
+            finally:
+                # After a failure, requests that no thread has taken yet are not sent.
+                while not waiting.empty():
+                    try:
+                        waiting.get_nowait()
+                    except Empty:
+                        break
+                for _ in range(threads):
+                    waiting.put(None)
         yield frame(answered)
     return run
 

@@ -3,7 +3,9 @@
 import gzip
 import json
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 import sys
@@ -186,6 +188,38 @@ def test_one_slow_request_does_not_hold_up_the_others():
     assert answered[-1] == "slow" and sorted(got.affiliation) == sorted(names)
 
 
+def test_sending_costs_little_beside_the_requests():
+    from concurrent.futures import ThreadPoolExecutor
+
+    import pandas as pd
+    from affil.operators.fetch import _sender
+
+    def seconds(run) -> float:
+        start = time.process_time()
+        run()
+        return time.process_time() - start
+
+    # Made-up strings, answered at once, so only the sender's own work takes time.
+    requests = pd.DataFrame({"run_id": 1, "affiliation": [f"a{i}" for i in range(10000)], "kind": "q_single", "url": "u"})
+    send = _sender(lambda request, attempt: (404, None, None), 10, lambda s: None)
+    with ThreadPoolExecutor(10) as pool:
+        plain = min(seconds(lambda: list(pool.map(str, range(10000)))) for _ in range(3))
+    ratio = min(seconds(lambda: list(send(iter([requests])))) for _ in range(3)) / plain
+    assert ratio < 2, ratio
+
+
+def test_sender_passes_on_a_failure():
+    import pandas as pd
+    from affil.operators.fetch import _sender
+
+    def stopped(seconds):
+        raise KeyboardInterrupt
+
+    requests = pd.DataFrame({"run_id": 1, "affiliation": ["a", "b", "c"], "kind": "q_single", "url": "u"})
+    with pytest.raises(KeyboardInterrupt):
+        list(_sender(lambda request, attempt: (429, None, None), 2, stopped)(iter([requests])))
+
+
 def test_http_transport():
     import io
     import types
