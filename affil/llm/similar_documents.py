@@ -7,8 +7,9 @@ An exact similarity join with prefix filtering:
    first few n-grams, so only these prefixes are joined.  Documents with equal
    sets are one from here on.
 2. A shared n-gram makes a candidate pair unless the sets' lengths, the places of
-   their first common n-gram, or the numbers of n-grams in each part of the
-   remaining order rule it out (length, positional and suffix filters).
+   their first common n-gram, or their sketches rule it out.  A sketch is a row of
+   bits that each n-gram of the set flips one of; where two sketches differ, so do
+   the sets.  Sketches grow with their sets, so they tell long texts apart as well.
 3. Every candidate pair is verified once, on the whole sets.
 
 A group of m near copies has m * m / 2 links, which nobody needs to find their
@@ -37,9 +38,6 @@ SLICE_BYTES = 1 << 20
 CELLS = 1 << 20
 _CHUNK = 1 << 14
 
-# Parts of the n-gram order whose sizes are compared before sets are.
-PARTS = 32
-
 # Bits that tell which documents' whole sets are needed.
 ID_CELLS = 1 << 25
 
@@ -107,6 +105,29 @@ def _gram_counts(source: DataFrame, size: int) -> Broadcast:
     return source.sparkSession.sparkContext.broadcast(table.ravel())
 
 
+def sketches(row: np.ndarray, gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches of sets of ``n`` n-grams each, as 64-bit words, and where each begins and ends.
+
+    A set has about as many bits as n-grams: a power of two, 64 at least."""
+    bits = np.int64(1) << np.log2(np.maximum(n, 64)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(bits)])
+    place = ends[row] + (gram & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    flipped = np.bincount(place, minlength=ends[-1]) & 1
+    return np.packbits(flipped.astype(bool), bitorder="little").view("<i8"), ends // 64
+
+
+def differing(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ; the longer one is first folded to the length of the other."""
+    width = F.least(F.size(a), F.size(b))
+
+    def folded(sketch: Column, at: Column) -> Column:
+        return F.aggregate(F.sequence(at, F.size(sketch) - 1, width), F.lit(0).cast("long"),
+                           lambda x, i: x.bitwiseXOR(sketch[i]))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0),
+                       lambda x, i: x + F.bit_count(folded(a, i).bitwiseXOR(folded(b, i))))
+
+
 def _prefixes(size: int, percent: int, counts: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,8 +139,7 @@ def _prefixes(size: int, percent: int, counts: Broadcast):
                 length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
                 place = np.arange(len(row)) - start[row]
                 prefix = gram[order][place < length[row]]
-                parts = np.bincount(row * PARTS + (gram & np.uint64(PARTS - 1)).astype(np.int64),
-                                    minlength=(b - a) * PARTS)
+                sketch, ends = sketches(row, gram, n)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(gram)])
                 mixed = np.concatenate([[np.uint64(0)], np.cumsum(mix(gram))])
                 fixed = lambda values, ends, kind: pa.ListArray.from_arrays(
@@ -129,7 +149,7 @@ def _prefixes(size: int, percent: int, counts: Broadcast):
                     "set_a": (sums[start + n] - sums[start]).view(np.int64),
                     "set_b": (mixed[start + n] - mixed[start]).view(np.int64),
                     "prefix": fixed(prefix.view(np.int64), np.concatenate([[0], np.cumsum(length)]), np.int64),
-                    "parts": fixed(parts, np.arange(b - a + 1) * PARTS, np.int32)})
+                    "sketch": fixed(sketch, ends, np.int64)})
     return run
 
 
@@ -190,7 +210,7 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = stored(source.mapInArrow(
         _prefixes(size, percent, _gram_counts(source, size)),
-        "doc_id long, n long, set_a long, set_b long, prefix array<long>, parts array<int>"), "gram-sets")
+        "doc_id long, n long, set_a long, set_b long, prefix array<long>, sketch array<long>"), "gram-sets")
     known = sets.where("n > 0 AND doc_id IS NOT NULL")
     equal = ["n", "set_a", "set_b"]
     first = known.groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
@@ -198,20 +218,20 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
                       .dropDuplicates(["doc_id"]).drop("set_a", "set_b"), "gram-sets")
 
     grams = distinct.select("doc_id", "n", F.posexplode("prefix").alias("place", "gram"))
-    hubs = grams.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("docs")).where("docs > 1")
+    hubs = grams.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.min_by("n", "doc_id").alias("hub_n"),
+                                     F.count("*").alias("docs")).where("docs > 1")
     shared = stored(grams.join(hubs.drop("docs"), "gram"), "shared-grams")
-    sizes = distinct.select("doc_id", "n", "parts")
+    sketched = distinct.select("doc_id", "n", "sketch")
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in table.columns])
 
     def links(pairs: DataFrame) -> DataFrame:
-        """Of the pairs (a, b), each once, those that are similar."""
-        least = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / F.lit(100 + percent))
-        common = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-        close = stored(pairs.join(side(sizes, "a"), "a").join(side(sizes, "b"), "b")
-                 .where(F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b"))
-                 .where(common >= least).select("a", "b"), "candidate-pairs")
+        """Of the pairs (a, b) of similar length, each once, those that are similar."""
+        apart = differing(F.col("sketch_a"), F.col("sketch_b"))
+        close = stored(pairs.join(side(sketched, "a"), "a").join(side(sketched, "b"), "b")
+                       .where(apart * F.lit(100 + percent) <= F.lit(100 - percent) * (F.col("n_a") + F.col("n_b")))
+                       .select("a", "b"), "candidate-pairs")
         # Sets are made where the texts are read, so no text is shuffled.
         needed = _wanted(close.select(F.explode(F.array("a", "b")).alias("doc_id")))
         whole = stored(source.where("doc_id IS NOT NULL").select("doc_id", "text", _id_cell("doc_id")).mapInArrow(
@@ -219,10 +239,12 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         return (close.join(side(whole, "a"), "a").join(side(whole, "b"), "b")
                 .select("a", "b", "grams_a", "grams_b").mapInArrow(_verified(percent), "a long, b long"))
 
-    starred = stored(links(shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-                           .distinct()), "links")
+    starred = stored(links(
+        shared.where("doc_id != hub")
+        .where(F.lit(100) * F.least("n", "hub_n") >= F.lit(percent) * F.greatest("n", "hub_n"))
+        .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()), "links")
     groups = components(starred)
-    placed = shared.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+    placed = shared.drop("hub", "hub_n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
 
     def may_agree(a: list[str], b: list[str]) -> Column:

@@ -66,3 +66,37 @@ def test_components_of_paths_and_stars(spark):
     random.Random(1).shuffle(edges)
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}, 203: 203, 205: 203, 209: 203}
+
+
+def test_long_texts_that_differ_are_told_apart_by_their_sketches(spark, monkeypatch):
+    from affil.llm import similar_documents as module
+    kept = {}
+
+    def stored(df, name, store=module.stored):
+        kept.setdefault(name, []).append(store(df, name))
+        return kept[name][-1]
+
+    monkeypatch.setattr(module, "stored", stored)
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(30)]
+    docs = [(i, " ".join(rng.choices(words, k=6000))) for i in range(6)]
+    docs.append((6, docs[2][1] + " end"))
+    groups = similar_documents(spark.createDataFrame(docs, "doc_id long, text string"), size=3, percent=90)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i for i in range(6)} | {6: 2}
+    pairs = {(r.a, r.b) for df in kept["candidate-pairs"] for r in df.collect()}
+    assert pairs == {(2, 6)}
+
+
+def test_sketches_never_differ_more_than_their_sets(spark):
+    import numpy as np
+    from affil.llm.similar_documents import differing, sketches
+    rng = np.random.default_rng(3)
+    grams = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [np.unique(rng.choice(grams, n)) for n in (1, 40, 70, 130, 150, 600, 2900, 2900)] + [grams[:1500], grams[1:1501]]
+    n = np.array([len(s) for s in sets])
+    words, ends = sketches(np.repeat(np.arange(len(sets)), n), np.concatenate(sets), n)
+    df = spark.createDataFrame([(i, words[a:b].tolist()) for i, (a, b) in enumerate(zip(ends, ends[1:]))], "i int, s array<long>")
+    pairs = df.crossJoin(df.toDF("j", "t"))
+    found = {(r.i, r.j): r.bits for r in pairs.withColumn("bits", differing(pairs.s, pairs.t)).collect()}
+    assert all(bits <= len(np.setxor1d(sets[i], sets[j])) for (i, j), bits in found.items())
+    assert found[8, 9] == 2 and found[6, 8] > 300
