@@ -319,7 +319,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     schema = "doc_id long, item_id long, share double, near_word long"
-    found, vectors = docs.sparkSession.createDataFrame([], schema), None
+    # Made without Python, whose rows would keep workers of their own on every executor.
+    found, vectors = docs.sparkSession.sql(
+        "SELECT 0L AS doc_id, 0L AS item_id, 0D AS share, 0L AS near_word WHERE false"), None
     for block in _blocks_of_items(benchmark.select(F.col(item_id).cast("long"), F.col(text)).distinct()):
         vectors = latent_words(source) if vectors is None else vectors
         items = docs.sparkSession.sparkContext.broadcast(_items(*map(list, zip(*block)), vectors))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from affil.llm.strings import Substrings, Words, buffer_of, mix, slices
 
-SLICE_BYTES = 2 << 20
+# A slice takes about sixty times its size in memory, which a Python worker may keep afterwards.
+SLICE_BYTES = 1 << 19
 
 # Shortest repeat that counts, in words: common phrases are shorter.
 REPEAT_WORDS = 5

@@ -139,9 +139,12 @@ def _initial_runs(length: int, gram: int):
     return run
 
 
-def _finer_runs(length: int, size: int):
+def _finer_runs(length: int, size: int, of_texts: bool):
     """Splits runs by the distance of their suffixes from the anchor, ``size``
-    distances together, and buckets each part by the bytes all its suffixes share."""
+    distances together, and buckets each part by the bytes all its suffixes share.
+
+    ``of_texts``: the runs are still to be cut from their texts.  That is done here, as
+    a function of its own would hold a second Python worker for each task."""
 
     def parts(data: np.ndarray, offsets: np.ndarray, doc, start, suffixes, anchor):
         text = Substrings(data)
@@ -164,7 +167,7 @@ def _finer_runs(length: int, size: int):
                      anchor[row] - first, piece=body)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _cut_pieces(batches, length) if of_texts else batches:
             doc, start, suffixes, anchor = (
                 batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4))
             data, offsets = buffer_of(batch.column(4))
@@ -174,29 +177,26 @@ def _finer_runs(length: int, size: int):
     return run
 
 
-def _cut_pieces(length: int):
+def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The bytes of each document's unfinished runs."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = buffer_of(batch.column(1))
-            runs = batch.column(2)
-            row = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy(zero_copy_only=False))
-            start, suffixes, anchor = (
-                x.to_numpy(zero_copy_only=False).astype(np.int64) for x in runs.flatten().flatten())
-            for a in range(0, len(row), 16384):
-                part = slice(a, a + 16384)
-                sizes = suffixes[part] - 1 + length
-                body = data[ranges(offsets[row[part]] + start[part], sizes)]
-                bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).take(pa.array(row[part])),
-                    "start": start[part].astype(np.int32),
-                    "suffixes": suffixes[part].astype(np.int32),
-                    "anchor": anchor[part].astype(np.int32),
-                    "piece": pa.Array.from_buffers(
-                        pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(body)])})
-    return run
+    for batch in batches:
+        data, offsets = buffer_of(batch.column(1))
+        runs = batch.column(2)
+        row = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy(zero_copy_only=False))
+        start, suffixes, anchor = (
+            x.to_numpy(zero_copy_only=False).astype(np.int64) for x in runs.flatten().flatten())
+        for a in range(0, len(row), 16384):
+            part = slice(a, a + 16384)
+            sizes = suffixes[part] - 1 + length
+            body = data[ranges(offsets[row[part]] + start[part], sizes)]
+            bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column(0).take(pa.array(row[part])),
+                "start": start[part].astype(np.int32),
+                "suffixes": suffixes[part].astype(np.int32),
+                "anchor": anchor[part].astype(np.int32),
+                "piece": pa.Array.from_buffers(
+                    pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(body)])})
 
 
 def _compared(runs: DataFrame) -> DataFrame:
@@ -273,11 +273,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     repeats = level.where(f"state = {REPEAT}")
     open_runs = level.where(f"state = {SHARED}").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "suffixes", "anchor")).alias("runs"))
-    pieces = told.join(open_runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        _cut_pieces(length), "doc_id long, start int, suffixes int, anchor int, piece binary")
+    pieces = told.join(open_runs, "doc_id").select("doc_id", "text", "runs")
     half = 1 << max(0, (length - gram + 1).bit_length() - 2)
     for size in sorted({half, max(1, half // 4), 1}, reverse=True):
-        runs = pieces.mapInArrow(_finer_runs(length, size), RUN + ", piece binary")
+        runs = pieces.mapInArrow(_finer_runs(length, size, of_texts=size == half), RUN + ", piece binary")
         level = stored(_compared(runs if size > 1 else runs.drop("piece")), "passage-runs")
         repeats = repeats.unionByName(level.where(f"state = {REPEAT}").drop("piece"))
         if size > 1:

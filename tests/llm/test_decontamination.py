@@ -92,3 +92,11 @@ def test_finds_quotes_and_reworded_items_of_any_length(spark):
     # Half of a very short item stands in many texts by chance.
     short = {i for i, item in items if len(item.split()) < 16}
     assert not [pair for pair in found - wanted if pair[1] not in short]
+
+
+def test_only_the_search_needs_python_workers(spark, capsys):
+    docs = spark.range(3).selectExpr("id AS doc_id", "'some words of a text' AS text")
+    items = spark.range(1).selectExpr("id AS item_id", "'other words of an item' AS text")
+    contaminated(docs, items).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "ExistingRDD" not in plan

@@ -54,3 +54,20 @@ def test_one_long_repeat_is_rejected(spark):
     assert {r.doc_id: (r.base_failed, r.kept) for r in judge_quality(df).collect()} == {
         1: (False, False), 2: (False, True), 3: (False, True)}
     assert judge_quality(df.limit(0)).count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch():
+    import tracemalloc
+
+    import pyarrow as pa
+    from affil.llm.quality_rules import _measured
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(1500)]
+    batch = pa.RecordBatch.from_pydict({"row": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(out.num_rows for out in _measured(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()

@@ -76,3 +76,19 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(df).count() == 0
+
+
+def test_a_task_needs_one_python_worker(spark, monkeypatch, capsys):
+    from affil.llm import suffix_dedup
+    plans = []
+
+    def stored(df, name, store=suffix_dedup.stored):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return store(df, name)
+
+    monkeypatch.setattr(suffix_dedup, "stored", stored)
+    docs = spark.range(4).selectExpr("id AS doc_id", "repeat('some words ', 20 + id) AS text")
+    assert remove_repeated_passages(docs).count() == 4
+    assert len(plans) == 4 and all(plan.count("MapInArrow") == 1 for plan in plans)
